@@ -1,4 +1,4 @@
-"""Each report job against its plain-SQL statement, on clean and odd tables."""
+"""Each job against its plain-SQL statement, on clean and odd tables."""
 
 import pytest
 
@@ -7,20 +7,8 @@ from tranchebook.operators import report_sql
 
 from .compare import assert_same, duck
 
-CASES = {
-    "scan_attributes": report_sql.SCAN_ATTRIBUTES_SQL,
-    "resolve_ratings": report_sql.RESOLVE_RATINGS_SQL,
-    "current_transactions": report_sql.CURRENT_TRANSACTIONS_SQL,
-    "report_transactions": report_sql.REPORT_TRANSACTIONS_SQL,
-    "security_master": report_sql.SECURITY_MASTER_SQL,
-    "report_positions": report_sql.REPORT_POSITIONS_SQL,
-    "manager_report": report_sql.MANAGER_REPORT_SQL,
-    "paydown_report": report_sql.PAYDOWN_REPORT_SQL,
-    "sale_report": report_sql.SALE_REPORT_SQL,
-    "purchase_report": report_sql.PURCHASE_REPORT_SQL,
-    "holdings_by_tranche": report_sql.HOLDINGS_BY_TRANCHE_SQL,
-    "portfolio_totals": report_sql.PORTFOLIO_TOTALS_SQL,
-}
+CASES = {name[: -len("_SQL")].lower(): getattr(report_sql, name)
+         for name in dir(report_sql) if name.endswith("_SQL") and not name.startswith("_")}
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

@@ -9,12 +9,20 @@ overridden by keyword.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tranchebook.config import ALL_PORTFOLIOS, DEFAULT_REPORT_DATE, as_date, preset_config
+from tranchebook.operators import analytics as A
+from tranchebook.operators import approx as AP
+from tranchebook.operators import feed as FD
 from tranchebook.operators import measures as M
-from tranchebook.operators import sections as S
+from tranchebook.operators import positions as positions_ops
 from tranchebook.operators import transactions as T
+from tranchebook.operators import validation as V
+from tranchebook.plans import backfill as B
 from tranchebook.operators.master import (
     agency_usage as _agency_usage,
     attribute_conflicts as _attribute_conflicts,
@@ -26,13 +34,26 @@ from tranchebook.operators.master import (
 from tranchebook.plans.report import ReportInputs, build_report
 from tranchebook.sources import payloads as P
 from tranchebook.sources.attributes import scan_attributes as _scan_attributes
-from tranchebook.sources.tables import load_scope, read_attributes_raw, read_payloads
+from tranchebook.sources.tables import (
+    load_scope,
+    read_attributes_raw,
+    read_holdings,
+    read_payloads,
+    read_position_feed,
+    read_requests,
+    read_table,
+    read_transactions,
+)
+
+# Default comparison dates: the month-end before the report date, and six
+# month-ends before it for rating migration.
+PREVIOUS_MONTH_END = dt.date(2025, 11, 30)
+MIGRATION_START = dt.date(2025, 6, 30)
 
 
 def _report(spark, base_dir, report_date=DEFAULT_REPORT_DATE, preset="core", selection=ALL_PORTFOLIOS):
     config = preset_config(preset)
     if selection != config.selection:
-        from dataclasses import replace
         config = replace(config, selection=selection)
     return build_report(ReportInputs.from_dir(spark, base_dir), as_date(report_date), config)
 
@@ -193,3 +214,141 @@ def security_paydowns(spark: SparkSession, base_dir: str, preset: str = "core")
 def late_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transaction versions booked after their month's report was run."""
     return T.late_bookings(ReportInputs.from_dir(spark, base_dir).transactions)
+
+
+# --- analytics over positions ----------------------------------------------
+
+def concentration_by_issuer(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                            preset: str = "core") -> DataFrame:
+    """Market value and share of each issuer within each label."""
+    return A.concentration_by_issuer(_report(spark, base_dir, report_date, preset).positions)
+
+
+def top_positions(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                  preset: str = "core", k: int = 10) -> DataFrame:
+    """The k largest securities by market value per label."""
+    return A.top_positions(_report(spark, base_dir, report_date, preset).positions, k)
+
+
+def maturity_ladder(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                    preset: str = "core") -> DataFrame:
+    return A.maturity_ladder(_report(spark, base_dir, report_date, preset).positions)
+
+
+def call_schedule(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                  preset: str = "core", horizon_days: int = 90) -> DataFrame:
+    r = _report(spark, base_dir, report_date, preset)
+    return A.call_schedule(r.attr_master, r.positions, r.report_date, horizon_days)
+
+
+def payment_calendar(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                     preset: str = "core", horizon_days: int = 31) -> DataFrame:
+    r = _report(spark, base_dir, report_date, preset)
+    return A.payment_calendar(r.attr_master, r.positions, r.report_date, horizon_days)
+
+
+def exposure_summary(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                     preset: str = "core") -> DataFrame:
+    return A.exposure_summary(_report(spark, base_dir, report_date, preset).positions)
+
+
+def weighted_averages(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                      preset: str = "core") -> DataFrame:
+    return A.weighted_averages(_report(spark, base_dir, report_date, preset).positions)
+
+
+def position_changes(spark: SparkSession, base_dir: str, start=PREVIOUS_MONTH_END,
+                     end=DEFAULT_REPORT_DATE) -> DataFrame:
+    """Face change per portfolio and security between two month-ends."""
+    return positions_ops.position_changes(read_holdings(spark, base_dir), as_date(start), as_date(end))
+
+
+# --- month-end history -------------------------------------------------------
+
+def backfill_positions(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
+    """Report positions of every month-end in the holdings."""
+    return B.backfill_positions(ReportInputs.from_dir(spark, base_dir), preset_config(preset))
+
+
+def backfill_reports(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
+    """The stacked report of every month-end in the holdings."""
+    return B.backfill_reports(ReportInputs.from_dir(spark, base_dir), preset_config(preset))
+
+
+def holdings_history(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
+    """Face, value, lines and securities per month-end, label and grade."""
+    return A.holdings_history(backfill_positions(spark, base_dir, preset))
+
+
+# --- vendor feed ---------------------------------------------------------------
+
+def enrich_requests(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE) -> DataFrame:
+    """The request list enriched from the feed of the report date."""
+    return FD.enrich_requests(read_requests(spark, base_dir), read_position_feed(spark, base_dir),
+                              as_date(report_date))
+
+
+def unmatched_requests(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE) -> DataFrame:
+    return FD.unmatched_requests(read_requests(spark, base_dir), read_position_feed(spark, base_dir),
+                                 as_date(report_date))
+
+
+def feed_extract_reconciliation(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE) -> DataFrame:
+    return FD.feed_extract_reconciliation(read_holdings(spark, base_dir), read_position_feed(spark, base_dir),
+                                          as_date(report_date))
+
+
+def rating_migration(spark: SparkSession, base_dir: str, start=MIGRATION_START,
+                     end=DEFAULT_REPORT_DATE) -> DataFrame:
+    """Grade migration matrix of the feed between two month-ends."""
+    return FD.rating_migration(read_position_feed(spark, base_dir), as_date(start), as_date(end))
+
+
+def api_transactions(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                     preset: str = "core") -> DataFrame:
+    """Lookback transactions from saved feed responses."""
+    scope = load_scope(read_table(spark, base_dir, "portfolio_map"), preset)
+    return FD.api_transactions(P.scan_txn_payloads(read_payloads(spark, base_dir)), scope, as_date(report_date))
+
+
+def report_from_feed(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                     preset: str = "core") -> DataFrame:
+    """The stacked report with attributes taken from the feed-enriched request list."""
+    inputs = ReportInputs.from_dir(spark, base_dir)
+    enriched = enrich_requests(spark, base_dir, report_date)
+    inputs.attributes = FD.feed_attributes(enriched)
+    return build_report(inputs, as_date(report_date), preset_config(preset)).stacked
+
+
+# --- input checks --------------------------------------------------------------
+
+def validate_holdings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdings lines failing a check, with reasons."""
+    codes = V.known_codes(read_table(spark, base_dir, "portfolio_map"))
+    return V.failing(V.validate_holdings(read_holdings(spark, base_dir), codes))
+
+
+def validate_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction log rows failing a check, with reasons."""
+    codes = V.known_codes(read_table(spark, base_dir, "portfolio_map"))
+    return V.failing(V.validate_transactions(read_transactions(spark, base_dir), codes))
+
+
+def validate_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attribute file rows failing a check, with reasons."""
+    return V.failing(V.validate_attributes(read_attributes_raw(spark, base_dir)))
+
+
+# --- approximate statistics ------------------------------------------------------
+
+def approx_distinct_securities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.approx_distinct_securities(read_holdings(spark, base_dir))
+
+
+def approx_spread_quantiles(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                            preset: str = "core") -> DataFrame:
+    return AP.approx_spread_quantiles(_report(spark, base_dir, report_date, preset).positions)
+
+
+def approx_heavy_securities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AP.heavy_securities(read_transactions(spark, base_dir))

@@ -241,3 +241,168 @@ SELECT security_id, selection, coalesce(sum(cf), 0) AS current_face, coalesce(su
        coalesce(-sum(pd), 0) AS paydown_face, coalesce(sum(sl), 0) AS sale_face,
        coalesce(sum(pu), 0) AS purchase_face
 FROM sel GROUP BY security_id, selection"""
+
+_MV0 = "coalesce(sum(market_value), 0)"
+
+LOOKBACK_TRANSACTIONS_SQL = _with(_scope_cte()) + \
+    "SELECT * FROM rtx WHERE trade_date BETWEEN DATE '2025-10-31' AND DATE '2025-12-31'"
+
+MONTHLY_ACTIVITY_SQL = _with(_scope_cte()) + """
+SELECT date_trunc('month', trade_date)::DATE AS month, portfolio_label, type, count(*) AS transactions,
+       sum(quantity) AS quantity, sum(cost_proceeds) AS cost_proceeds
+FROM rtx GROUP BY ALL"""
+
+SECURITY_PAYDOWNS_SQL = _with(_scope_cte()) + """
+SELECT security_id, date_trunc('month', trade_date)::DATE AS month, -sum(quantity) AS paydown_face,
+       count(*) AS paydowns
+FROM rtx WHERE type = 'Paydown' AND security_id IS NOT NULL GROUP BY ALL"""
+
+LATE_BOOKINGS_SQL = """
+WITH t AS (
+  SELECT *, date_trunc('month', trade_date)::DATE AS report_month,
+         ((date_trunc('month', trade_date) + INTERVAL 1 MONTH + INTERVAL 1 DAY)::TIMESTAMP AT TIME ZONE 'UTC') AS run_at
+  FROM security_txns WHERE trade_date IS NOT NULL)
+SELECT txn_num, portfolio_code, security_id, tran_type, trade_date, last_update_ts, is_canceled, report_month,
+       floor(epoch_us(last_update_ts) / 86400000000.0 - epoch_us(run_at) / 86400000000.0)::INT AS days_late
+FROM t WHERE last_update_ts >= run_at"""
+
+WEIGHTED_COUPON_SQL = _with(_scope_cte()) + """
+SELECT type, security_id, description,
+       CASE WHEN sum(CASE WHEN coupon_rate IS NOT NULL AND quantity IS NOT NULL THEN quantity END) <> 0
+            THEN sum(CASE WHEN coupon_rate IS NOT NULL AND quantity IS NOT NULL THEN coupon_rate * quantity::DOUBLE END)
+                 / sum(CASE WHEN coupon_rate IS NOT NULL AND quantity IS NOT NULL THEN quantity END)::DOUBLE END
+         AS weighted_coupon
+FROM rtx WHERE type NOT IN ('SELL', 'BUY') AND security_id IS NOT NULL AND description IS NOT NULL
+GROUP BY ALL"""
+
+TRADE_PROCEEDS_SQL = _with(_scope_cte(), """
+u AS (SELECT security_id, portfolio_label AS selection, type, cost_proceeds FROM rtx
+      WHERE security_id IS NOT NULL AND type IN ('SELL', 'BUY')
+      UNION ALL
+      SELECT security_id, 'All Portfolios', type, cost_proceeds FROM rtx
+      WHERE security_id IS NOT NULL AND type IN ('SELL', 'BUY'))""") + """
+SELECT security_id, selection,
+       coalesce(sum(CASE WHEN type = 'SELL' THEN cost_proceeds END), 0) AS sale_proceeds,
+       coalesce(sum(CASE WHEN type = 'BUY' THEN cost_proceeds END), 0) AS purchase_proceeds
+FROM u GROUP BY ALL"""
+
+AGENCY_USAGE_SQL = _with(*_REPORT_CTES[:4]) + """
+SELECT nrsro_agency, tranche_rating, count(DISTINCT security_id) AS securities, count(*) AS rows
+FROM master GROUP BY ALL"""
+
+UNMATCHED_SECURITIES_SQL = _with(*_REPORT_CTES[:4]) + """
+SELECT u.security_id,
+       u.security_id IN (SELECT security_id FROM held WHERE security_id IS NOT NULL) AS in_holdings,
+       u.security_id IN (SELECT security_id FROM rtx WHERE security_id IS NOT NULL) AS in_transactions
+FROM uni u WHERE u.security_id NOT IN (SELECT attribute_id FROM scan WHERE attribute_id IS NOT NULL)"""
+
+CONCENTRATION_BY_ISSUER_SQL = _with(*_REPORT_CTES) + f"""
+SELECT portfolio_label, issuer_name, {_MV0} AS market_value,
+       CASE WHEN coalesce(sum(sum(market_value)) OVER (PARTITION BY portfolio_label), 0) <> 0
+            THEN {_MV0}::DOUBLE / (sum(sum(market_value)) OVER (PARTITION BY portfolio_label))::DOUBLE END AS share
+FROM pos WHERE issuer_name IS NOT NULL GROUP BY portfolio_label, issuer_name"""
+
+TOP_POSITIONS_SQL = _with(*_REPORT_CTES) + f"""
+SELECT * FROM (
+  SELECT portfolio_label,
+         row_number() OVER (PARTITION BY portfolio_label ORDER BY {_MV0} DESC, security_id) AS rank,
+         security_id, {_MV0} AS market_value, sum(current_face) AS current_face
+  FROM pos WHERE security_id IS NOT NULL GROUP BY portfolio_label, security_id)
+WHERE rank <= 10"""
+
+MATURITY_LADDER_SQL = _with(*_REPORT_CTES) + f"""
+SELECT portfolio_label, year(maturity_date) AS maturity_year, sum(current_face) AS current_face,
+       {_MV0} AS market_value, count(*) AS positions
+FROM pos GROUP BY ALL"""
+
+
+def _upcoming_sql(date_col: str, days_col: str, horizon: int) -> str:
+    return _with(*_REPORT_CTES) + f"""
+SELECT m.security_id, m.issuer_name, m.tranche_rating, m.{date_col},
+       datediff('day', {_D}, m.{date_col}) AS {days_col}, s.current_face
+FROM (SELECT DISTINCT security_id, issuer_name, tranche_rating, {date_col} FROM master
+      WHERE {date_col} > {_D} AND {date_col} <= {_D} + INTERVAL {horizon} DAY) m
+JOIN (SELECT security_id, sum(current_face) AS current_face FROM pos GROUP BY security_id) s
+  ON m.security_id = s.security_id"""
+
+
+CALL_SCHEDULE_SQL = _upcoming_sql("non_call_date", "days_to_call", 90)
+PAYMENT_CALENDAR_SQL = _upcoming_sql("next_payment_date", "days_to_payment", 31)
+
+_DIMS = ("wal_range", "coupon_range", "vintage", "collateral_type", "manager", "tranche_rating")
+EXPOSURE_SUMMARY_SQL = _with(*_REPORT_CTES, "long AS (" + " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, portfolio_label, {d}::VARCHAR AS value, current_face, market_value FROM pos"
+    for d in _DIMS) + ")") + f"""
+SELECT dimension, portfolio_label, value, sum(current_face) AS current_face, {_MV0} AS market_value,
+       count(*) AS positions FROM long GROUP BY ALL
+UNION ALL
+SELECT dimension, 'All Portfolios', value, sum(current_face), {_MV0}, count(*) FROM long
+GROUP BY dimension, value"""
+
+
+def _wa(m: str) -> str:
+    ok = f"{m} IS NOT NULL AND current_face IS NOT NULL"
+    return (f"CASE WHEN sum(CASE WHEN {ok} THEN current_face END) <> 0 THEN "
+            f"sum(CASE WHEN {ok} THEN {m} * current_face::DOUBLE END) / "
+            f"sum(CASE WHEN {ok} THEN current_face END)::DOUBLE END AS wa_{m}")
+
+
+_WAS = ", ".join(_wa(m) for m in ("coupon_rate", "spread", "wal", "factor"))
+WEIGHTED_AVERAGES_SQL = _with(*_REPORT_CTES) + f"""
+SELECT portfolio_label, sum(current_face) AS total_face, {_WAS} FROM pos GROUP BY portfolio_label
+UNION ALL
+SELECT 'All Portfolios', sum(current_face), {_WAS} FROM pos"""
+
+POSITION_CHANGES_SQL = """
+WITH r AS (SELECT * FROM holdings WHERE as_of_date IN (DATE '2025-11-30', DATE '2025-12-31')
+           AND security_id IS NOT NULL),
+g AS (SELECT portfolio_code, security_id,
+             coalesce(sum(CASE WHEN as_of_date = DATE '2025-11-30' THEN current_face END), 0) AS face_start,
+             coalesce(sum(CASE WHEN as_of_date = DATE '2025-12-31' THEN current_face END), 0) AS face_end,
+             bool_or(as_of_date = DATE '2025-11-30') AS on_start, bool_or(as_of_date = DATE '2025-12-31') AS on_end
+      FROM r GROUP BY ALL)
+SELECT portfolio_code, security_id, face_start, face_end, face_end - face_start AS face_change,
+       CASE WHEN NOT on_start THEN 'new' WHEN NOT on_end THEN 'closed' ELSE 'held' END AS status FROM g"""
+
+FEED_EXTRACT_RECONCILIATION_SQL = """
+WITH e AS (SELECT portfolio_code, security_id, coalesce(sum(current_face), 0) AS extract_face,
+                  coalesce(sum(market_value), 0) AS extract_value
+           FROM holdings WHERE as_of_date = DATE '2025-12-31' AND security_id IS NOT NULL GROUP BY ALL),
+f AS (SELECT portfolio AS portfolio_code, securityId AS security_id, coalesce(sum(currentFace), 0) AS feed_face,
+             coalesce(sum(marketValue), 0) AS feed_value
+      FROM position_feed WHERE as_of_date = DATE '2025-12-31' AND securityId IS NOT NULL GROUP BY ALL)
+SELECT coalesce(e.portfolio_code, f.portfolio_code) AS portfolio_code,
+       coalesce(e.security_id, f.security_id) AS security_id, e.extract_face, e.extract_value, f.feed_face,
+       f.feed_value, e.extract_face::DOUBLE - f.feed_face AS face_diff,
+       CASE WHEN e.security_id IS NOT NULL AND f.security_id IS NOT NULL THEN 'both'
+            WHEN e.security_id IS NOT NULL THEN 'extract_only' ELSE 'feed_only' END AS status
+FROM e FULL OUTER JOIN f ON e.portfolio_code = f.portfolio_code AND e.security_id = f.security_id"""
+
+UNMATCHED_REQUESTS_SQL = """
+SELECT security_id, count(*) AS requests FROM data_requests
+WHERE security_id IS NULL OR security_id NOT IN (
+  SELECT securityId FROM position_feed WHERE as_of_date = DATE '2025-12-31' AND securityId IS NOT NULL)
+GROUP BY security_id"""
+
+ENRICH_REQUESTS_SQL = """
+WITH f AS (SELECT DISTINCT securityId, wal, nextPaymentDate, nextCallDate, dm, marketPrice, portfolioManager,
+                  issueDate, sp, moody, fitch, kbra, issuerName
+           FROM position_feed WHERE as_of_date = DATE '2025-12-31')
+SELECT r.security_id, r.desk, r.request_note, r.requested_on, f.securityId AS feed_security_id, f.wal,
+       f.nextPaymentDate AS next_payment_date, f.nextCallDate AS non_call_date,
+       CASE WHEN f.securityId IS NOT NULL THEN 0.0 END AS par_sub, f.dm AS implied_dm,
+       f.marketPrice AS market_price, upper(coalesce(f.portfolioManager, 'Unknown')) AS manager,
+       f.issueDate AS issue_date, coalesce(f.sp, 'NR') AS sp_rating, coalesce(f.moody, 'NR') AS moody_rating,
+       coalesce(f.fitch, 'NR') AS fitch_rating, coalesce(f.kbra, 'NR') AS kbra_rating, f.issuerName AS issuer_name
+FROM data_requests r LEFT JOIN f ON r.security_id = f.securityId"""
+
+_FEED_GRADE = _grade("CASE WHEN coalesce(sp, 'NR') <> 'NR' THEN sp WHEN coalesce(moody, 'NR') <> 'NR' THEN moody "
+                     "WHEN coalesce(fitch, 'NR') <> 'NR' THEN fitch WHEN coalesce(kbra, 'NR') <> 'NR' THEN kbra "
+                     "ELSE 'NR' END")
+RATING_MIGRATION_SQL = f"""
+WITH g AS (SELECT DISTINCT as_of_date, securityId, {_FEED_GRADE} AS grade FROM position_feed
+           WHERE as_of_date IN (DATE '2025-06-30', DATE '2025-12-31') AND securityId IS NOT NULL)
+SELECT a.grade AS from_grade, b.grade AS to_grade, count(DISTINCT a.securityId) AS securities
+FROM g a JOIN g b ON a.securityId = b.securityId
+WHERE a.as_of_date = DATE '2025-06-30' AND b.as_of_date = DATE '2025-12-31'
+GROUP BY ALL"""

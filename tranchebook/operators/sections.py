@@ -158,14 +158,15 @@ HOLDINGS_SECTION_COLUMNS = (
 
 
 def holdings_by_tranche(positions: DataFrame, attr_master: DataFrame, selection: str = ALL_PORTFOLIOS,
-                        by_date: bool = False) -> DataFrame:
+                        dates: DataFrame | None = None) -> DataFrame:
     """Distinct held securities with attributes and summed face and value, one
     section per grade; a grade without rows gets one placeholder row.
 
-    With ``by_date`` the sections are built for every as_of_date of the
-    positions at once, keyed by date.
+    Given a frame of report ``dates`` (column as_of_date), the sections are
+    built for all of them at once, keyed by date; every date gets its
+    placeholders, even one with no position.
     """
-    date_key = ["as_of_date"] if by_date else []
+    date_key = ["as_of_date"] if dates is not None else []
     detail = (positions.select(*date_key, "security_id", F.col("issuer_name").alias("issuer"),
                                F.col("coupon_rate").alias("coupon"), "description", "maturity_date",
                                "spread", "factor")
@@ -183,14 +184,16 @@ def holdings_by_tranche(positions: DataFrame, attr_master: DataFrame, selection:
             .withColumn("section", F.col("tranche_rating"))
             .withColumn("is_placeholder", F.lit(False))
             .select(*date_key, *HOLDINGS_SECTION_COLUMNS))
-    return rows.unionByName(_grade_placeholders(positions, rows, date_key))
+    return rows.unionByName(_grade_placeholders(positions, rows, dates))
 
 
-def _grade_placeholders(positions: DataFrame, rows: DataFrame, date_key) -> DataFrame:
+def _grade_placeholders(positions: DataFrame, rows: DataFrame, dates: DataFrame | None) -> DataFrame:
     grades = F.explode(F.array(*[F.lit(g) for g in GRADES])).alias("section")
-    if date_key:
-        wanted = positions.select("as_of_date").distinct().select("as_of_date", grades)
+    if dates is not None:
+        date_key = ["as_of_date"]
+        wanted = dates.select("as_of_date").distinct().select("as_of_date", grades)
     else:
+        date_key = []
         wanted = positions.sparkSession.range(1).select(grades)
     present = rows.select(*date_key, "section").distinct()
     missing = wanted.join(present, [*date_key, "section"], "left_anti")
@@ -223,4 +226,6 @@ def stack_sections(sections: dict[str, DataFrame], extra_keys=()) -> DataFrame:
         stacked = stacked.unionByName(df, allowMissingColumns=True)
     stacked = (stacked.withColumn("section_order", F.try_element_at(order_of, F.col("section")))
                .withColumn("title", F.try_element_at(title_of, F.col("section"))))
-    return stacked.select(*extra_keys, *[F.col(n).cast(t).alias(n) for n, t in REPORT_COLUMNS])
+    present = set(stacked.columns)
+    return stacked.select(*extra_keys, *[(F.col(n) if n in present else F.lit(None)).cast(t).alias(n)
+                                         for n, t in REPORT_COLUMNS])

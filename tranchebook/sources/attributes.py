@@ -24,12 +24,13 @@ def scan_attributes(raw: DataFrame) -> DataFrame:
     are, repeats included.
     """
     require_columns(raw, ATTRIBUTES_REQUIRED, "sec_attributes")
-    cols = []
+    tokenized = raw.select(*[null_tokens_to_null(F.col(c).cast("string")).alias(c) for c in raw.columns])
+    typed = []
     for name in raw.columns:
-        c = null_tokens_to_null(F.col(name).cast("string"))
+        c = F.col(name)
         if name in NUMERIC_ATTRIBUTES:
             c = numeric_text(c)
         elif name in DATE_ATTRIBUTES:
             c = strict_date_text(c, name)
-        cols.append(c.alias(name))
-    return raw.select(*cols)
+        typed.append(c.alias(name))
+    return tokenized.select(*typed)
