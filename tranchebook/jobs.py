@@ -10,6 +10,7 @@ overridden by keyword.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from tranchebook.operators import positions as positions_ops
 from tranchebook.operators import transactions as T
 from tranchebook.operators import validation as V
 from tranchebook.plans import backfill as B
+from tranchebook.session import checkpoint_dir
+from tranchebook.streaming import pipelines as SP
 from tranchebook.operators.master import (
     agency_usage as _agency_usage,
     attribute_conflicts as _attribute_conflicts,
@@ -352,3 +355,70 @@ def approx_spread_quantiles(spark: SparkSession, base_dir: str, report_date=DEFA
 
 def approx_heavy_securities(spark: SparkSession, base_dir: str) -> DataFrame:
     return AP.heavy_securities(read_transactions(spark, base_dir))
+
+
+# --- streams ------------------------------------------------------------------------
+#
+# Each stream job runs its query until the input available now is consumed,
+# in a fresh folder under the session's checkpoint directory, and returns the
+# table the stream maintains.
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_current_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current-state transaction table kept up to date from the log stream."""
+    run = _run_dir(spark, "current_transactions")
+    _await(SP.start_current_transactions(SP.file_stream(spark, base_dir, "security_txns"),
+                                         f"{run}/table", f"{run}/checkpoint"))
+    return SP.read_current_transactions(spark, f"{run}/table")
+
+
+def _payload_stream_job(spark: SparkSession, base_dir: str, endpoint: str, name: str, flatten) -> DataFrame:
+    run = _run_dir(spark, name)
+    source = SP.file_stream(spark, base_dir, "feed_payloads")
+    _await(SP.start_payload_records(source, endpoint, f"{run}/records", f"{run}/quarantine", f"{run}/checkpoint"))
+    schema = flatten(read_payloads(spark, base_dir).limit(0)).schema
+    return SP.read_batches(spark, f"{run}/records", schema)
+
+
+def stream_position_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position records flattened from saved responses as they arrive."""
+    return _payload_stream_job(spark, base_dir, P.POSITIONS, "position_records", P.scan_position_payloads)
+
+
+def stream_txn_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction records flattened from saved responses as they arrive."""
+    return _payload_stream_job(spark, base_dir, P.TRANSACTIONS, "txn_records", P.scan_txn_payloads)
+
+
+def stream_holdings_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The holdings base table loaded from the holdings stream, late lines included."""
+    run = _run_dir(spark, "holdings_load")
+    source = SP.file_stream(spark, base_dir, "holdings")
+    _await(SP.start_holdings_load(source, f"{run}/table", f"{run}/checkpoint"))
+    return spark.read.schema(source.schema).parquet(f"{run}/table").select(*source.columns)
+
+
+def stream_late_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stale-report alerts raised from the transaction log stream."""
+    run = _run_dir(spark, "late_bookings")
+    source = SP.file_stream(spark, base_dir, "security_txns")
+    _await(SP.start_late_bookings(source, f"{run}/table", f"{run}/checkpoint"))
+    return spark.read.schema(T.late_bookings(source).schema).parquet(f"{run}/table")
+
+
+def stream_security_activity(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
+    """Running paydown, sale and purchase face per security from the log stream."""
+    run = _run_dir(spark, "security_activity")
+    scope = load_scope(read_table(spark, base_dir, "portfolio_map"), preset)
+    _await(SP.start_security_activity(SP.file_stream(spark, base_dir, "security_txns"), scope,
+                                      f"{run}/deltas", f"{run}/checkpoint"))
+    return SP.read_security_activity(spark, f"{run}/deltas")
