@@ -422,3 +422,9 @@ def stream_security_activity(spark: SparkSession, base_dir: str, preset: str = "
     _await(SP.start_security_activity(SP.file_stream(spark, base_dir, "security_txns"), scope,
                                       f"{run}/deltas", f"{run}/checkpoint"))
     return SP.read_security_activity(spark, f"{run}/deltas")
+
+
+def rating_breaks(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE) -> DataFrame:
+    """Securities graded differently by the attribute file and the feed on the report date."""
+    return FD.rating_breaks(_scan_attributes(read_attributes_raw(spark, base_dir)),
+                            read_position_feed(spark, base_dir), as_date(report_date))

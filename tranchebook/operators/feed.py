@@ -46,8 +46,8 @@ def enrich_requests(requests: DataFrame, position_feed: DataFrame, report_date:
         elif src == "portfolioManager":
             c = F.upper(F.coalesce(c, F.lit(UNKNOWN_MANAGER)))
         renamed.append(c.alias(dst))
-    out =joined.select(*[F.col(c) for c in requests.columns],
-                        F.col("securityId").alias("feed_security_id"), *renamed, F.col("par_sub"))
+    out = joined.select(*[F.col(c) for c in requests.columns],
+                         F.col("securityId").alias("feed_security_id"), *renamed, F.col("par_sub"))
     order = [*requests.columns, "feed_security_id", "wal", "next_payment_date", "non_call_date", "par_sub",
              "implied_dm", "market_price", "manager", "issue_date", "sp_rating", "moody_rating",
              "fitch_rating", "kbra_rating", "issuer_name"]
@@ -148,3 +148,23 @@ def api_transactions(txn_records: DataFrame, scope: PortfolioScope, report_date:
         F.col("tradePrice").alias("price"), F.col("costProceeds").cast("decimal(20,4)").alias("cost_proceeds"),
         F.col("couponRate").alias("coupon_rate"),
         scope.label(F.col("profitCenterCode")).alias("portfolio_label"))
+
+
+def rating_breaks(attributes: DataFrame, position_feed: DataFrame, report_date: dt.date) -> DataFrame:
+    """Securities whose grade in the attribute file differs from the feed's on a date.
+
+    Both sides use the same four agencies (the feed carries no DBRS rating)
+    and the same waterfall and scale, so a break means the two sources
+    disagree on a rating, typically a stale attribute file. Every distinct
+    (attribute grade, feed grade) pair that differs is listed.
+    """
+    ratings = [F.col(c) for c in ("sp_rating", "moody_rating", "fitch_rating", "kbra_rating")]
+    attr = (attributes.where(F.col("attribute_id").isNotNull())
+            .select(F.col("attribute_id").alias("security_id"),
+                    tranche_grade(reporting_rating(*ratings)).alias("attribute_grade"))
+            .distinct())
+    feed = (feed_grades(position_feed, [report_date])
+            .select(F.col("securityId").alias("security_id"), F.col("grade").alias("feed_grade")))
+    return (attr.join(feed, "security_id", "inner")
+            .where(F.col("attribute_grade") != F.col("feed_grade"))
+            .select("security_id", "attribute_grade", "feed_grade"))

@@ -406,3 +406,84 @@ SELECT a.grade AS from_grade, b.grade AS to_grade, count(DISTINCT a.securityId)
 FROM g a JOIN g b ON a.securityId = b.securityId
 WHERE a.as_of_date = DATE '2025-06-30' AND b.as_of_date = DATE '2025-12-31'
 GROUP BY ALL"""
+
+
+def _reasons(checks: dict[str, str]) -> str:
+    items = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{code}' END" for code, cond in sorted(checks.items()))
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+_HOLDING_COLS = ("as_of_date", "portfolio_code", "security_id", "current_face", "market_value", "original_cost",
+                 "issuer_name", "coupon_rate", "description", "maturity_date", "spread", "factor", "yield_pct",
+                 "investment_type", "loaded_at")
+_TXN_COLS = ("txn_num", "portfolio_code", "security_id", "tran_type", "description", "coupon_rate", "trade_date",
+             "settle_date", "maturity_date", "quantity", "price", "cost_proceeds", "is_canceled", "last_update_ts")
+
+
+def _num_ok(x: str) -> str:
+    return f"regexp_matches(regexp_replace({x}, '{_TRIM_RE}', '', 'g'), '{_NUM_RE}')"
+
+
+VALIDATE_HOLDINGS_SQL = f"""
+WITH h AS (SELECT *, count(*) OVER (PARTITION BY {', '.join(_HOLDING_COLS)}) AS copies FROM holdings),
+r AS (SELECT {', '.join(_HOLDING_COLS)}, {_reasons({
+    'null_security': 'security_id IS NULL',
+    'unknown_portfolio': 'portfolio_code IS NULL OR portfolio_code NOT IN (SELECT portfolio_code FROM portfolio_map)',
+    'bad_coupon': 'coupon_rate IS NOT NULL AND NOT ' + _num_ok('coupon_rate'),
+    'null_value': 'market_value IS NULL',
+    'negative_value': 'market_value < 0',
+    'late': "epoch_us(loaded_at) - epoch_us(as_of_date::TIMESTAMP AT TIME ZONE 'UTC') > 2 * 86400000000",
+    'repeated': 'copies > 1'})} AS reasons FROM h)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+VALIDATE_TRANSACTIONS_SQL = f"""
+WITH t AS (SELECT *, count(*) OVER (PARTITION BY {', '.join(_TXN_COLS)}) AS copies,
+                  max(last_update_ts) OVER (PARTITION BY txn_num) AS latest FROM security_txns),
+r AS (SELECT {', '.join(_TXN_COLS)}, {_reasons({
+    'null_security': 'security_id IS NULL',
+    'unknown_type': "tran_type IS NULL OR tran_type NOT IN ('MBS PMT', 'CALL', 'SELL', 'BUY', 'INT', 'FEE', 'MAT')",
+    'missing_price': "tran_type IN ('BUY', 'SELL') AND price IS NULL",
+    'null_settle': 'settle_date IS NULL',
+    'settle_before_trade': 'settle_date < trade_date',
+    'unknown_portfolio': 'portfolio_code IS NULL OR portfolio_code NOT IN (SELECT portfolio_code FROM portfolio_map)',
+    'superseded': 'last_update_ts < latest',
+    'repeated': 'copies > 1'})} AS reasons FROM t)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+_SCALE_TOKENS = ", ".join(f"'{t}'" for _, ts in RATING_SCALE for t in ts)
+_T = {c: f"t_{c}" for c in _ATTR_COLS}
+_BAD_RATING = " OR ".join(f"({_T[c]} IS NOT NULL AND {_T[c]} <> 'NR' AND {_T[c]} NOT IN ({_SCALE_TOKENS}))"
+                          for c in ("sp_rating", "moody_rating", "fitch_rating", "kbra_rating", "dbrs_rating"))
+_TOK_COLS = ", ".join(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS t_{c}" for c in _ATTR_COLS)
+_ALL_T = ", ".join(_T[c] for c in _ATTR_COLS)
+_ALL_T_A = ", ".join("a." + _T[c] for c in _ATTR_COLS)
+
+VALIDATE_ATTRIBUTES_SQL = f"""
+WITH a AS (SELECT *, {_TOK_COLS} FROM sec_attributes),
+v AS (SELECT t_attribute_id, count(*) AS versions FROM (SELECT DISTINCT {_ALL_T} FROM a
+      WHERE t_attribute_id IS NOT NULL) GROUP BY t_attribute_id),
+c AS (SELECT a.*, count(*) OVER (PARTITION BY {_ALL_T_A}) AS copies, v.versions
+      FROM a LEFT JOIN v ON a.t_attribute_id = v.t_attribute_id),
+r AS (SELECT {', '.join(_ATTR_COLS)}, {_reasons({
+    'null_id': 't_attribute_id IS NULL',
+    'bad_wal': 't_wal IS NOT NULL AND NOT ' + _num_ok('t_wal'),
+    'unknown_rating': _BAD_RATING,
+    'bad_issue_date': "t_issue_date IS NOT NULL AND NOT (regexp_matches(t_issue_date, '^[0-9]{8}(\\.0)?$') "
+                      "AND TRY_STRPTIME(left(t_issue_date, 8), '%Y%m%d') IS NOT NULL)",
+    'bad_date': f"(t_next_payment_date IS NOT NULL AND {_date('t_next_payment_date')} IS NULL) OR "
+                f"(t_non_call_date IS NOT NULL AND {_date('t_non_call_date')} IS NULL)",
+    'conflict': 'versions > 1',
+    'repeated': 'copies > 1'})} AS reasons FROM c)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+_ATTR_GRADE = _grade("CASE WHEN coalesce(sp_rating, 'NR') <> 'NR' THEN sp_rating "
+                     "WHEN coalesce(moody_rating, 'NR') <> 'NR' THEN moody_rating "
+                     "WHEN coalesce(fitch_rating, 'NR') <> 'NR' THEN fitch_rating "
+                     "WHEN coalesce(kbra_rating, 'NR') <> 'NR' THEN kbra_rating ELSE 'NR' END")
+RATING_BREAKS_SQL = _with(SCAN_ATTRIBUTES_CTE) + f"""
+, a AS (SELECT DISTINCT attribute_id AS security_id, {_ATTR_GRADE} AS attribute_grade FROM scan
+        WHERE attribute_id IS NOT NULL),
+f AS (SELECT DISTINCT securityId AS security_id, {_FEED_GRADE} AS feed_grade FROM position_feed
+      WHERE as_of_date = {_D} AND securityId IS NOT NULL)
+SELECT a.security_id, a.attribute_grade, f.feed_grade FROM a JOIN f ON a.security_id = f.security_id
+WHERE a.attribute_grade <> f.feed_grade"""

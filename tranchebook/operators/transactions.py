@@ -25,15 +25,16 @@ REPORT_TXN_COLUMNS = (
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per txn_num, the version with the greatest last_update_ts, cancelled or not.
 
-    One hash-partitioned aggregate keyed by txn_num with map-side partial
-    aggregation; rows equal in (txn_num, last_update_ts) are copies, so the
-    choice among them does not matter. Keeping cancelled latest versions in
+    One aggregate keyed by txn_num with map-side partial aggregation: the
+    maximum of a struct led by last_update_ts is the latest version, and rows
+    equal in (txn_num, last_update_ts) are copies, so ties are harmless. Keeping cancelled latest versions in
     the state lets a cancellation override earlier versions in later merges.
     """
     cols = [c for c in LOG_COLUMNS if c != "txn_num"]
+    ordered = ["last_update_ts"] + [c for c in cols if c != "last_update_ts"]
     return (versions.where(F.col("txn_num").isNotNull())
             .groupBy("txn_num")
-            .agg(F.max_by(F.struct(*cols), F.col("last_update_ts")).alias("v"))
+            .agg(F.max(F.struct(*ordered)).alias("v"))
             .select("txn_num", *[F.col(f"v.{c}").alias(c) for c in cols]))
 
 
