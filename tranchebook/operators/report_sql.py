@@ -487,3 +487,83 @@ f AS (SELECT DISTINCT securityId AS security_id, {_FEED_GRADE} AS feed_grade FRO
       WHERE as_of_date = {_D} AND securityId IS NOT NULL)
 SELECT a.security_id, a.attribute_grade, f.feed_grade FROM a JOIN f ON a.security_id = f.security_id
 WHERE a.attribute_grade <> f.feed_grade"""
+
+
+def _trade_body(side: str, price: str, measure: str) -> str:
+    return f"""
+SELECT g.security_id, g.description, g.trade_date, g.maturity_date, g.{price}, g.settle_dates,
+       m.issuer, m.tranche_rating, m.market_price, coalesce(x.{measure}, 0) AS face_value
+FROM (SELECT security_id, description, trade_date, maturity_date, price AS {price}, {_SETTLE} AS settle_dates
+      FROM rtx WHERE type = '{side}' AND security_id IS NOT NULL AND description IS NOT NULL
+        AND trade_date IS NOT NULL AND maturity_date IS NOT NULL AND price IS NOT NULL
+      GROUP BY security_id, description, trade_date, maturity_date, price) g
+LEFT JOIN (SELECT DISTINCT security_id, issuer_name AS issuer, tranche_rating, market_price FROM master) m
+  ON g.security_id = m.security_id
+LEFT JOIN meas x ON g.security_id = x.security_id"""
+
+
+_STACK_COLUMNS = (
+    "section", "section_order", "title", "is_placeholder", "manager_name", "type", "security_id", "description",
+    "settle_dates", "trade_date", "maturity_date", "sale_price", "purchase_price", "issuer", "tranche_rating",
+    "market_price", "face_value", "coupon", "spread", "factor", "issue_date", "nrsro_rating", "nrsro_agency", "wal",
+    "par_sub", "implied_dm", "next_payment_date", "non_call_date", "current_face", "market_value")
+_GRADE_ORDER = " ".join(f"WHEN '{g}' THEN {i + 5}" for i, (g, _) in enumerate(RATING_SCALE))
+
+
+def _stacked_sql(paydown_filter: str, sale_placeholder: bool, preset: str = "core", trim: bool = False) -> str:
+    sale = ("SELECT *, false AS is_placeholder FROM sale_rows UNION ALL BY NAME "
+            "SELECT true AS is_placeholder WHERE NOT EXISTS (SELECT 1 FROM sale_rows)"
+            if sale_placeholder else "SELECT *, false AS is_placeholder FROM sale_rows")
+    ctes = (SCAN_ATTRIBUTES_CTE, _resolved_cte(trim), _scope_cte(preset), _master_cte(), _POS_CTE)
+    return _with(*ctes, _TXN_MEASURES, """
+sums AS (SELECT security_id, sum(current_face) AS cf, sum(market_value) AS mv FROM pos GROUP BY security_id)""", f"""
+mgr AS (SELECT DISTINCT manager AS manager_name FROM master WHERE manager IS NOT NULL),
+pd AS (
+  SELECT g.type, g.security_id, g.description, g.settle_dates, m.issuer, m.tranche_rating,
+         coalesce(x.paydown_face, 0) AS face_value
+  FROM (SELECT type, security_id, description, {_SETTLE} AS settle_dates FROM rtx
+        WHERE {paydown_filter} AND security_id IS NOT NULL AND description IS NOT NULL
+        GROUP BY type, security_id, description) g
+  LEFT JOIN (SELECT DISTINCT security_id, issuer_name AS issuer, tranche_rating FROM master) m
+    ON g.security_id = m.security_id
+  LEFT JOIN meas x ON g.security_id = x.security_id),
+sale_rows AS ({_trade_body('SELL', 'sale_price', 'sale_face')}),
+sale AS ({sale}),
+buy AS ({_trade_body('BUY', 'purchase_price', 'purchase_face')}),
+hrows AS (
+  SELECT m.tranche_rating AS section, d.security_id, d.issuer, d.coupon, d.description, d.maturity_date,
+         d.spread, d.factor, m.tranche_rating,
+         TRY_STRPTIME(regexp_replace(m.issue_date, '\\.0$', ''), '%Y%m%d')::DATE AS issue_date,
+         m.market_price, m.nrsro_rating, m.nrsro_agency, m.wal, m.par_sub / 100 AS par_sub, m.implied_dm,
+         m.next_payment_date, m.non_call_date, coalesce(s.cf, 0) AS current_face,
+         coalesce(s.mv, 0) AS market_value, false AS is_placeholder
+  FROM (SELECT DISTINCT security_id, issuer_name AS issuer, coupon_rate AS coupon, description, maturity_date,
+               spread, factor FROM pos) d
+  JOIN (SELECT DISTINCT security_id, tranche_rating, issue_date, market_price, nrsro_rating, nrsro_agency, wal,
+               par_sub, implied_dm, next_payment_date, non_call_date FROM master) m
+    ON d.security_id = m.security_id
+  LEFT JOIN sums s ON d.security_id = s.security_id),
+hold AS (
+  SELECT * FROM hrows
+  UNION ALL BY NAME
+  SELECT g.grade AS section, true AS is_placeholder
+  FROM (SELECT unnest(['AAA', 'AA', 'A', 'BBB', 'BB', 'B', 'CCC', 'NR']) AS grade) g
+  WHERE g.grade NOT IN (SELECT section FROM hrows)),
+stacked AS (
+  SELECT 'manager' AS section, 1 AS section_order, NULL AS title, false AS is_placeholder, * FROM mgr
+  UNION ALL BY NAME
+  SELECT 'paydown' AS section, 2 AS section_order, 'Maturity/Paydown/Redemption/Call Report' AS title,
+         false AS is_placeholder, * FROM pd
+  UNION ALL BY NAME
+  SELECT 'sale' AS section, 3 AS section_order, 'Sale Transactions' AS title, * FROM sale
+  UNION ALL BY NAME
+  SELECT 'purchase' AS section, 4 AS section_order, 'Purchase Transaction Report' AS title,
+         false AS is_placeholder, * FROM buy
+  UNION ALL BY NAME
+  SELECT CASE section {_GRADE_ORDER} END AS section_order, 'CLO/ABS Debt - ' || section AS title, *
+  FROM hold)""") + f"SELECT {', '.join(_STACK_COLUMNS)} FROM stacked"
+
+
+PORTFOLIO_REPORT_CORE_SQL = _stacked_sql("type NOT IN ('SELL', 'BUY')", True)
+PORTFOLIO_REPORT_WIDE_SQL = _stacked_sql("type NOT IN ('SELL', 'BUY')", True, preset="wide")
+PORTFOLIO_REPORT_DATED_SQL = _stacked_sql("type IN ('Paydown', 'Call')", False, preset="dated", trim=True)
