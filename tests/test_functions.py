@@ -117,3 +117,12 @@ def test_strict_date_text_accepts_the_three_formats(spark):
     df = one_col(spark, ["2026-01-05", "1/5/2026", "01-05-2026", None])
     got = [r[0] for r in df.select(strict_date_text(F.col("x"), "x")).collect()]
     assert got == [dt.date(2026, 1, 5)] * 3 + [None]
+
+
+def test_conform_to_layout_keeps_layout_order_and_rejects_unknown_measures(spark):
+    from tranchebook.operators.sections import LayoutError, conform_to_layout
+    df = spark.createDataFrame([("X1", "Note", 1.0)], "security_id string, description string, extra double")
+    out = conform_to_layout(df, ["description", "security_id", "face_value"])
+    assert out.columns == ["description", "security_id"]
+    with pytest.raises(LayoutError, match="face_value"):
+        conform_to_layout(df, ["security_id"], measures=["face_value"])

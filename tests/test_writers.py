@@ -91,3 +91,25 @@ def test_backfilled_report_equals_the_report_of_each_date(spark, small):
         one = jobs.portfolio_report_core(spark, small, day)
         got = history.where(F.col("as_of_date") == F.lit(day)).drop("as_of_date")
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, one.collect()), key=repr)
+
+
+def test_current_state_snapshots_are_idempotent(spark, small):
+    from tranchebook.plans.maintenance import read_current_state, run_current_state
+    state = tempfile.mkdtemp(prefix="state-")
+    assert run_current_state(spark, small, state) == 1
+    assert run_current_state(spark, small, state) == 2
+    got = read_current_state(spark, state)
+    expected = jobs.current_transactions(spark, small)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_validation_splits_rows_into_quarantine_and_clean(spark, small):
+    from tranchebook.plans.maintenance import run_validation
+    out = tempfile.mkdtemp(prefix="checks-")
+    run_validation(spark, "holdings", small, out)
+    bad = spark.read.parquet(f"{out}/quarantine/holdings")
+    good = spark.read.parquet(f"{out}/clean/holdings")
+    raw = read_table(spark, small, "holdings")
+    assert bad.count() + good.count() == raw.count()
+    assert good.columns == raw.columns
+    assert bad.count() == jobs.validate_holdings(spark, small).count()

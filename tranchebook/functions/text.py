@@ -14,11 +14,22 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
+_TOKEN_LIST = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in NULL_TOKENS)
+
+
 def null_tokens_to_null(c: Column) -> Column:
     """Null when the text is exactly one of the null-like tokens."""
     return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+def null_tokens_to_null_by_name(name: str) -> Column:
+    """:func:`null_tokens_to_null` for a column given by name, built as one
+    SQL expression (cheaper to construct for wide tables)."""
+    quoted = "`" + name.replace("`", "``") + "`"
+    return F.expr(f"CASE WHEN CAST({quoted} AS STRING) IN ({_TOKEN_LIST}) THEN NULL "
+                  f"ELSE CAST({quoted} AS STRING) END")
+
+
 def strip_space(c: Column) -> Column:
     """Remove surrounding white space (Unicode aware); inner spaces stay."""
     return F.regexp_replace(c, _EDGE_SPACE, "")

@@ -151,23 +151,23 @@ def lookback_transactions(spark: SparkSession, base_dir: str, report_date=DEFAUL
 
 def paydown_report(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
                    preset: str = "core") -> DataFrame:
-    return _report(spark, base_dir, report_date, preset).sections["paydown"]
+    return _report(spark, base_dir, report_date, preset).section("paydown")
 
 
 def sale_report(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
                 preset: str = "core") -> DataFrame:
-    return _report(spark, base_dir, report_date, preset).sections["sale"]
+    return _report(spark, base_dir, report_date, preset).section("sale")
 
 
 def purchase_report(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
                     preset: str = "core") -> DataFrame:
-    return _report(spark, base_dir, report_date, preset).sections["purchase"]
+    return _report(spark, base_dir, report_date, preset).section("purchase")
 
 
 def holdings_by_tranche(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
                         preset: str = "core") -> DataFrame:
     """The eight grade sections of held securities, with placeholders."""
-    return _report(spark, base_dir, report_date, preset).sections["holdings"]
+    return _report(spark, base_dir, report_date, preset).section("holdings")
 
 
 def portfolio_report_core(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE) -> DataFrame:

@@ -229,3 +229,21 @@ def stack_sections(sections: dict[str, DataFrame], extra_keys=()) -> DataFrame:
     present = set(stacked.columns)
     return stacked.select(*extra_keys, *[(F.col(n) if n in present else F.lit(None)).cast(t).alias(n)
                                          for n, t in REPORT_COLUMNS])
+
+
+class LayoutError(ValueError):
+    """A layout names a measure column the section cannot fill."""
+
+
+def conform_to_layout(section: DataFrame, layout, measures=()) -> DataFrame:
+    """Align a section to a declared column layout, by name.
+
+    Columns the layout does not name are dropped; layout columns the section
+    lacks are left out (not written); a measure the layout does not name is
+    an error, since its values would silently disappear from the output.
+    """
+    layout = list(layout)
+    unknown = [m for m in measures if m not in layout]
+    if unknown:
+        raise LayoutError(f"measure column(s) not in the layout: {', '.join(unknown)}")
+    return section.select(*[c for c in layout if c in section.columns])

@@ -69,9 +69,12 @@ class ReportInputs:
         )
 
 
+SECTION_NAMES = ("manager", "paydown", "sale", "purchase", "holdings")
+
+
 @dataclass
 class Report:
-    """Every lazily built frame of one report."""
+    """Every lazily built frame of one report. Sections are composed on first use."""
 
     report_date: dt.date
     config: ReportConfig
@@ -81,7 +84,7 @@ class Report:
     attr_master: DataFrame
     holdings_open: DataFrame
     positions: DataFrame
-    sections: dict[str, DataFrame] = field(default_factory=dict)
+    _built: dict[str, DataFrame] = field(default_factory=dict)
 
     @property
     def master(self) -> DataFrame:
@@ -89,10 +92,38 @@ class Report:
         universe = security_universe(self.transactions, self.holdings_open, self.attr_master)
         return security_master(universe, self.attr_master)
 
+    def section(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = _build_section(self, name)
+        return self._built[name]
+
+    @property
+    def sections(self) -> dict[str, DataFrame]:
+        return {name: self.section(name) for name in SECTION_NAMES}
+
     @property
     def stacked(self) -> DataFrame:
         return stack_sections(self.sections)
 
+    def use_positions(self, positions: DataFrame) -> None:
+        """Swap in an equivalent positions frame (for example a persisted one)."""
+        self.positions = positions
+        self._built.clear()
+
+
+def _build_section(r: Report, name: str) -> DataFrame:
+    if name == "manager":
+        return manager_report(r.attr_master)
+    if name == "holdings":
+        return holdings_by_tranche(r.positions, r.attr_master, r.config.selection)
+    if "_measures" not in r._built:
+        r._built["_measures"] = transaction_measures(r.transactions, r.config.selection)
+    measures = r._built["_measures"]
+    builders = {"paydown": paydown_report, "sale": sale_report, "purchase": purchase_report}
+    if name not in builders:
+        raise KeyError(f"unknown section {name!r}; known: {SECTION_NAMES}")
+    return builders[name](r.transactions, r.attr_master, r.config, measures)
+
 
 def build_report(inputs: ReportInputs, report_date, config: ReportConfig,
                  scope: PortfolioScope | None = None, current: DataFrame | None = None) -> Report:
@@ -106,21 +137,7 @@ def build_report(inputs: ReportInputs, report_date, config: ReportConfig,
     attr_master = attribute_master(inputs.attributes, config)
     held = open_holdings(inputs.holdings, scope, report_date)
     positions = enrich_positions(held, attr_master, scope, config)
-    report = Report(report_date, config, scope, current, txns, attr_master, held, positions)
-    report.sections = report_sections(txns, positions, attr_master, config)
-    return report
-
-
-def report_sections(txns: DataFrame, positions: DataFrame, attr_master: DataFrame,
-                    config: ReportConfig) -> dict[str, DataFrame]:
-    measures = transaction_measures(txns, config.selection)
-    return {
-        "manager": manager_report(attr_master),
-        "paydown": paydown_report(txns, attr_master, config, measures),
-        "sale": sale_report(txns, attr_master, config, measures),
-        "purchase": purchase_report(txns, attr_master, config, measures),
-        "holdings": holdings_by_tranche(positions, attr_master, config.selection),
-    }
+    return Report(report_date, config, scope, current, txns, attr_master, held, positions)
 
 
 def portfolio_report(inputs: ReportInputs, report_date, config: ReportConfig) -> DataFrame:
@@ -128,6 +145,16 @@ def portfolio_report(inputs: ReportInputs, report_date, config: ReportConfig) ->
     return build_report(inputs, report_date, config).stacked
 
 
+def display_order(sections: DataFrame) -> DataFrame:
+    """Order rows inside each written section file for display: description
+    ascending with missing values last, then the remaining keys as
+    tie-breakers. Sorting within partitions, led by the partition columns,
+    keeps the writer from re-sorting and needs no global sort."""
+    return sections.sortWithinPartitions(
+        "as_of_date", "section", F.col("description").asc_nulls_last(), F.col("security_id").asc_nulls_last(),
+        F.col("type").asc_nulls_last(), F.col("trade_date").asc_nulls_last(), F.col("manager_name").asc_nulls_last())
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by, fmt: str = "parquet") -> None:
     """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
     (df.write.mode("overwrite")
@@ -159,8 +186,7 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
     current = current_transactions(inputs.transactions).persist(StorageLevel.MEMORY_AND_DISK)
     report = build_report(inputs, report_date, config, current=current)
     positions = report.positions.persist(StorageLevel.MEMORY_AND_DISK)
-    report.positions = positions
-    report.sections = report_sections(report.transactions, positions, report.attr_master, config)
+    report.use_positions(positions)
     out = output_dir.rstrip("/")
     try:
         day = F.lit(report_date)
@@ -168,7 +194,7 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
         write_partitioned(positions, f"{out}/report_positions", ["as_of_date"])
         write_partitioned(report.transactions.withColumn("as_of_date", day),
                           f"{out}/report_transactions", ["as_of_date"])
-        write_partitioned(report.stacked.withColumn("as_of_date", day),
+        write_partitioned(display_order(report.stacked.withColumn("as_of_date", day)),
                           f"{out}/report_sections", ["as_of_date", "section"])
     finally:
         positions.unpersist()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.functions.dates import strict_date_text
-from tranchebook.functions.text import null_tokens_to_null, numeric_text
+from tranchebook.functions.text import null_tokens_to_null_by_name, numeric_text
 from tranchebook.sources.tables import ATTRIBUTES_REQUIRED, require_columns
 
 NUMERIC_ATTRIBUTES = ("implied_dm", "market_price", "par_sub")
@@ -24,7 +24,7 @@ def scan_attributes(raw: DataFrame) -> DataFrame:
     are, repeats included.
     """
     require_columns(raw, ATTRIBUTES_REQUIRED, "sec_attributes")
-    tokenized = raw.select(*[null_tokens_to_null(F.col(c).cast("string")).alias(c) for c in raw.columns])
+    tokenized = raw.select(*[null_tokens_to_null_by_name(c).alias(c) for c in raw.columns])
     typed = []
     for name in raw.columns:
         c = F.col(name)
