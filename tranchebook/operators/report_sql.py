@@ -77,7 +77,8 @@ am1 AS (
 am AS (SELECT *, {_grade('nrsro_rating')} AS tranche_rating FROM am1)"""
 
 
-def _scope_cte(preset: str = "core") -> str:
+def _scope_cte(preset: str = "core", all_dates: bool = False) -> str:
+    date_filter = "TRUE" if all_dates else f"as_of_date = {_D}"
     return f"""
 pm AS (SELECT DISTINCT portfolio_code, portfolio_label FROM portfolio_map WHERE preset = '{preset}'),
 cur AS (
@@ -93,7 +94,7 @@ rtx AS (
   FROM cur c JOIN pm ON c.portfolio_code = pm.portfolio_code),
 held AS (
   SELECT * FROM holdings
-  WHERE as_of_date = {_D} AND portfolio_code IN (SELECT portfolio_code FROM pm)
+  WHERE {date_filter} AND portfolio_code IN (SELECT portfolio_code FROM pm)
     AND (market_value IS NULL OR market_value <> 0))"""
 
 
@@ -510,11 +511,12 @@ _STACK_COLUMNS = (
 _GRADE_ORDER = " ".join(f"WHEN '{g}' THEN {i + 5}" for i, (g, _) in enumerate(RATING_SCALE))
 
 
-def _stacked_sql(paydown_filter: str, sale_placeholder: bool, preset: str = "core", trim: bool = False) -> str:
+def _stacked_sql(paydown_filter: str, sale_placeholder: bool, preset: str = "core", trim: bool = False,
+                 scan_cte: str = SCAN_ATTRIBUTES_CTE) -> str:
     sale = ("SELECT *, false AS is_placeholder FROM sale_rows UNION ALL BY NAME "
             "SELECT true AS is_placeholder WHERE NOT EXISTS (SELECT 1 FROM sale_rows)"
             if sale_placeholder else "SELECT *, false AS is_placeholder FROM sale_rows")
-    ctes = (SCAN_ATTRIBUTES_CTE, _resolved_cte(trim), _scope_cte(preset), _master_cte(), _POS_CTE)
+    ctes = (scan_cte, _resolved_cte(trim), _scope_cte(preset), _master_cte(), _POS_CTE)
     return _with(*ctes, _TXN_MEASURES, """
 sums AS (SELECT security_id, sum(current_face) AS cf, sum(market_value) AS mv FROM pos GROUP BY security_id)""", f"""
 mgr AS (SELECT DISTINCT manager AS manager_name FROM master WHERE manager IS NOT NULL),
@@ -567,3 +569,21 @@ stacked AS (
 PORTFOLIO_REPORT_CORE_SQL = _stacked_sql("type NOT IN ('SELL', 'BUY')", True)
 PORTFOLIO_REPORT_WIDE_SQL = _stacked_sql("type NOT IN ('SELL', 'BUY')", True, preset="wide")
 PORTFOLIO_REPORT_DATED_SQL = _stacked_sql("type IN ('Paydown', 'Call')", False, preset="dated", trim=True)
+
+_FEED_SCAN_CTE = f"""
+enriched AS ({ENRICH_REQUESTS_SQL.strip()}),
+scan AS (
+  SELECT security_id AS attribute_id, manager, issuer_name, sp_rating, moody_rating, fitch_rating, kbra_rating,
+         NULL::VARCHAR AS dbrs_rating, CAST(wal AS VARCHAR) AS wal, implied_dm, NULL::VARCHAR AS vintage,
+         NULL::VARCHAR AS collateral_type, market_price, issue_date, par_sub,
+         TRY_CAST(left(next_payment_date, 10) AS DATE) AS next_payment_date,
+         TRY_CAST(left(non_call_date, 10) AS DATE) AS non_call_date
+  FROM enriched)"""
+REPORT_FROM_FEED_SQL = _stacked_sql("type NOT IN ('SELL', 'BUY')", True, scan_cte=_FEED_SCAN_CTE)
+
+_HISTORY_CTES = (SCAN_ATTRIBUTES_CTE, _resolved_cte(), _scope_cte(all_dates=True), _master_cte(), _POS_CTE)
+BACKFILL_POSITIONS_SQL = _with(*_HISTORY_CTES) + "SELECT * EXCLUDE (yield_pct), yield_pct FROM pos"
+HOLDINGS_HISTORY_SQL = _with(*_HISTORY_CTES) + f"""
+SELECT as_of_date, portfolio_label, tranche_rating, sum(current_face) AS current_face, {_MV0} AS market_value,
+       count(*) AS positions, count(DISTINCT security_id) AS securities
+FROM pos GROUP BY ALL"""
