@@ -83,3 +83,14 @@ def test_real_payload_set_splits_cleanly(spark, data_root, tables):
     usable = {r.payload_id for r in scan_position_payloads(p).select("payload_id").distinct().collect()} | \
         {r.payload_id for r in scan_txn_payloads(p).select("payload_id").distinct().collect()}
     assert not (bad & usable)
+
+
+@pytest.mark.parametrize("name", ["payload_quarantine", "scan_position_payloads", "scan_txn_payloads",
+                                  "api_transactions"])
+def test_payload_jobs_match_sql_on_the_largest_set(spark, data_root, name):
+    from tranchebook import jobs
+    from tranchebook.operators import report_sql
+
+    from .compare import assert_same, duck
+    base = f"{data_root}/sf0.1"
+    assert_same(getattr(jobs, name)(spark, base), duck(base), getattr(report_sql, name.upper() + "_SQL"))

@@ -587,3 +587,61 @@ HOLDINGS_HISTORY_SQL = _with(*_HISTORY_CTES) + f"""
 SELECT as_of_date, portfolio_label, tranche_rating, sum(current_face) AS current_face, {_MV0} AS market_value,
        count(*) AS positions, count(DISTINCT security_id) AS securities
 FROM pos GROUP BY ALL"""
+
+_PAYLOAD_REASON = """CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'status'
+            WHEN NOT json_valid(body) THEN 'parse'
+            WHEN json_type(body) <> 'OBJECT'
+              OR coalesce(json_type(body, CASE endpoint WHEN 'Positions' THEN '$.positions'
+                                                        WHEN 'BasisTransactions' THEN '$.basisTransactions' END),
+                          '') <> 'ARRAY' THEN 'missing_key' END"""
+
+PAYLOAD_QUARANTINE_SQL = f"""
+SELECT payload_id, endpoint, request_to, http_status, reason FROM (
+  SELECT *, {_PAYLOAD_REASON} AS reason FROM feed_payloads) WHERE reason IS NOT NULL"""
+
+
+def _records_sql(endpoint: str, key: str, keep: str, fields: str) -> str:
+    kept = ", ".join(k.split(" AS ")[-1] for k in keep.split(", "))
+    return f"""
+WITH usable AS (SELECT * FROM feed_payloads WHERE endpoint = '{endpoint}' AND ({_PAYLOAD_REASON}) IS NULL),
+recs AS (SELECT {keep}, unnest(CAST(json_extract(body, '$.{key}') AS JSON[])) AS rec FROM usable)
+SELECT {kept}, {fields} FROM recs"""
+
+
+def _jtext(name: str) -> str:
+    return f"rec ->> '{name}' AS {name}"
+
+
+def _jnum(name: str, kind: str = "DOUBLE") -> str:
+    return f"CAST(rec ->> '{name}' AS {kind}) AS {name}"
+
+
+def _jdate(name: str) -> str:
+    return f"CAST(left(rec ->> '{name}', 10) AS DATE) AS {name}"
+
+
+SCAN_POSITION_PAYLOADS_SQL = _records_sql(
+    "Positions", "positions", "payload_id, request_to AS as_of_date",
+    ", ".join([_jtext("portfolio"), _jtext("securityId"), _jnum("currentFace"), _jnum("marketValue"), _jnum("wal"),
+               _jtext("nextPaymentDate"), _jtext("nextCallDate"), _jnum("dm"), _jnum("marketPrice"),
+               _jtext("portfolioManager"), _jtext("issueDate"), _jtext("sp"), _jtext("moody"), _jtext("fitch"),
+               _jtext("kbra"), _jtext("issuerName")]))
+
+SCAN_TXN_PAYLOADS_SQL = _records_sql(
+    "BasisTransactions", "basisTransactions", "payload_id, request_from, request_to",
+    ", ".join([_jnum("txnNum", "BIGINT"), _jtext("profitCenterCode"), _jtext("transactionType"),
+               _jtext("securityId"), _jtext("securityDesc"), _jdate("tradeDate"), _jdate("settleDate"),
+               _jdate("maturityDate"), _jnum("quantity"), _jnum("tradePrice"), _jnum("costProceeds"),
+               _jnum("couponRate"), _jnum("isCanceled", "BOOLEAN"),
+               "CAST(rec ->> 'lastUpdateDateTime' AS TIMESTAMP) AS lastUpdateDateTime",
+               _jtext("currType"), _jtext("custodianAbbr"), _jtext("lotName")]))
+
+API_TRANSACTIONS_SQL = f"""
+WITH t AS ({SCAN_TXN_PAYLOADS_SQL.strip()}),
+pm AS (SELECT DISTINCT portfolio_code, portfolio_label FROM portfolio_map WHERE preset = 'core')
+SELECT profitCenterCode AS portfolio_code, transactionType AS tran_type, securityId AS security_id,
+       securityDesc AS description, tradeDate AS trade_date, settleDate AS settle_date,
+       maturityDate AS maturity_date, CAST(quantity AS DECIMAL(20,4)) AS quantity, tradePrice AS price,
+       CAST(costProceeds AS DECIMAL(20,4)) AS cost_proceeds, couponRate AS coupon_rate, pm.portfolio_label
+FROM t JOIN pm ON t.profitCenterCode = pm.portfolio_code
+WHERE t.request_to = {_D} AND t.tradeDate BETWEEN DATE '2025-10-31' AND {_D}"""
