@@ -645,3 +645,31 @@ SELECT profitCenterCode AS portfolio_code, transactionType AS tran_type, securit
        CAST(costProceeds AS DECIMAL(20,4)) AS cost_proceeds, couponRate AS coupon_rate, pm.portfolio_label
 FROM t JOIN pm ON t.profitCenterCode = pm.portfolio_code
 WHERE t.request_to = {_D} AND t.tradeDate BETWEEN DATE '2025-10-31' AND {_D}"""
+
+
+def _differs(c: str) -> str:
+    return (f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 "
+            f"THEN '{c}' END")
+
+
+ATTRIBUTE_CONFLICTS_SQL = _with(SCAN_ATTRIBUTES_CTE) + f"""
+, v AS (SELECT *, count(*) AS n FROM scan WHERE attribute_id IS NOT NULL GROUP BY ALL)
+SELECT attribute_id, sum(n) AS rows, count(*) AS versions,
+       list_filter([{', '.join(_differs(c) for c in _ATTR_COLS)}], lambda x: x IS NOT NULL) AS differing_columns
+FROM v GROUP BY attribute_id HAVING count(*) > 1"""
+
+# Streams end in the same tables as their batch counterparts.
+STREAM_CURRENT_TRANSACTIONS_SQL = CURRENT_TRANSACTIONS_SQL
+STREAM_POSITION_RECORDS_SQL = SCAN_POSITION_PAYLOADS_SQL
+STREAM_TXN_RECORDS_SQL = SCAN_TXN_PAYLOADS_SQL
+STREAM_LATE_BOOKINGS_SQL = LATE_BOOKINGS_SQL
+STREAM_HOLDINGS_LOAD_SQL = f"""
+SELECT as_of_date, portfolio_code, security_id, current_face, market_value, original_cost, issuer_name,
+       coupon_rate, description, maturity_date, {_nan_null('spread')} AS spread, {_nan_null('factor')} AS factor,
+       {_nan_null('yield_pct')} AS yield_pct, investment_type, loaded_at
+FROM holdings"""
+STREAM_SECURITY_ACTIVITY_SQL = _with(_scope_cte()) + """
+SELECT security_id, coalesce(-sum(CASE WHEN type = 'Paydown' THEN quantity END), 0) AS paydown_face,
+       coalesce(sum(CASE WHEN type = 'SELL' THEN quantity END), 0) AS sale_face,
+       coalesce(sum(CASE WHEN type = 'BUY' THEN quantity END), 0) AS purchase_face
+FROM rtx WHERE security_id IS NOT NULL GROUP BY security_id"""
