@@ -56,13 +56,6 @@ def transaction_measures(report_txns: DataFrame, selection: str = ALL_PORTFOLIOS
                  F.sum(F.when(F.col("type") == "BUY", F.col("quantity"))).alias("purchase_face")))
 
 
-def position_measures(positions: DataFrame, selection: str = ALL_PORTFOLIOS) -> DataFrame:
-    """Per security: summed current face and market value (nulls as 0)."""
-    p = positions.where(in_selection(selection) & F.col("security_id").isNotNull())
-    return (p.groupBy("security_id")
-            .agg(F.sum("current_face").alias("current_face"), F.sum("market_value").alias("market_value")))
-
-
 def _attach_measure(section: DataFrame, measures: DataFrame, measure: str) -> DataFrame:
     m = measures.select("security_id", F.col(measure).alias("_m"))
     return (section.join(m, "security_id", "left")
