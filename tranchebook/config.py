@@ -1,4 +1,4 @@
-"""Report settings, rating scale and other fixed reference values.
+"""Report settings, rating scale and other fixed lookup values.
 
 Everything a report variant changes is a field of :class:`ReportConfig`; the
 portfolio codes and labels themselves are caller data read from the portfolio
