@@ -113,3 +113,16 @@ def test_validation_splits_rows_into_quarantine_and_clean(spark, small):
     assert bad.count() + good.count() == raw.count()
     assert good.columns == raw.columns
     assert bad.count() == jobs.validate_holdings(spark, small).count()
+
+
+def test_report_from_a_maintained_state_matches(spark, small):
+    from tranchebook.plans.maintenance import run_current_state
+    state = tempfile.mkdtemp(prefix="state-")
+    run_current_state(spark, small, state)
+    a, b = tempfile.mkdtemp(prefix="report-"), tempfile.mkdtemp(prefix="report-")
+    run_report(spark, "core", D, small, a)
+    run_report(spark, "core", D, small, b, current_state_dir=state)
+    for t in ("report_transactions", "report_sections"):
+        x = sorted(map(repr, spark.read.parquet(f"{a}/{t}").collect()))
+        y = sorted(map(repr, spark.read.parquet(f"{b}/{t}").collect()))
+        assert x == y, t

@@ -33,6 +33,7 @@ from tranchebook.operators.sections import (
     transaction_measures,
 )
 from tranchebook.operators.transactions import current_transactions, report_transactions
+from tranchebook.plans.maintenance import read_current_state
 from tranchebook.sources.attributes import scan_attributes
 from tranchebook.sources.tables import (
     PortfolioScope,
@@ -165,7 +166,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by, fmt: str = "parque
 
 
 def run_report(spark: SparkSession, report_name: str, report_date, input_dir: str, output_dir: str,
-               config: ReportConfig | None = None) -> Report:
+               config: ReportConfig | None = None, current_state_dir: str | None = None) -> Report:
     """Build and publish one monthly report.
 
     ``report_name`` is a preset name (``core``, ``wide``, ``dated``) or the
@@ -177,13 +178,20 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
 
     Only the report date's partitions are replaced. The current transaction
     state and the positions feed several outputs, so they are persisted for
-    the run and released afterwards.
+    the run and released afterwards. With ``current_state_dir`` the report
+    reads the maintained current-state snapshot (see
+    :mod:`tranchebook.plans.maintenance`) instead of collapsing the whole
+    transaction log again, which is the largest cost of a report at scale.
     """
     name = report_name.removeprefix("portfolio_report_")
     config = config or preset_config(name)
     report_date = as_date(report_date)
     inputs = ReportInputs.from_dir(spark, input_dir)
-    current = current_transactions(inputs.transactions).persist(StorageLevel.MEMORY_AND_DISK)
+    if current_state_dir is not None:
+        current = read_current_state(spark, current_state_dir)
+    else:
+        current = current_transactions(inputs.transactions)
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)
     report = build_report(inputs, report_date, config, current=current)
     positions = report.positions.persist(StorageLevel.MEMORY_AND_DISK)
     report.use_positions(positions)
