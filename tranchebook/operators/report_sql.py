@@ -673,3 +673,50 @@ SELECT security_id, coalesce(-sum(CASE WHEN type = 'Paydown' THEN quantity END),
        coalesce(sum(CASE WHEN type = 'SELL' THEN quantity END), 0) AS sale_face,
        coalesce(sum(CASE WHEN type = 'BUY' THEN quantity END), 0) AS purchase_face
 FROM rtx WHERE security_id IS NOT NULL GROUP BY security_id"""
+
+
+def _stacked_by_date_sql() -> str:
+    ctes = (SCAN_ATTRIBUTES_CTE, _resolved_cte(), _scope_cte(all_dates=True), _master_cte(), _POS_CTE)
+    single = _stacked_sql("type NOT IN ('SELL', 'BUY')", True)
+    activity = single[single.index("mgr AS ("):single.index("hrows AS (")]
+    return _with(*ctes, _TXN_MEASURES, """
+dates AS (SELECT DISTINCT as_of_date FROM holdings),
+sums AS (SELECT as_of_date, security_id, sum(current_face) AS cf, sum(market_value) AS mv FROM pos
+         GROUP BY as_of_date, security_id)""", activity + f"""
+hrows AS (
+  SELECT d.as_of_date, m.tranche_rating AS section, d.security_id, d.issuer, d.coupon, d.description,
+         d.maturity_date, d.spread, d.factor, m.tranche_rating,
+         TRY_STRPTIME(regexp_replace(m.issue_date, '\\.0$', ''), '%Y%m%d')::DATE AS issue_date,
+         m.market_price, m.nrsro_rating, m.nrsro_agency, m.wal, m.par_sub / 100 AS par_sub, m.implied_dm,
+         m.next_payment_date, m.non_call_date, coalesce(s.cf, 0) AS current_face,
+         coalesce(s.mv, 0) AS market_value, false AS is_placeholder
+  FROM (SELECT DISTINCT as_of_date, security_id, issuer_name AS issuer, coupon_rate AS coupon, description,
+               maturity_date, spread, factor FROM pos) d
+  JOIN (SELECT DISTINCT security_id, tranche_rating, issue_date, market_price, nrsro_rating, nrsro_agency, wal,
+               par_sub, implied_dm, next_payment_date, non_call_date FROM master) m
+    ON d.security_id = m.security_id
+  LEFT JOIN sums s ON d.as_of_date = s.as_of_date AND d.security_id = s.security_id),
+hold AS (
+  SELECT * FROM hrows
+  UNION ALL BY NAME
+  SELECT dt.as_of_date, g.grade AS section, true AS is_placeholder
+  FROM dates dt CROSS JOIN (SELECT unnest(['AAA', 'AA', 'A', 'BBB', 'BB', 'B', 'CCC', 'NR']) AS grade) g
+  WHERE NOT EXISTS (SELECT 1 FROM hrows h WHERE h.as_of_date = dt.as_of_date AND h.section = g.grade)),
+activity AS (
+  SELECT 'manager' AS section, 1 AS section_order, NULL AS title, false AS is_placeholder, * FROM mgr
+  UNION ALL BY NAME
+  SELECT 'paydown' AS section, 2 AS section_order, 'Maturity/Paydown/Redemption/Call Report' AS title,
+         false AS is_placeholder, * FROM pd
+  UNION ALL BY NAME
+  SELECT 'sale' AS section, 3 AS section_order, 'Sale Transactions' AS title, * FROM sale
+  UNION ALL BY NAME
+  SELECT 'purchase' AS section, 4 AS section_order, 'Purchase Transaction Report' AS title,
+         false AS is_placeholder, * FROM buy),
+stacked AS (
+  SELECT dt.as_of_date, a.* FROM dates dt CROSS JOIN activity a
+  UNION ALL BY NAME
+  SELECT CASE section {_GRADE_ORDER} END AS section_order, 'CLO/ABS Debt - ' || section AS title, *
+  FROM hold)""") + f"SELECT as_of_date, {', '.join(_STACK_COLUMNS)} FROM stacked"
+
+
+BACKFILL_REPORTS_SQL = _stacked_by_date_sql()
