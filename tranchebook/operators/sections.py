@@ -169,14 +169,17 @@ def holdings_by_tranche(positions: DataFrame, attr_master: DataFrame, selection:
     p = positions.where(in_selection(selection) & F.col("security_id").isNotNull())
     sums = (p.groupBy(*date_key, "security_id")
             .agg(F.sum("current_face").alias("_cf"), F.sum("market_value").alias("_mv")))
+    derived = {
+        "section": F.col("tranche_rating"),
+        "issue_date": issue_date(F.col("issue_date")),
+        "par_sub": F.col("par_sub") / F.lit(100),
+        "current_face": F.coalesce(F.col("_cf"), zero_money()).cast(MONEY),
+        "market_value": F.coalesce(F.col("_mv"), zero_money()).cast(MONEY),
+        "is_placeholder": F.lit(False),
+    }
     rows = (rows.join(sums, [*date_key, "security_id"], "left")
-            .withColumn("current_face", F.coalesce(F.col("_cf"), zero_money()).cast(MONEY))
-            .withColumn("market_value", F.coalesce(F.col("_mv"), zero_money()).cast(MONEY))
-            .withColumn("issue_date", issue_date(F.col("issue_date")))
-            .withColumn("par_sub", F.col("par_sub") / F.lit(100))
-            .withColumn("section", F.col("tranche_rating"))
-            .withColumn("is_placeholder", F.lit(False))
-            .select(*date_key, *HOLDINGS_SECTION_COLUMNS))
+            .select(*date_key, *[derived[c].alias(c) if c in derived else F.col(c)
+                                 for c in HOLDINGS_SECTION_COLUMNS]))
     return rows.unionByName(_grade_placeholders(positions, rows, dates))
 
 
