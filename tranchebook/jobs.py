@@ -428,3 +428,9 @@ def rating_breaks(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT
     """Securities graded differently by the attribute file and the feed on the report date."""
     return FD.rating_breaks(_scan_attributes(read_attributes_raw(spark, base_dir)),
                             read_position_feed(spark, base_dir), as_date(report_date))
+
+
+def paydown_speeds(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
+    """Monthly paydown speed (SMM and CPR) per security across the holdings history."""
+    return A.paydown_speeds(backfill_positions(spark, base_dir, preset),
+                            T.security_paydowns(report_transactions(spark, base_dir, preset)))

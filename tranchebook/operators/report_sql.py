@@ -720,3 +720,15 @@ stacked AS (
 
 
 BACKFILL_REPORTS_SQL = _stacked_by_date_sql()
+
+PAYDOWN_SPEEDS_SQL = _with(*_HISTORY_CTES, """
+face AS (SELECT security_id, date_trunc('month', as_of_date + INTERVAL 1 MONTH)::DATE AS month,
+                sum(current_face) AS face_start
+         FROM pos WHERE security_id IS NOT NULL GROUP BY ALL)""", """
+paid AS (SELECT security_id, date_trunc('month', trade_date)::DATE AS month, -sum(quantity) AS paydown_face
+         FROM rtx WHERE type = 'Paydown' AND security_id IS NOT NULL GROUP BY ALL)""") + """
+SELECT h.security_id, h.month, h.face_start, coalesce(p.paydown_face, 0) AS paydown_face,
+       CASE WHEN h.face_start <> 0 THEN coalesce(p.paydown_face, 0)::DOUBLE / h.face_start::DOUBLE END AS smm,
+       1 - pow(1 - CASE WHEN h.face_start <> 0 THEN coalesce(p.paydown_face, 0)::DOUBLE / h.face_start::DOUBLE END,
+               12) AS cpr
+FROM face h LEFT JOIN paid p ON h.security_id = p.security_id AND h.month = p.month"""
