@@ -37,3 +37,13 @@ def test_scans_read_only_used_columns(spark, base):
 def test_no_python_evaluation_in_report_plans(spark, base, name):
     plan = formatted(getattr(jobs, name)(spark, base))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_top_positions_limit_each_partition_before_the_shuffle(spark, base):
+    plan = formatted(jobs.top_positions(spark, base))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_current_state_aggregates_map_side(spark, base):
+    plan = formatted(jobs.current_transactions(spark, base))
+    assert "partial_max" in plan
