@@ -90,11 +90,10 @@ def security_lookup(attr_master: DataFrame, columns, rename: dict | None = None)
 def fill_unmatched_master(df: DataFrame, matched_flag: str = "_matched") -> DataFrame:
     """Give rows that found no attribute row the security master's defaults:
     'NR' for the rating columns present, other attributes null."""
-    defaults = {}
-    for c in RATING_COLUMNS + RESOLVED_COLUMNS:
-        if c in df.columns:
-            defaults[c] = F.when(F.col(matched_flag), F.col(c)).otherwise(F.lit(NOT_RATED))
-    return df.withColumns(defaults).drop(matched_flag)
+    defaults = set(RATING_COLUMNS + RESOLVED_COLUMNS)
+    return df.select(*[
+        F.when(F.col(matched_flag), F.col(c)).otherwise(F.lit(NOT_RATED)).alias(c) if c in defaults else F.col(c)
+        for c in df.columns if c != matched_flag])
 
 
 def lookup_join(section: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -103,13 +102,13 @@ def lookup_join(section: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Rows with a null security_id never match and keep nulls.
     """
-    right = lookup.withColumn("_matched", F.lit(True))
+    right = lookup.select("*", F.lit(True).alias("_matched"))
     joined = section.join(right, "security_id", "left")
-    joined = joined.withColumn(
-        "_matched",
-        F.when(F.col("security_id").isNull(), F.lit(True)).otherwise(F.coalesce(F.col("_matched"), F.lit(False))),
-    )
-    return fill_unmatched_master(joined)
+    matched = F.col("security_id").isNull() | F.col("_matched").isNotNull()
+    defaults = set(RATING_COLUMNS + RESOLVED_COLUMNS)
+    return joined.select(*[
+        F.when(matched, F.col(c)).otherwise(F.lit(NOT_RATED)).alias(c) if c in defaults else F.col(c)
+        for c in joined.columns if c != "_matched"])
 
 
 def open_holdings(holdings: DataFrame, scope: PortfolioScope, report_date: dt.date | None) -> DataFrame:

@@ -58,8 +58,9 @@ def transaction_measures(report_txns: DataFrame, selection: str = ALL_PORTFOLIOS
 
 def _attach_measure(section: DataFrame, measures: DataFrame, measure: str) -> DataFrame:
     m = measures.select("security_id", F.col(measure).alias("_m"))
-    return (section.join(m, "security_id", "left")
-            .withColumn("face_value", F.coalesce(F.col("_m"), zero_money()).cast(MONEY)).drop("_m"))
+    joined = section.join(m, "security_id", "left")
+    return joined.select(*[c for c in joined.columns if c != "_m"],
+                         F.coalesce(F.col("_m"), zero_money()).cast(MONEY).alias("face_value"))
 
 
 def paydown_groups(report_txns: DataFrame, config: ReportConfig) -> DataFrame:
@@ -70,8 +71,7 @@ def paydown_groups(report_txns: DataFrame, config: ReportConfig) -> DataFrame:
         kept = F.col("type").isin(*config.paydown_types)
     rows = report_txns.where(kept & F.col("security_id").isNotNull() & F.col("description").isNotNull())
     return (rows.groupBy("type", "security_id", "description")
-            .agg(F.collect_set("settle_date").alias("_dates"))
-            .withColumn("settle_dates", joined_dates(F.col("_dates"))).drop("_dates"))
+            .agg(joined_dates(F.collect_set("settle_date")).alias("settle_dates")))
 
 
 def paydown_report(report_txns: DataFrame, attr_master: DataFrame, config: ReportConfig,
@@ -91,19 +91,17 @@ def _trade_groups(report_txns: DataFrame, side: str, price_name: str) -> DataFra
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     rows = report_txns.where(cond)
-    return (rows.groupBy(*keys)
-            .agg(F.collect_set("settle_date").alias("_dates"))
-            .withColumn("settle_dates", joined_dates(F.col("_dates"))).drop("_dates")
-            .withColumnRenamed("price", price_name))
+    return (rows.groupBy(*keys[:-1], F.col("price").alias(price_name))
+            .agg(joined_dates(F.collect_set("settle_date")).alias("settle_dates")))
 
 
-def _trade_report(report_txns, attr_master, side, price_name, measure, measures) -> DataFrame:
+def _trade_report(report_txns, attr_master, side, price_name, measure, measures, extra=()) -> DataFrame:
     groups = _trade_groups(report_txns, side, price_name)
     lookup = security_lookup(attr_master, ["issuer_name", "tranche_rating", "market_price"],
                              {"issuer_name": "issuer"})
     out = _attach_measure(lookup_join(groups, lookup), measures, measure)
     return out.select("security_id", "description", "trade_date", "maturity_date", price_name,
-                      "settle_dates", "issuer", "tranche_rating", "market_price", "face_value")
+                      "settle_dates", "issuer", "tranche_rating", "market_price", "face_value", *extra)
 
 
 def one_row_if_empty(df: DataFrame) -> DataFrame:
@@ -124,8 +122,8 @@ def sale_report(report_txns: DataFrame, attr_master: DataFrame, config: ReportCo
     When the preset asks for it, an empty result becomes one placeholder row.
     """
     measures = measures if measures is not None else transaction_measures(report_txns, config.selection)
-    rows = _trade_report(report_txns, attr_master, "SELL", "sale_price", "sale_face", measures) \
-        .withColumn("is_placeholder", F.lit(False))
+    rows = _trade_report(report_txns, attr_master, "SELL", "sale_price", "sale_face", measures,
+                         extra=[F.lit(False).alias("is_placeholder")])
     if not config.sale_placeholder:
         return rows
     placeholder = one_row_if_empty(rows).select(
@@ -205,26 +203,30 @@ def stack_sections(sections: dict[str, DataFrame], extra_keys=()) -> DataFrame:
     """Stack named sections into one report frame with section, order and title.
 
     Each section keeps its column names; columns a section lacks are null.
-    Holdings sections carry their grade in ``section`` already.
+    Holdings sections carry their grade in ``section`` already. Every
+    section is projected onto the full report layout and the projections
+    are unioned by position.
     """
     order = {name: i + 1 for i, (name, _) in enumerate(SECTION_TITLES)}
     title_of = F.create_map(*[F.lit(x) for n, t in SECTION_TITLES if t is not None for x in (n, t)])
     order_of = F.create_map(*[F.lit(x) for n in order for x in (n, order[n])])
     parts = []
     for name, df in sections.items():
-        if "section" not in df.columns:
-            df = df.withColumn("section", F.lit(name))
-        if "is_placeholder" not in df.columns:
-            df = df.withColumn("is_placeholder", F.lit(False))
-        parts.append(df)
+        present = set(df.columns)
+        section = F.col("section") if "section" in present else F.lit(name)
+        derived = {
+            "section": section,
+            "section_order": F.try_element_at(order_of, section),
+            "title": F.try_element_at(title_of, section),
+            "is_placeholder": F.col("is_placeholder") if "is_placeholder" in present else F.lit(False),
+        }
+        parts.append(df.select(*[F.col(k) for k in extra_keys], *[
+            (derived[n] if n in derived else F.col(n) if n in present else F.lit(None)).cast(t).alias(n)
+            for n, t in REPORT_COLUMNS]))
     stacked = parts[0]
     for df in parts[1:]:
-        stacked = stacked.unionByName(df, allowMissingColumns=True)
-    stacked = (stacked.withColumn("section_order", F.try_element_at(order_of, F.col("section")))
-               .withColumn("title", F.try_element_at(title_of, F.col("section"))))
-    present = set(stacked.columns)
-    return stacked.select(*extra_keys, *[(F.col(n) if n in present else F.lit(None)).cast(t).alias(n)
-                                         for n, t in REPORT_COLUMNS])
+        stacked = stacked.union(df)
+    return stacked
 
 
 class LayoutError(ValueError):
