@@ -63,6 +63,7 @@ def test_restart_over_arriving_files_neither_loses_nor_repeats(spark, odd):
     q = SP.start_current_transactions(SP.file_stream(spark, source, "security_txns", 1),
                                       f"{run}/table", f"{run}/checkpoint")
     q.awaitTermination()
+    assert SP.compact_current_transactions(spark, f"{run}/table") is not None
     second.repartition(3).write.mode("append").parquet(f"{source}/security_txns.parquet")
     q = SP.start_current_transactions(SP.file_stream(spark, source, "security_txns", 1),
                                       f"{run}/table", f"{run}/checkpoint")

@@ -15,6 +15,8 @@ The ``read_*`` functions turn a job's output folder into the current table.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,14 +93,64 @@ def start_current_transactions(log_stream: DataFrame, table_dir: str, checkpoint
     def flatten(batch: DataFrame) -> DataFrame:
         return batch.select("txn_num", *[F.col(f"v.{c}").alias(c) for c in cols])
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_batch_writer(table_dir, flatten)),
+    return _start(agg.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{table_dir}/changes", flatten)),
                   checkpoint, available_now)
 
 
+_THROUGH = re.compile(r"^through=(\d+)$")
+
+
+def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids covered by complete compacted snapshots, ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        m = _THROUGH.match(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def _state_versions(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
+    """Latest snapshot (if any) plus the change batches after it, and the last batch id."""
+    changes = spark.read.parquet(f"{table_dir}/changes")
+    last = changes.agg(F.max(BATCH_COLUMN)).first()[0]
+    snapshots = _snapshots(spark, table_dir)
+    if not snapshots:
+        return changes.drop(BATCH_COLUMN).select(*LOG_COLUMNS), last
+    through = snapshots[-1]
+    base = spark.read.parquet(f"{table_dir}/snapshots/through={through}").select(*LOG_COLUMNS)
+    newer = changes.where(F.col(BATCH_COLUMN) > F.lit(through)).drop(BATCH_COLUMN).select(*LOG_COLUMNS)
+    return base.unionByName(newer), last
+
+
 def read_current_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-state table: per txn_num its latest version, cancelled ones removed."""
-    changes = spark.read.parquet(table_dir).drop(BATCH_COLUMN)
-    return live(latest_versions(changes.select(*LOG_COLUMNS)))
+    """The current-state table: per txn_num its latest version, cancelled ones removed.
+
+    Reads the newest compacted snapshot and only the change batches written
+    after it (partition pruning on the batch id).
+    """
+    versions, _ = _state_versions(spark, table_dir)
+    return live(latest_versions(versions))
+
+
+def compact_current_transactions(spark: SparkSession, table_dir: str) -> int | None:
+    """Write a snapshot of the current state covering every committed batch.
+
+    Later reads start from the snapshot, so they no longer scan all change
+    batches. Nothing is deleted; older batches and snapshots can be removed
+    by the operator once a newer snapshot exists. Returns the last batch id
+    covered, or None when there is nothing to compact.
+    """
+    versions, last = _state_versions(spark, table_dir)
+    if last is None:
+        return None
+    latest_versions(versions).write.mode("overwrite").parquet(f"{table_dir}/snapshots/through={last}")
+    return last
 
 
 # --- saved feed responses -------------------------------------------------
