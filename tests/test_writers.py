@@ -126,3 +126,10 @@ def test_report_from_a_maintained_state_matches(spark, small):
         x = sorted(map(repr, spark.read.parquet(f"{a}/{t}").collect()))
         y = sorted(map(repr, spark.read.parquet(f"{b}/{t}").collect()))
         assert x == y, t
+
+
+def test_command_line_publishes_a_report(spark, small):
+    from tranchebook.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["report", "core", "2025-12-31", "--input", small, "--output", out]) == 0
+    assert spark.read.parquet(f"{out}/report_sections").count() == jobs.portfolio_report_core(spark, small).count()
