@@ -35,9 +35,11 @@ def supplying_agency(*ratings: Column, agencies=None) -> Column:
 
 
 def grade_map(scale=RATING_SCALE) -> Column:
-    """Map literal from rating token to letter grade."""
+    """Map literal from rating token to letter grade (built as one SQL literal)."""
     pairs = [(token, grade) for grade, tokens in scale for token in tokens]
-    return F.create_map(*[F.lit(x) for x in itertools.chain.from_iterable(pairs)])
+    quoted = ", ".join("'" + x.replace("\\", "\\\\").replace("'", "\\'") + "'"
+                       for x in itertools.chain.from_iterable(pairs))
+    return F.expr(f"map({quoted})")
 
 
 def tranche_grade(rating: Column, scale=RATING_SCALE) -> Column:

@@ -82,8 +82,8 @@ def attribute_master(attributes: DataFrame, config: ReportConfig | None = None)
 def security_lookup(attr_master: DataFrame, columns, rename: dict | None = None) -> DataFrame:
     """Distinct (security_id, columns...) projection of the attribute master."""
     rename = rename or {}
-    return (attr_master.select(F.col("attribute_id").alias("security_id"),
-                               *[F.col(c).alias(rename.get(c, c)) for c in columns])
+    return (attr_master.selectExpr("`attribute_id` AS `security_id`",
+                                   *[f"`{c}` AS `{rename.get(c, c)}`" for c in columns])
             .distinct())
 
 
@@ -104,10 +104,10 @@ def lookup_join(section: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     right = lookup.select("*", F.lit(True).alias("_matched"))
     joined = section.join(right, "security_id", "left")
-    matched = F.col("security_id").isNull() | F.col("_matched").isNotNull()
     defaults = set(RATING_COLUMNS + RESOLVED_COLUMNS)
-    return joined.select(*[
-        F.when(matched, F.col(c)).otherwise(F.lit(NOT_RATED)).alias(c) if c in defaults else F.col(c)
+    matched = "(`security_id` IS NULL OR `_matched` IS NOT NULL)"
+    return joined.selectExpr(*[
+        f"CASE WHEN {matched} THEN `{c}` ELSE '{NOT_RATED}' END AS `{c}`" if c in defaults else f"`{c}`"
         for c in joined.columns if c != "_matched"])
 
 

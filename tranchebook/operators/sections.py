@@ -192,37 +192,42 @@ def _grade_placeholders(positions: DataFrame, rows: DataFrame, dates: DataFrame
     present = rows.select(*date_key, "section").distinct()
     missing = wanted.join(present, [*date_key, "section"], "left_anti")
     types = dict(rows.dtypes)
-    return missing.select(
-        *date_key,
-        *[F.col("section") if n == "section" else
-          F.lit(True).alias(n) if n == "is_placeholder" else F.lit(None).cast(types[n]).alias(n)
+    return missing.selectExpr(
+        *[f"`{k}`" for k in date_key],
+        *["`section`" if n == "section" else
+          "true AS `is_placeholder`" if n == "is_placeholder" else f"CAST(NULL AS {types[n]}) AS `{n}`"
           for n in HOLDINGS_SECTION_COLUMNS])
 
 
+def _sql_text(value: str | None) -> str:
+    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def stack_sections(sections: dict[str, DataFrame], extra_keys=()) -> DataFrame:
     """Stack named sections into one report frame with section, order and title.
 
     Each section keeps its column names; columns a section lacks are null.
     Holdings sections carry their grade in ``section`` already. Every
-    section is projected onto the full report layout and the projections
-    are unioned by position.
+    section is projected onto the full report layout (one SQL expression per
+    column) and the projections are unioned by position.
     """
-    order = {name: i + 1 for i, (name, _) in enumerate(SECTION_TITLES)}
-    title_of = F.create_map(*[F.lit(x) for n, t in SECTION_TITLES if t is not None for x in (n, t)])
-    order_of = F.create_map(*[F.lit(x) for n in order for x in (n, order[n])])
+    order_cases = " ".join(f"WHEN {_sql_text(n)} THEN {i + 1}" for i, (n, _) in enumerate(SECTION_TITLES))
+    title_cases = " ".join(f"WHEN {_sql_text(n)} THEN {_sql_text(t)}" for n, t in SECTION_TITLES if t is not None)
     parts = []
     for name, df in sections.items():
         present = set(df.columns)
-        section = F.col("section") if "section" in present else F.lit(name)
+        section = "`section`" if "section" in present else _sql_text(name)
         derived = {
             "section": section,
-            "section_order": F.try_element_at(order_of, section),
-            "title": F.try_element_at(title_of, section),
-            "is_placeholder": F.col("is_placeholder") if "is_placeholder" in present else F.lit(False),
+            "section_order": f"CASE {section} {order_cases} END",
+            "title": f"CASE {section} {title_cases} END",
+            "is_placeholder": "`is_placeholder`" if "is_placeholder" in present else "false",
         }
-        parts.append(df.select(*[F.col(k) for k in extra_keys], *[
-            (derived[n] if n in derived else F.col(n) if n in present else F.lit(None)).cast(t).alias(n)
-            for n, t in REPORT_COLUMNS]))
+        exprs = [f"`{k}`" for k in extra_keys]
+        for n, t in REPORT_COLUMNS:
+            value = derived.get(n) or (f"`{n}`" if n in present else "NULL")
+            exprs.append(f"CAST({value} AS {t}) AS `{n}`")
+        parts.append(df.selectExpr(*exprs))
     stacked = parts[0]
     for df in parts[1:]:
         stacked = stacked.union(df)
