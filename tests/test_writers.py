@@ -133,3 +133,12 @@ def test_command_line_publishes_a_report(spark, small):
     out = tempfile.mkdtemp(prefix="cli-")
     assert main(["report", "core", "2025-12-31", "--input", small, "--output", out]) == 0
     assert spark.read.parquet(f"{out}/report_sections").count() == jobs.portfolio_report_core(spark, small).count()
+
+
+def test_command_line_validates_a_table(spark, small):
+    from tranchebook.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["validate", "security_txns", "--input", small, "--output", out]) == 0
+    bad = spark.read.parquet(f"{out}/quarantine/security_txns").count()
+    good = spark.read.parquet(f"{out}/clean/security_txns").count()
+    assert bad + good == read_table(spark, small, "security_txns").count()

@@ -4,6 +4,7 @@
     python -m tranchebook enrich 2025-12-31 --input IN --output OUT
     python -m tranchebook backfill positions --input IN --output OUT [--preset core]
     python -m tranchebook state --input IN --output STATE_DIR
+    python -m tranchebook validate holdings --input IN --output OUT
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and checkpoint settings are whatever ``spark-submit`` supplies.
@@ -19,7 +20,7 @@ from pyspark.sql import SparkSession
 from tranchebook.config import as_date
 from tranchebook.plans.backfill import run_backfill
 from tranchebook.plans.enrichment import run_enrich_requests
-from tranchebook.plans.maintenance import run_current_state
+from tranchebook.plans.maintenance import run_current_state, run_validation
 from tranchebook.plans.report import run_report
 
 
@@ -36,7 +37,9 @@ def parser() -> argparse.ArgumentParser:
     b.add_argument("kind", choices=["positions", "reports"])
     b.add_argument("--preset", default="core")
     sub.add_parser("state", help="merge the transaction log into the next current-state snapshot")
-    for s in (r, e, b, sub.choices["state"]):
+    v = sub.add_parser("validate", help="split an input table into quarantined and clean rows")
+    v.add_argument("table", choices=["holdings", "security_txns", "sec_attributes"])
+    for s in (r, e, b, sub.choices["state"], v):
         s.add_argument("--input", required=True, help="folder holding the input tables")
         s.add_argument("--output", required=True, help="folder receiving the outputs")
     return p
@@ -53,6 +56,8 @@ def main(argv=None) -> int:
     elif args.command == "backfill":
         built = run_backfill(spark, args.kind, args.input, args.output, preset=args.preset)
         print(f"built {len(built)} month-end(s)")
+    elif args.command == "validate":
+        run_validation(spark, args.table, args.input, args.output)
     else:
         print(f"wrote snapshot {run_current_state(spark, args.input, args.output)}")
     return 0
