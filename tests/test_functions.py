@@ -126,3 +126,22 @@ def test_conform_to_layout_keeps_layout_order_and_rejects_unknown_measures(spark
     assert out.columns == ["description", "security_id"]
     with pytest.raises(LayoutError, match="face_value"):
         conform_to_layout(df, ["security_id"], measures=["face_value"])
+
+
+def test_time_calculations_do_not_depend_on_the_session_zone(spark, data_root):
+    from tranchebook import jobs
+    base = f"{data_root}/odd"
+
+    def snapshot():
+        late = jobs.late_bookings(spark, base).selectExpr("txn_num", "days_late", "report_month",
+                                                          "unix_micros(last_update_ts) AS ts")
+        txns = jobs.scan_txn_payloads(spark, base).selectExpr("txnNum", "unix_micros(lastUpdateDateTime) AS ts")
+        checks = jobs.validate_holdings(spark, base).selectExpr("unix_micros(loaded_at) AS ts", "reasons")
+        return [sorted(map(tuple, df.collect()), key=repr) for df in (late, txns, checks)]
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

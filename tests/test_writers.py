@@ -142,3 +142,20 @@ def test_command_line_validates_a_table(spark, small):
     bad = spark.read.parquet(f"{out}/quarantine/security_txns").count()
     good = spark.read.parquet(f"{out}/clean/security_txns").count()
     assert bad + good == read_table(spark, small, "security_txns").count()
+
+
+def test_single_csv_keeps_quotes_spaces_and_empty_text(spark):
+    from tranchebook.sources.sinks import write_single_csv
+    # Made-up request rows with awkward text.
+    rows = [("0001", 'say "hi"', "  padded  "), ("0002", "a,b", ""), ("0003", "line\nbreak", None),
+            (None, "Ünïcode", "x")]
+    df = spark.createDataFrame(rows, "security_id string, request_note string, desk string").repartition(3)
+    out = tempfile.mkdtemp(prefix="csv-")
+    path = write_single_csv(df, f"{out}/requests.csv")
+    with open(path, newline="", encoding="utf-8") as f:
+        text = f.read()
+    got = list(csv.reader(text.splitlines(keepends=True)))
+    assert got[0] == ["security_id", "request_note", "desk"]
+    assert sorted(got[1:]) == sorted([["0001", 'say "hi"', "  padded  "], ["0002", "a,b", ""],
+                                      ["0003", "line\nbreak", ""], ["", "Ünïcode", "x"]])
+    assert ',""\n' in text.replace("\r\n", "\n")
