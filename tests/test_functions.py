@@ -145,3 +145,30 @@ def test_time_calculations_do_not_depend_on_the_session_zone(spark, data_root):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_lookback_start_column_matches_the_date_rule(spark):
+    from tranchebook.functions.dates import lookback_start_col
+    days = [dt.date(2025, 4, 30), dt.date(2025, 12, 31), dt.date(2025, 1, 31), dt.date(2024, 3, 31)]
+    got = [r[0] for r in one_col(spark, days, "date").select(lookback_start_col(F.col("x"))).collect()]
+    assert got == [lookback_start(d) for d in days]
+
+
+def test_cluster_settings_scale_partitions_with_input():
+    from tranchebook.session import cluster_conf
+    small = cluster_conf(10 * 1024 ** 3, 100)
+    big = cluster_conf(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 300
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_portfolio_report_is_the_stacked_report(spark):
+    from tranchebook.config import preset_config
+    from tranchebook.plans.report import build_report, portfolio_report
+
+    from . import golden
+    inputs = golden.inputs(spark)
+    a = portfolio_report(inputs, golden.REPORT_DATE, preset_config("core"))
+    b = build_report(inputs, golden.REPORT_DATE, preset_config("core")).stacked
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
