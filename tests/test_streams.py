@@ -77,3 +77,18 @@ def test_restart_over_arriving_files_neither_loses_nor_repeats(spark, odd):
 def test_activity_scope_is_exact(spark, odd):
     scope = load_scope(read_table(spark, odd, "portfolio_map"), "core")
     assert all(code == code.strip() for code in scope.codes)
+
+
+def test_payload_stream_quarantines_unusable_responses(spark, data_root):
+    from tranchebook.sources.payloads import POSITIONS, payload_quarantine
+    from tranchebook.sources.tables import read_payloads
+    base = f"{data_root}/sf0.1"
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    q = SP.start_payload_records(SP.file_stream(spark, base, "feed_payloads"), POSITIONS,
+                                 f"{run}/records", f"{run}/quarantine", f"{run}/checkpoint")
+    q.awaitTermination()
+    expected = payload_quarantine(read_payloads(spark, base)).where(F.col("endpoint") == POSITIONS)
+    got = SP.read_batches(spark, f"{run}/quarantine", "payload_id bigint, endpoint string, request_to date, "
+                                                      "http_status int, reason string")
+    assert expected.count() >= 1
+    same(got.select(*expected.columns), expected)
