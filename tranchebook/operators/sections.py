@@ -163,7 +163,8 @@ def holdings_by_tranche(positions: DataFrame, attr_master: DataFrame, selection:
                                "spread", "factor")
               .distinct())
     lookup = security_lookup(attr_master, HOLDING_LOOKUP)
-    rows = lookup_join(detail, lookup).where(F.col("tranche_rating").isNotNull())
+    graded = lookup_join(detail, lookup).where(F.col("tranche_rating").isNotNull())
+    rows = graded
     p = positions.where(in_selection(selection) & F.col("security_id").isNotNull())
     sums = (p.groupBy(*date_key, "security_id")
             .agg(F.sum("current_face").alias("_cf"), F.sum("market_value").alias("_mv")))
@@ -178,10 +179,14 @@ def holdings_by_tranche(positions: DataFrame, attr_master: DataFrame, selection:
     rows = (rows.join(sums, [*date_key, "security_id"], "left")
             .select(*date_key, *[derived[c].alias(c) if c in derived else F.col(c)
                                  for c in HOLDINGS_SECTION_COLUMNS]))
-    return rows.unionByName(_grade_placeholders(positions, rows, dates))
+    present = graded.select(*date_key, F.col("tranche_rating").alias("section")).distinct()
+    return rows.unionByName(_grade_placeholders(positions, rows, present, dates))
 
 
-def _grade_placeholders(positions: DataFrame, rows: DataFrame, dates: DataFrame | None) -> DataFrame:
+def _grade_placeholders(positions: DataFrame, rows: DataFrame, present: DataFrame,
+                        dates: DataFrame | None) -> DataFrame:
+    """One placeholder row per grade (and date) absent from ``present``; the
+    grades present are known before face and value are summed."""
     grades = F.explode(F.array(*[F.lit(g) for g in GRADES])).alias("section")
     if dates is not None:
         date_key = ["as_of_date"]
@@ -189,7 +194,6 @@ def _grade_placeholders(positions: DataFrame, rows: DataFrame, dates: DataFrame
     else:
         date_key = []
         wanted = positions.sparkSession.range(1).select(grades)
-    present = rows.select(*date_key, "section").distinct()
     missing = wanted.join(present, [*date_key, "section"], "left_anti")
     types = dict(rows.dtypes)
     return missing.selectExpr(
