@@ -95,8 +95,9 @@ def _trade_groups(report_txns: DataFrame, side: str, price_name: str) -> DataFra
             .agg(joined_dates(F.collect_set("settle_date")).alias("settle_dates")))
 
 
-def _trade_report(report_txns, attr_master, side, price_name, measure, measures, extra=()) -> DataFrame:
-    groups = _trade_groups(report_txns, side, price_name)
+def _trade_report(report_txns, attr_master, side, price_name, measure, measures, extra=(),
+                  groups: DataFrame | None = None) -> DataFrame:
+    groups = groups if groups is not None else _trade_groups(report_txns, side, price_name)
     lookup = security_lookup(attr_master, ["issuer_name", "tranche_rating", "market_price"],
                              {"issuer_name": "issuer"})
     out = _attach_measure(lookup_join(groups, lookup), measures, measure)
@@ -122,11 +123,13 @@ def sale_report(report_txns: DataFrame, attr_master: DataFrame, config: ReportCo
     When the preset asks for it, an empty result becomes one placeholder row.
     """
     measures = measures if measures is not None else transaction_measures(report_txns, config.selection)
+    groups = _trade_groups(report_txns, "SELL", "sale_price")
     rows = _trade_report(report_txns, attr_master, "SELL", "sale_price", "sale_face", measures,
-                         extra=[F.lit(False).alias("is_placeholder")])
+                         extra=[F.lit(False).alias("is_placeholder")], groups=groups)
     if not config.sale_placeholder:
         return rows
-    placeholder = one_row_if_empty(rows).select(
+    # The lookups and the measure are left joins, so the groups alone decide emptiness.
+    placeholder = one_row_if_empty(groups).select(
         *[F.lit(None).cast(t).alias(n) for n, t in rows.dtypes if n != "is_placeholder"],
         F.lit(True).alias("is_placeholder"))
     return rows.unionByName(placeholder)
