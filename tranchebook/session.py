@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every report session should have: UTC session time, adaptive
 # execution (runtime broadcast of small dimensions, partition coalescing and
@@ -32,24 +30,28 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate data, named by ``spark.checkpoint.dir``.
 
-    On a local master an unset folder is replaced by a fresh temporary one;
-    on a cluster it must be configured, since a machine-local folder would
-    not survive the loss of an executor.
+    Where the session names none, a folder inside the warehouse is used: the
+    warehouse, too, is shared by all executors, so nothing is ever kept on
+    the disk of one machine.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        configured = tempfile.mkdtemp(prefix="tranchebook-ckpt-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, its lineage cut there."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
     """Settings sized for a cluster run over ``input_bytes`` of input.
 
