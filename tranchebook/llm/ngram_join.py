@@ -14,9 +14,12 @@ one of 1,024 bits; the Hamming distance is a lower bound of the difference)
 and finally with their whole shingle sets, so a reported link is exact.
 
 Of a long document, ``SEGMENTS`` segments are joined; a short one is dealt
-several times until it has as many. At the threshold about a third or more
-of the segments agree, so a pair exactly on it is missed with a chance below
-one in a million, and a closer pair far more rarely.
+several times until it has as many. Segments with a single shingle are left
+out but for the shortest documents: one common phrase would fill them alike
+in documents that have nothing else in common. At the threshold more than a
+quarter of the segments agree in two or more shingles, so a pair exactly on
+it is missed with a chance below one in a million, and a closer pair far more
+rarely.
 """
 
 from __future__ import annotations
@@ -25,21 +28,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.llm.graph import components
 from tranchebook.llm.words import U64, mix, shingle_hashes, slices, word_hashes
 from tranchebook.session import checkpointed
 
-SEGMENTS = 40
+SEGMENTS = 48
 SKETCH_BITS = 1024
 _SEEDS = mix(np.arange(1, 1 << 12, dtype=U64))
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """The distinct shingle hashes of one document, ascending."""
-    return np.unique(shingle_hashes(words, size))
+    found = np.sort(shingle_hashes(words, size))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
 
 
 def segment_keys(shingles: np.ndarray, percent: int, segments: int = SEGMENTS) -> np.ndarray:
@@ -68,7 +72,8 @@ def segment_keys(shingles: np.ndarray, percent: int, segments: int = SEGMENTS) -
         order = np.argsort(at, kind="stable")
         at = at[order]
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        keys.append(mix(np.bitwise_xor.reduceat(dealt[order], first) + _SEEDS[at[first]] + U64(band)))
+        key = mix(np.bitwise_xor.reduceat(dealt[order], first) + _SEEDS[at[first]] + U64(band))
+        keys.append(key[np.diff(first, append=len(at)) > 1] if parts > 4 else key)
     return np.concatenate(keys) if keys else shingles[:0]
 
 
@@ -128,20 +133,15 @@ def _confirm(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, described: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+def _close(percent: int) -> Column:
+    """Whether sizes and parity sketches of the rows x and y allow the similarity."""
+    apart = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    return F.expr(f"""least(x.n_shingles, y.n_shingles) * 100 >= greatest(x.n_shingles, y.n_shingles) * {percent}
+        and ({apart}) * {100 + percent} <= (x.n_shingles + y.n_shingles) * {100 - percent}""")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate pairs (a, b) whose shingle sets are similar enough."""
-    facts = described.select("doc_id", "n_shingles", "sketch")
-    left = facts.toDF("a", "n_a", "sketch_a")
-    right = facts.toDF("b", "n_b", "sketch_b")
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda total, bits: total + bits)
-    total = F.col("n_a") + F.col("n_b")
-    close = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (
-        apart * (100 + percent) <= total * (100 - percent))
-    pairs = checkpointed(pairs.join(left, "a").join(right, "b").where(close).select("a", "b").distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (documents.join(wanted, "doc_id", "left_semi")
-            .mapInArrow(_whole_sets(size), "doc_id long, shingles binary"))
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(_confirm(percent), "a long, b long").distinct())
 
@@ -179,19 +179,28 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     shared = checkpointed(
         members.selectExpr("segment", "doc_id", f"min(doc_id) {same} as low", f"max(doc_id) {same} as high")
         .where("low < high").select("segment", "doc_id", "low"))
+    members = shared.select("doc_id").distinct()
+    facts = checkpointed(heads.select("doc_id", "n_shingles", "sketch").join(members, "doc_id", "left_semi"))
+    sets = checkpointed(docs.join(members, "doc_id", "left_semi")
+                        .mapInArrow(_whole_sets(size), "doc_id long, shingles binary"))
+
     stars = shared.where("doc_id > low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = checkpointed(_verified(stars, described, docs, size, percent))
+    near = (stars.join(facts.alias("x"), F.expr("a = x.doc_id")).join(facts.alias("y"), F.expr("b = y.doc_id"))
+            .where(_close(percent)).select("a", "b").distinct())
+    links = checkpointed(_verified(near, sets, percent))
 
     groups = components(links)
-    grouped = (shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("segment", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    open_ = (grouped.selectExpr("*", f"min(component) {same} as low", f"max(component) {same} as high")
-             .where("low < high").select("segment", "doc_id", "component"))
+    open_ = (shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .select("segment", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+             .selectExpr("*", f"min(component) {same} as least", f"max(component) {same} as most")
+             .where("least < most").join(facts, "doc_id")
+             .select("segment", "doc_id", "component", "n_shingles", "sketch"))
     open_ = checkpointed(open_)
-    rest = (open_.toDF("segment", "a", "group_a").join(open_.toDF("segment", "b", "group_b"), "segment")
-            .where("group_a < group_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct().join(stars, ["a", "b"], "left_anti"))
-    more = _verified(rest, described, docs, size, percent)
+    rest = (open_.alias("x").join(open_.alias("y"), F.expr("x.segment = y.segment and x.component < y.component")
+                                  & _close(percent))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+            .distinct())
+    more = _verified(rest, sets, percent)
     groups = components(groups.where("node <> component").toDF("a", "b").union(more))
 
     known = (classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")

@@ -28,14 +28,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-def _byte_values() -> np.ndarray:
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one copy of every distinct hash, in no order, and the numbers of copies.
+
+    Hashes are sorted together with their places, which take the lower bits;
+    the upper bits tell the hashes apart, and equal ones are compared whole.
+    """
+    if not len(values):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    low = U64((1 << max(len(values) - 1, 1).bit_length()) - 1)
+    packed = np.sort((mix(values) & ~low) | np.arange(len(values), dtype=U64))
+    place = (packed & low).astype(np.int64)
+    ordered = values[place]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    first = np.flatnonzero(new)
+    return place[first], np.diff(first, append=len(values))
+
+
+def _byte_values(fold: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=U64) * _STEP)
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     values[[9, 10, 11, 12, 13, 32]] = 0
     return values
 
 
-_VALUE = _byte_values()
+_VALUE, _CASED = _byte_values(True), _byte_values(False)
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -97,8 +117,34 @@ def word_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a text column in order, and the number of words of each row."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions at which words begin and end."""
+    starts = word_starts(raw, offsets)
+    blanks = np.append(np.flatnonzero(_SPACE[raw]), len(raw))
+    rows = offsets[np.searchsorted(offsets, starts, side="right")] if len(starts) else starts
+    return starts, np.minimum(blanks[np.searchsorted(blanks, starts)], rows)
+
+
+def spellings(column: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-cased bytes of the chosen words (numbers in the column's order), each between
+    blanks, in one array, and the position of the blank after each."""
+    raw, offsets = text_buffer(column)
+    starts, stops = (x[chosen] for x in word_spans(raw, offsets))
+    lengths = stops - starts + 1
+    ends = np.cumsum(lengths) - 1
+    found = np.full(int(lengths.sum()), 32, np.uint8)
+    letters = np.ones(len(found), bool)
+    letters[ends] = False
+    found[letters] = _LOWER[raw[(np.arange(len(found)) + np.repeat(starts - (ends - lengths + 1), lengths))[letters]]]
+    return found, ends
+
+
+def word_hashes(column: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a text column in order, and the number of words of each row.
+
+    ``fold`` makes A-Z count as a-z.
+    """
+    values = _VALUE if fold else _CASED
     raw, offsets = text_buffer(column)
     starts = word_starts(raw, offsets)
     hashes = np.empty(len(starts), dtype=U64)
@@ -111,7 +157,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         end = starts[last] if last < len(starts) else len(raw)
         up, down = _POWERS.to(end - base)
         at = starts[first:last] - base
-        sums = np.add.reduceat(_VALUE[raw[base:end]] * up[:end - base], at)
+        sums = np.add.reduceat(values[raw[base:end]] * up[:end - base], at)
         hashes[first:last] = mix(sums * down[at])
         first = last
     return hashes, np.diff(np.searchsorted(starts, offsets))
