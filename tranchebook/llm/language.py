@@ -90,7 +90,7 @@ class Classifier:
         return {"lang_pred": sizes[0][1], "score": score, "accepted": margin >= self.least_margin}
 
 
-def language(text: Column, profiles: dict[str, bytes], least_margin: float = 0.01) -> Column:
+def language(text: Column, profiles: dict[str, bytes], least_margin: float = 0.002) -> Column:
     """The language of a text, as a struct.
 
     ``lang_pred`` is the language of the smallest encoding (the first by name

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tranchebook.llm.language import language, learn_profiles
+from tranchebook.llm.line_dedup import remove_repeated_lines
 from tranchebook.llm.ngram_join import similar_documents
 from tranchebook.llm.packing import pack_documents, word_count
 from tranchebook.llm.suffix_tree import score_texts
+from tranchebook.llm.templates import find_items
 from tranchebook.llm.token_files import read_token_files, write_token_files
+from tranchebook.llm.vector_links import linked_vectors
 from tranchebook.session import checkpoint_dir, checkpointed
 
 
@@ -57,3 +60,19 @@ def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | Non
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     files = checkpointed(write_token_files(_table(spark, base_dir, "documents"), folder, tokenizer_file, end_id=1))
     return read_token_files(files)
+
+
+def vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more."""
+    return linked_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, also with exchanged values."""
+    return find_items(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents with each line kept only where it first appears."""
+    return (remove_repeated_lines(_table(spark, base_dir, "documents").select("doc_id", "text"))
+            .select("doc_id", "text", "lines_removed"))
