@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tranchebook.session import checkpointed
 
 LEAST_CHARS = 20
+#: Lines to verify whose keys are sent to every task at once.
+BLOCK = 500_000
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -66,7 +68,13 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     met = checkpointed(indexed.join(looking, "key").where("a <> b")
                        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     wanted = met.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    texts = lines.join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"])
+    # Their keys go to the lines, in blocks of bounded size, so that other lines aren't shuffled.
+    blocks, texts = wanted.count() // BLOCK + 1, None
+    for block in range(blocks):
+        part = F.broadcast(wanted.where(F.pmod("line_key", F.lit(blocks)) == block))
+        found = lines.join(part, "line_key", "left_semi")
+        texts = found if texts is None else texts.union(found)
+    texts = checkpointed(texts.dropDuplicates(["line_key"]))
     return (met.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
             .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
 

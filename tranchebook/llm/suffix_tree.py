@@ -186,7 +186,7 @@ def grow(runs: pa.Table, symbols: np.ndarray, shares: np.ndarray, total: int) ->
         before, _ = follow(levels, [x[at] for x in _chain(parents, shorter)], following,
                            np.where(known, shares[place], 0.5 / total))
         gain = np.bincount(at, n * np.log((part + rest[at] * before) / before), len(contexts))
-        gain += (size - np.bincount(at, n, len(contexts))) * np.log(np.maximum(rest, 1e-12))
+        gain = gain + (size - np.bincount(at, n, len(contexts))) * np.log(np.maximum(rest, 1e-12))
         stays = gain > 0.5 * math.log(total) * np.bincount(at, minlength=len(contexts))
         stays &= np.bincount(at, minlength=len(contexts)) > 0
         pairs = _pair(contexts[at], following)[stays[at]]

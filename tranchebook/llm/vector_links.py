@@ -40,7 +40,7 @@ def choose_pivots(vectors: DataFrame, count: int, apart: float = 0.8) -> np.ndar
     gives one pivot, not many that would all describe the same place.
     """
     share = min(1.0, 3 * count / max(vectors.count(), 1))
-    rows = [r.vector for r in vectors.where(F.abs(F.xxhash64("node")) <= int(share * (2 ** 63 - 1)))
+    rows = [r.vector for r in vectors.where(F.abs(F.xxhash64("node")) <= min(int(share * 2 ** 63), 2 ** 63 - 1))
             .select("vector").limit(4 * MOST_PIVOTS).collect()]
     chosen = np.zeros((0, len(rows[0]) if rows else 1))
     for row in rows:
