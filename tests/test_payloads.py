@@ -40,6 +40,10 @@ def payloads(spark):
          json.dumps({"basisTransactions": [TXN, dict(TXN, txnNum=7002, tradeDate="2025-09-30T00:00:00"),
                                            {"txnNum": 7003, "profitCenterCode": "PF2"}]})),
         (9, "BasisTransactions", dt.date(2025, 10, 31), D, FETCHED, 200, '{"positions": []}'),
+        (10, "Positions", None, D, FETCHED, 200, '{"positions": []} garbage'),
+        (11, "Positions", None, D, FETCHED, 200, '{"positions": []}, {"positions": []}'),
+        (12, "Positions", None, D, FETCHED, 200, '{"positions": []}] x'),
+        (13, "Positions", None, D, FETCHED, 200, ""),
     ]
     return spark.createDataFrame(rows, SCHEMA)
 
@@ -47,7 +51,7 @@ def payloads(spark):
 def test_quarantine_reasons(spark):
     got = {r.payload_id: r.reason for r in payload_quarantine(payloads(spark)).collect()}
     assert got == {2: "status", 3: "parse", 4: "missing_key", 5: "missing_key", 6: "missing_key",
-                   9: "missing_key"}
+                   9: "missing_key", 10: "parse", 11: "parse", 12: "parse", 13: "parse"}
 
 
 def test_positions_flatten_every_record_exactly(spark):

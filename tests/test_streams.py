@@ -92,3 +92,19 @@ def test_payload_stream_quarantines_unusable_responses(spark, data_root):
                                                       "http_status int, reason string")
     assert expected.count() >= 1
     same(got.select(*expected.columns), expected)
+
+
+def test_streams_read_their_own_folder_only(spark, odd):
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    log = read_table(spark, odd, "security_txns")
+    log.write.parquet(f"{source}/security_txns.parquet")
+    log.write.parquet(f"{source}/security_txns.parquet_old")
+    read_table(spark, odd, "holdings").write.partitionBy("as_of_date").parquet(f"{source}/holdings.parquet")
+    same(jobs.stream_late_bookings(spark, source), jobs.late_bookings(spark, odd))
+    assert jobs.stream_holdings_load(spark, source).count() == read_table(spark, odd, "holdings").count()
+
+
+def test_an_empty_log_gives_an_empty_table(spark, odd):
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    read_table(spark, odd, "security_txns").limit(0).write.parquet(f"{source}/security_txns.parquet")
+    assert jobs.stream_current_transactions(spark, source).collect() == []

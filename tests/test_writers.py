@@ -26,9 +26,9 @@ def test_report_writes_base_tables_and_sections_by_date(spark, small):
     out = tempfile.mkdtemp(prefix="report-")
     run_report(spark, "portfolio_report_core", D, small, out)
     for table in ("security_master", "report_positions", "report_transactions"):
-        dates = {r.as_of_date for r in spark.read.parquet(f"{out}/{table}").select("as_of_date").distinct().collect()}
+        dates = {r.as_of_date for r in spark.read.parquet(f"{out}/core/{table}").select("as_of_date").distinct().collect()}
         assert dates == {D}
-    sections = spark.read.parquet(f"{out}/report_sections")
+    sections = spark.read.parquet(f"{out}/core/report_sections")
     assert {r.section for r in sections.select("section").distinct().collect()} >= {"manager", "paydown", "NR"}
     assert sections.count() == jobs.portfolio_report_core(spark, small).count()
 
@@ -37,9 +37,9 @@ def test_rerun_replaces_only_its_date(spark, small):
     out = tempfile.mkdtemp(prefix="report-")
     run_report(spark, "core", dt.date(2025, 11, 30), small, out)
     run_report(spark, "core", D, small, out)
-    before = spark.read.parquet(f"{out}/report_positions").groupBy("as_of_date").count().collect()
+    before = spark.read.parquet(f"{out}/core/report_positions").groupBy("as_of_date").count().collect()
     run_report(spark, "core", D, small, out)
-    after = spark.read.parquet(f"{out}/report_positions").groupBy("as_of_date").count().collect()
+    after = spark.read.parquet(f"{out}/core/report_positions").groupBy("as_of_date").count().collect()
     assert sorted(before) == sorted(after)
     assert len(after) == 2
 
@@ -76,13 +76,13 @@ def test_backfill_resumes_and_rebuilds_one_date(spark, small):
     built = run_backfill(spark, "positions", small, out, batch_size=4)
     assert built == all_dates
     assert run_backfill(spark, "positions", small, out) == []
-    assert written_dates(spark, f"{out}/report_positions") == set(all_dates)
-    table = spark.read.parquet(f"{out}/report_positions")
+    assert written_dates(spark, f"{out}/core/report_positions") == set(all_dates)
+    table = spark.read.parquet(f"{out}/core/report_positions")
     before = table.groupBy("as_of_date").count().collect()
     run_backfill(spark, "positions", small, out, rebuild=[D])
-    after = spark.read.parquet(f"{out}/report_positions").groupBy("as_of_date").count().collect()
+    after = spark.read.parquet(f"{out}/core/report_positions").groupBy("as_of_date").count().collect()
     assert sorted(before) == sorted(after)
-    assert spark.read.parquet(f"{out}/report_positions").count() == jobs.backfill_positions(spark, small).count()
+    assert spark.read.parquet(f"{out}/core/report_positions").count() == jobs.backfill_positions(spark, small).count()
 
 
 def test_backfilled_report_equals_the_report_of_each_date(spark, small):
@@ -123,8 +123,8 @@ def test_report_from_a_maintained_state_matches(spark, small):
     run_report(spark, "core", D, small, a)
     run_report(spark, "core", D, small, b, current_state_dir=state)
     for t in ("report_transactions", "report_sections"):
-        x = sorted(map(repr, spark.read.parquet(f"{a}/{t}").collect()))
-        y = sorted(map(repr, spark.read.parquet(f"{b}/{t}").collect()))
+        x = sorted(map(repr, spark.read.parquet(f"{a}/core/{t}").collect()))
+        y = sorted(map(repr, spark.read.parquet(f"{b}/core/{t}").collect()))
         assert x == y, t
 
 
@@ -132,7 +132,7 @@ def test_command_line_publishes_a_report(spark, small):
     from tranchebook.__main__ import main
     out = tempfile.mkdtemp(prefix="cli-")
     assert main(["report", "core", "2025-12-31", "--input", small, "--output", out]) == 0
-    assert spark.read.parquet(f"{out}/report_sections").count() == jobs.portfolio_report_core(spark, small).count()
+    assert spark.read.parquet(f"{out}/core/report_sections").count() == jobs.portfolio_report_core(spark, small).count()
 
 
 def test_command_line_validates_a_table(spark, small):
@@ -159,3 +159,44 @@ def test_single_csv_keeps_quotes_spaces_and_empty_text(spark):
     assert sorted(got[1:]) == sorted([["0001", 'say "hi"', "  padded  "], ["0002", "a,b", ""],
                                       ["0003", "line\nbreak", ""], ["", "Ünïcode", "x"]])
     assert ',""\n' in text.replace("\r\n", "\n")
+
+
+def copied_inputs(spark, small, **changed):
+    """The small tables in a new folder, some of them changed for the test."""
+    out = tempfile.mkdtemp(prefix="inputs-")
+    for t in ("holdings", "security_txns", "sec_attributes", "portfolio_map"):
+        df = read_table(spark, small, t)
+        changed.get(t, lambda x: x)(df).write.parquet(f"{out}/{t}.parquet")
+    return out
+
+
+def test_rerun_removes_sections_that_became_empty_and_presets_stay_apart(spark, small):
+    out = tempfile.mkdtemp(prefix="report-")
+    run_report(spark, "core", D, small, out)
+    run_report(spark, "wide", D, small, out)
+    core = f"{out}/core/report_sections"
+    assert spark.read.parquet(core).where("section = 'purchase'").count() > 0
+    run_report(spark, "core", D, copied_inputs(
+        spark, small, security_txns=lambda t: t.where("tran_type is null or tran_type <> 'BUY'")), out)
+    assert spark.read.parquet(core).where("section = 'purchase'").count() == 0
+    assert spark.read.parquet(f"{out}/wide/report_sections").where("section = 'purchase'").count() > 0
+    wide = spark.read.parquet(f"{out}/wide/report_positions")
+    assert "vintage" not in wide.columns and wide.count() == jobs.positions_wide(spark, small).count()
+
+
+def test_half_written_dates_are_built_again_for_each_preset(spark, small):
+    inputs = copied_inputs(spark, small, holdings=lambda h: h.where("as_of_date >= '2025-11-30'"))
+    out = tempfile.mkdtemp(prefix="backfill-")
+    both = [dt.date(2025, 11, 30), D]
+    assert run_backfill(spark, "positions", inputs, out) == both
+    assert run_backfill(spark, "positions", inputs, out, preset="wide") == both
+    # A stop in the middle of a write leaves a date without its completion mark.
+    os.rename(f"{out}/core/report_positions/as_of_date={D}/_SUCCESS", f"{out}/moved-mark")
+    assert run_backfill(spark, "positions", inputs, out) == [D]
+
+
+def test_a_map_of_many_portfolios(spark, small):
+    extra = spark.range(10_001).selectExpr("'core' preset", "concat('MADE-UP-', id) portfolio_code", "'X' portfolio_label")
+    inputs = copied_inputs(spark, small, portfolio_map=lambda m: m.unionByName(extra))
+    assert jobs.report_transactions(spark, inputs).count() == jobs.report_transactions(spark, small).count()
+    assert jobs.validate_holdings(spark, inputs).count() == jobs.validate_holdings(spark, small).count()

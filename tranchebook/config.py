@@ -8,7 +8,7 @@ map table (see :func:`tranchebook.sources.tables.load_scope`).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The month-end the bundled jobs report on when no date is given.
 DEFAULT_REPORT_DATE = dt.date(2025, 12, 31)
@@ -77,10 +77,6 @@ SECTION_TITLES = (
     ("purchase", "Purchase Transaction Report"),
 ) + tuple((grade, f"CLO/ABS Debt - {grade}") for grade in GRADES)
 
-# Upper bound on the number of portfolio codes a preset may name; the scope is
-# read to the driver as configuration, so its size is checked.
-MAX_SCOPE_CODES = 10_000
-
 
 @dataclass(frozen=True)
 class ReportConfig:
@@ -96,6 +92,10 @@ class ReportConfig:
                        positions base table.
     master_extras:     attribute columns joined onto positions besides
                        manager, WAL and grade.
+    unpublished:       attribute columns that the published positions table
+                       lacks; the sections are summed over positions that
+                       have them, so both count an attribute row that differs
+                       only there as the table they belong to does.
     """
 
     preset: str = "core"
@@ -104,6 +104,7 @@ class ReportConfig:
     sale_placeholder: bool = True
     position_columns: tuple[str, ...] = ("yield_pct",)
     master_extras: tuple[str, ...] = ("implied_dm", "vintage", "collateral_type")
+    unpublished: tuple[str, ...] = ()
     selection: str = ALL_PORTFOLIOS
     rating_scale: tuple = field(default=RATING_SCALE)
 
@@ -113,7 +114,7 @@ PRESETS = {
     "wide": ReportConfig(
         preset="wide",
         position_columns=("investment_type",),
-        master_extras=(),
+        unpublished=("implied_dm", "vintage", "collateral_type"),
     ),
     "dated": ReportConfig(
         preset="dated",
@@ -124,6 +125,11 @@ PRESETS = {
 }
 
 
+def positions_table_config(config: ReportConfig) -> ReportConfig:
+    """The settings of a report's published positions table."""
+    return replace(config, master_extras=tuple(c for c in config.master_extras if c not in config.unpublished))
+
+
 def preset_config(name: str) -> ReportConfig:
     try:
         return PRESETS[name]

@@ -48,5 +48,6 @@ def tranche_grade(rating: Column, scale=RATING_SCALE) -> Column:
 
 
 def in_scale(rating: Column, scale=RATING_SCALE) -> Column:
-    tokens = [t for _, tokens in scale for t in tokens]
+    """Whether a token has a letter grade; tokens that only mean "not rated" have none."""
+    tokens = [t for grade, tokens in scale if grade != NOT_RATED for t in tokens]
     return rating.isin(*tokens)

@@ -15,7 +15,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tranchebook.config import ALL_PORTFOLIOS, DEFAULT_REPORT_DATE, as_date, preset_config
+from tranchebook.config import ALL_PORTFOLIOS, DEFAULT_REPORT_DATE, as_date, positions_table_config, preset_config
 from tranchebook.operators import analytics as A
 from tranchebook.operators import approx as AP
 from tranchebook.operators import feed as FD
@@ -30,6 +30,7 @@ from tranchebook.operators.master import (
     agency_usage as _agency_usage,
     attribute_conflicts as _attribute_conflicts,
     attribute_master,
+    open_holdings,
     manager_report as _manager_report,
     resolve_ratings as _resolve_ratings,
     unmatched_securities as _unmatched_securities,
@@ -125,7 +126,7 @@ def attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def current_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The transaction log collapsed to its current, uncancelled state."""
-    return T.current_transactions(ReportInputs.from_dir(spark, base_dir).transactions)
+    return T.current_transactions(read_transactions(spark, base_dir))
 
 
 def report_transactions(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
@@ -135,6 +136,12 @@ def report_transactions(spark: SparkSession, base_dir: str, preset: str = "core"
     return T.report_transactions(T.current_transactions(inputs.transactions), scope)
 
 
+def positions_wide(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE) -> DataFrame:
+    """The positions base table that the report of preset wide publishes."""
+    inputs = ReportInputs.from_dir(spark, base_dir)
+    return build_report(inputs, as_date(report_date), positions_table_config(preset_config("wide"))).positions
+
+
 def report_positions(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
                      preset: str = "core") -> DataFrame:
     """The positions base table of a report."""
@@ -216,7 +223,7 @@ def security_paydowns(spark: SparkSession, base_dir: str, preset: str = "core")
 
 def late_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transaction versions booked after their month's report was run."""
-    return T.late_bookings(ReportInputs.from_dir(spark, base_dir).transactions)
+    return T.late_bookings(read_transactions(spark, base_dir))
 
 
 # --- analytics over positions ----------------------------------------------
@@ -327,14 +334,14 @@ def report_from_feed(spark: SparkSession, base_dir: str, report_date=DEFAULT_REP
 
 def validate_holdings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdings lines failing a check, with reasons."""
-    codes = V.known_codes(read_table(spark, base_dir, "portfolio_map"))
-    return V.failing(V.validate_holdings(read_holdings(spark, base_dir), codes))
+    portfolio_map = read_table(spark, base_dir, "portfolio_map")
+    return V.failing(V.validate_holdings(read_holdings(spark, base_dir), portfolio_map))
 
 
 def validate_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transaction log rows failing a check, with reasons."""
-    codes = V.known_codes(read_table(spark, base_dir, "portfolio_map"))
-    return V.failing(V.validate_transactions(read_transactions(spark, base_dir), codes))
+    portfolio_map = read_table(spark, base_dir, "portfolio_map")
+    return V.failing(V.validate_transactions(read_transactions(spark, base_dir), portfolio_map))
 
 
 def validate_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -432,5 +439,6 @@ def rating_breaks(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT
 
 def paydown_speeds(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
     """Monthly paydown speed (SMM and CPR) per security across the holdings history."""
-    return A.paydown_speeds(backfill_positions(spark, base_dir, preset),
+    scope = load_scope(read_table(spark, base_dir, "portfolio_map"), preset)
+    return A.paydown_speeds(open_holdings(read_holdings(spark, base_dir), scope, None),
                             T.security_paydowns(report_transactions(spark, base_dir, preset)))

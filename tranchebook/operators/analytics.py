@@ -133,17 +133,19 @@ def holdings_history(all_positions: DataFrame) -> DataFrame:
                  F.count_distinct("security_id").alias("securities")))
 
 
-def paydown_speeds(all_positions: DataFrame, paydowns: DataFrame) -> DataFrame:
+def paydown_speeds(held_lines: DataFrame, paydowns: DataFrame) -> DataFrame:
     """Monthly paydown speed per security: face held at a month-end against
     the paydowns traded in the following month.
 
     smm (single-month mortality) is the month's paydown face over the face
     held at the previous month-end; cpr annualises it as 1 - (1 - smm)^12.
     Months without a paydown have smm 0; a zero or missing starting face
-    gives null speeds. Both inputs aggregate map-side to one row per
+    gives null speeds, and paydowns above the starting face (bought within the
+    month) a null cpr. ``held_lines`` are holdings lines as extracted, so a
+    security's face counts once whatever its attribute rows. Both inputs aggregate map-side to one row per
     (security, month) before the join.
     """
-    held = (all_positions.where(F.col("security_id").isNotNull())
+    held = (held_lines.where(F.col("security_id").isNotNull())
             .groupBy("security_id", F.trunc(F.add_months(F.col("as_of_date"), 1), "month").alias("month"))
             .agg(F.sum("current_face").alias("face_start")))
     joined = held.join(paydowns.select("security_id", "month", "paydown_face"), ["security_id", "month"], "left")
@@ -151,4 +153,4 @@ def paydown_speeds(all_positions: DataFrame, paydowns: DataFrame) -> DataFrame:
     smm = F.when(F.col("face_start") != 0, paid.cast("double") / F.col("face_start").cast("double"))
     return joined.select("security_id", "month", F.col("face_start").cast(MONEY).alias("face_start"),
                          paid.alias("paydown_face"), smm.alias("smm"),
-                         (F.lit(1.0) - F.pow(F.lit(1.0) - smm, F.lit(12.0))).alias("cpr"))
+                         F.when(smm <= 1, F.lit(1.0) - F.pow(F.lit(1.0) - smm, F.lit(12.0))).alias("cpr"))

@@ -451,7 +451,7 @@ r AS (SELECT {', '.join(_TXN_COLS)}, {_reasons({
     'repeated': 'copies > 1'})} AS reasons FROM t)
 SELECT * FROM r WHERE len(reasons) > 0"""
 
-_SCALE_TOKENS = ", ".join(f"'{t}'" for _, ts in RATING_SCALE for t in ts)
+_SCALE_TOKENS = ", ".join(f"'{t}'" for grade, ts in RATING_SCALE if grade != "NR" for t in ts)
 _T = {c: f"t_{c}" for c in _ATTR_COLS}
 _BAD_RATING = " OR ".join(f"({_T[c]} IS NOT NULL AND {_T[c]} <> 'NR' AND {_T[c]} NOT IN ({_SCALE_TOKENS}))"
                           for c in ("sp_rating", "moody_rating", "fitch_rating", "kbra_rating", "dbrs_rating"))
@@ -724,11 +724,11 @@ BACKFILL_REPORTS_SQL = _stacked_by_date_sql()
 PAYDOWN_SPEEDS_SQL = _with(*_HISTORY_CTES, """
 face AS (SELECT security_id, date_trunc('month', as_of_date + INTERVAL 1 MONTH)::DATE AS month,
                 sum(current_face) AS face_start
-         FROM pos WHERE security_id IS NOT NULL GROUP BY ALL)""", """
+         FROM held WHERE security_id IS NOT NULL GROUP BY ALL)""", """
 paid AS (SELECT security_id, date_trunc('month', trade_date)::DATE AS month, -sum(quantity) AS paydown_face
          FROM rtx WHERE type = 'Paydown' AND security_id IS NOT NULL GROUP BY ALL)""") + """
 SELECT h.security_id, h.month, h.face_start, coalesce(p.paydown_face, 0) AS paydown_face,
        CASE WHEN h.face_start <> 0 THEN coalesce(p.paydown_face, 0)::DOUBLE / h.face_start::DOUBLE END AS smm,
-       1 - pow(1 - CASE WHEN h.face_start <> 0 THEN coalesce(p.paydown_face, 0)::DOUBLE / h.face_start::DOUBLE END,
-               12) AS cpr
+       CASE WHEN coalesce(p.paydown_face, 0)::DOUBLE / nullif(h.face_start, 0)::DOUBLE <= 1
+            THEN 1 - pow(1 - coalesce(p.paydown_face, 0)::DOUBLE / h.face_start::DOUBLE, 12) END AS cpr
 FROM face h LEFT JOIN paid p ON h.security_id = p.security_id AND h.month = p.month"""

@@ -5,10 +5,8 @@ holdings lines of that date, so all month-ends are built in one pass keyed by
 ``as_of_date`` instead of one job per date. The transaction sections do not
 depend on the date at all; they are built once and repeated per date.
 
-Writers are resumable: they list the dates already written (from the output
-table's partition paths), build only the missing ones in batches of dates,
-and write each batch with dynamic partition overwrite, so rebuilding a date
-replaces only that date.
+Writers are resumable: they list the dates that a preset has complete, build
+only the missing ones in batches of dates, and replace each date as a whole.
 """
 
 from __future__ import annotations
@@ -18,9 +16,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from tranchebook.config import ReportConfig, preset_config
+from tranchebook.config import ReportConfig, positions_table_config, preset_config
 from tranchebook.operators.master import attribute_master, manager_report
 from tranchebook.operators.positions import report_positions
 from tranchebook.operators.sections import (
@@ -32,28 +29,23 @@ from tranchebook.operators.sections import (
     transaction_measures,
 )
 from tranchebook.operators.transactions import current_transactions, report_transactions
-from tranchebook.plans.report import ReportInputs, write_partitioned
+from tranchebook.plans.report import ReportInputs, display_order, write_date
 from tranchebook.sources.tables import load_scope
 
-# Month-ends are configuration-sized (one per month of history); checked.
-MAX_DATES = 100_000
 _DATE_DIR = re.compile(r"as_of_date=(\d{4}-\d{2}-\d{2})")
 
 
-def holdings_dates(holdings: DataFrame, max_dates: int = MAX_DATES) -> list[dt.date]:
-    rows = holdings.select("as_of_date").distinct().limit(max_dates + 1).collect()
-    if len(rows) > max_dates:
-        raise ValueError(f"holdings hold more than {max_dates} month-ends")
+def holdings_dates(holdings: DataFrame) -> list[dt.date]:
+    """The dates of the holdings, a few for each year of history."""
+    rows = holdings.select("as_of_date").distinct().collect()
     return sorted(r.as_of_date for r in rows if r.as_of_date is not None)
 
 
 def written_dates(spark: SparkSession, path: str) -> set[dt.date]:
-    """Dates whose partition already exists under ``path``."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return set()
-    return {dt.date.fromisoformat(m.group(1)) for f in files for m in [_DATE_DIR.search(f)] if m}
+    """Dates written completely under ``path``; one that was stopped halfway is none."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/as_of_date=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return {dt.date.fromisoformat(_DATE_DIR.search(str(f.getPath())).group(1)) for f in found}
 
 
 def backfill_positions(inputs: ReportInputs, config: ReportConfig, dates=None) -> DataFrame:
@@ -97,12 +89,12 @@ def run_backfill(spark: SparkSession, kind: str, input_dir: str, output_dir: str
     """Write positions (``kind='positions'``) or report sections (``'reports'``)
     for every month-end not yet written, or for the dates in ``rebuild``.
 
-    Returns the dates built. Each batch is one job, so a stop loses at most
-    the batch in flight; rerunning picks up from there.
+    Returns the dates built. Each batch is computed once and written date by
+    date, so a stop loses at most the batch in flight; rerunning picks up there.
     """
     config = preset_config(preset)
     inputs = ReportInputs.from_dir(spark, input_dir)
-    out = output_dir.rstrip("/")
+    out = f"{output_dir.rstrip('/')}/{config.preset}"
     path = f"{out}/report_positions" if kind == "positions" else f"{out}/report_sections"
     if rebuild is not None:
         todo = sorted(rebuild)
@@ -111,7 +103,15 @@ def run_backfill(spark: SparkSession, kind: str, input_dir: str, output_dir: str
         todo = [d for d in holdings_dates(inputs.holdings) if d not in done]
     for batch in _batches(todo, batch_size):
         if kind == "positions":
-            write_partitioned(backfill_positions(inputs, config, batch), path, ["as_of_date"])
+            built = backfill_positions(inputs, positions_table_config(config), batch)
         else:
-            write_partitioned(backfill_reports(inputs, config, batch), path, ["as_of_date", "section"])
+            built = backfill_reports(inputs, config, batch)
+        built.persist()
+        for day in batch:
+            rows = built.where(F.col("as_of_date") == F.lit(day))
+            if kind == "positions":
+                write_date(rows, path, day)
+            else:
+                write_date(display_order(rows), path, day, ["section"])
+        built.unpersist()
     return todo

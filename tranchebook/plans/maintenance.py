@@ -65,10 +65,10 @@ def run_validation(spark: SparkSession, table: str, input_dir: str, output_dir:
     out = output_dir.rstrip("/")
     if table == "holdings":
         checked = V.validate_holdings(read_holdings(spark, input_dir),
-                                      V.known_codes(read_table(spark, input_dir, "portfolio_map")))
+                                      read_table(spark, input_dir, "portfolio_map"))
     elif table == "security_txns":
         checked = V.validate_transactions(read_transactions(spark, input_dir),
-                                          V.known_codes(read_table(spark, input_dir, "portfolio_map")))
+                                          read_table(spark, input_dir, "portfolio_map"))
     elif table == "sec_attributes":
         checked = V.validate_attributes(read_attributes_raw(spark, input_dir))
     else:

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tranchebook.config import ReportConfig, as_date, preset_config
+from tranchebook.config import ReportConfig, as_date, positions_table_config, preset_config
 from tranchebook.operators.master import (
     attribute_master,
     manager_report,
@@ -147,22 +147,26 @@ def portfolio_report(inputs: ReportInputs, report_date, config: ReportConfig) ->
 
 
 def display_order(sections: DataFrame) -> DataFrame:
-    """Order rows inside each written section file for display: description
-    ascending with missing values last, then the remaining keys as
-    tie-breakers. Sorting within partitions, led by the partition columns,
-    keeps the writer from re-sorting and needs no global sort."""
+    """Order rows inside each written section file for display: paydowns and
+    purchases by their group keys, the other sections by description; missing
+    values last, the remaining keys as tie-breakers. Sorting within partitions,
+    led by the partition column, needs no global sort."""
+    grouped = F.col("section").isin("paydown", "purchase")
     return sections.sortWithinPartitions(
-        "as_of_date", "section", F.col("description").asc_nulls_last(), F.col("security_id").asc_nulls_last(),
+        "section", F.when(grouped, F.col("type")).asc_nulls_last(), F.when(grouped, F.col("security_id")).asc_nulls_last(),
+        F.col("description").asc_nulls_last(), F.col("security_id").asc_nulls_last(),
         F.col("type").asc_nulls_last(), F.col("trade_date").asc_nulls_last(), F.col("manager_name").asc_nulls_last())
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by, fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by)
-     .format(fmt)
-     .save(path))
+def write_date(df: DataFrame, path: str, day: dt.date, partition_by=()) -> None:
+    """Replace one date of a table kept by ``as_of_date``.
+
+    The date's folder is replaced as a whole, so rows and sections that the new
+    result no longer has go, too. Spark's ``_SUCCESS`` file in it marks the date
+    as complete.
+    """
+    (df.drop("as_of_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(f"{path}/as_of_date={day}"))
 
 
 def run_report(spark: SparkSession, report_name: str, report_date, input_dir: str, output_dir: str,
@@ -170,13 +174,13 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
     """Build and publish one monthly report.
 
     ``report_name`` is a preset name (``core``, ``wide``, ``dated``) or the
-    same prefixed with ``portfolio_report_``. Writes under ``output_dir``:
+    same prefixed with ``portfolio_report_``. Writes under ``output_dir/<preset>``:
 
     * ``security_master``, ``report_positions``, ``report_transactions``,
       partitioned by ``as_of_date``;
     * ``report_sections``, partitioned by ``as_of_date`` and ``section``.
 
-    Only the report date's partitions are replaced. The current transaction
+    Only the report date is replaced, and as a whole. The current transaction
     state and the positions feed several outputs, so they are persisted for
     the run and released afterwards. With ``current_state_dir`` the report
     reads the maintained current-state snapshot (see
@@ -195,15 +199,14 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
     report = build_report(inputs, report_date, config, current=current)
     positions = report.positions.persist(StorageLevel.MEMORY_AND_DISK)
     report.use_positions(positions)
-    out = output_dir.rstrip("/")
+    out = f"{output_dir.rstrip('/')}/{config.preset}"
     try:
-        day = F.lit(report_date)
-        write_partitioned(report.master.withColumn("as_of_date", day), f"{out}/security_master", ["as_of_date"])
-        write_partitioned(positions, f"{out}/report_positions", ["as_of_date"])
-        write_partitioned(report.transactions.withColumn("as_of_date", day),
-                          f"{out}/report_transactions", ["as_of_date"])
-        write_partitioned(display_order(report.stacked.withColumn("as_of_date", day)),
-                          f"{out}/report_sections", ["as_of_date", "section"])
+        write_date(report.master, f"{out}/security_master", report_date)
+        table = positions if not config.unpublished else enrich_positions(
+            report.holdings_open, report.attr_master, report.scope, positions_table_config(config))
+        write_date(table, f"{out}/report_positions", report_date)
+        write_date(report.transactions, f"{out}/report_transactions", report_date)
+        write_date(display_order(report.stacked), f"{out}/report_sections", report_date, ["section"])
     finally:
         positions.unpersist()
         current.unpersist()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tranchebook.config import MAX_SCOPE_CODES
 
 # Columns each input must carry for the reports to run.
 HOLDINGS_REQUIRED = (
@@ -113,22 +113,18 @@ class PortfolioScope:
         return code.isin(*self.codes)
 
     def label(self, code: Column) -> Column:
-        pairs = [F.lit(x) for pair in self.labels for x in pair]
-        return F.try_element_at(F.create_map(*pairs), code)
+        labels = F.from_json(F.lit(json.dumps(dict(self.labels))), "map<string,string>")
+        return F.try_element_at(labels, code)
 
 
-def load_scope(portfolio_map: DataFrame, preset: str, max_codes: int = MAX_SCOPE_CODES) -> PortfolioScope:
+def load_scope(portfolio_map: DataFrame, preset: str) -> PortfolioScope:
     """Read one preset of the portfolio map as configuration.
 
-    The map is configuration, not data: its size is checked before it is
-    brought to the driver, and the codes then become literals that Catalyst
-    pushes into every scan.
+    The map is configuration, one line for each portfolio, not data: its codes
+    become literals that Catalyst pushes into every scan.
     """
     rows = (portfolio_map.where(F.col("preset") == preset)
-            .select("portfolio_code", "portfolio_label").distinct()
-            .limit(max_codes + 1).collect())
-    if len(rows) > max_codes:
-        raise ValueError(f"preset {preset!r} names more than {max_codes} portfolio codes")
+            .select("portfolio_code", "portfolio_label").distinct().collect())
     if not rows:
         raise ValueError(f"preset {preset!r} has no portfolio codes")
     by_code: dict[str, str] = {}

@@ -35,6 +35,9 @@ from tranchebook.sources import payloads as P
 from tranchebook.sources.tables import PortfolioScope, table_path
 
 BATCH_COLUMN = "batch_id"
+LOG_SCHEMA = ("txn_num bigint, portfolio_code string, security_id string, tran_type string, description string, "
+              "coupon_rate double, trade_date date, settle_date date, maturity_date date, quantity decimal(20,4), "
+              "price double, cost_proceeds decimal(20,4), is_canceled boolean, last_update_ts timestamp")
 
 
 def file_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,9 +49,13 @@ def file_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        # A stream reads folders: take the file's folder and nothing else in it.
+        path, reader = str(place.getParent()), reader.option("pathGlobFilter", place.getName())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path + "*")
+    return reader.parquet(path)
 
 
 def _batch_writer(path: str, transform):
@@ -66,9 +73,10 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, schema: str, keep_batch: bool = False) -> DataFrame:
     try:
-        return spark.read.parquet(path).drop(BATCH_COLUMN)
+        found = spark.read.parquet(path)
+        return found if keep_batch else found.drop(BATCH_COLUMN)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
@@ -117,7 +125,7 @@ def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
 
 def _state_versions(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
     """Latest snapshot (if any) plus the change batches after it, and the last batch id."""
-    changes = spark.read.parquet(f"{table_dir}/changes")
+    changes = _read_batches(spark, f"{table_dir}/changes", f"{LOG_SCHEMA}, {BATCH_COLUMN} int", keep_batch=True)
     last = changes.agg(F.max(BATCH_COLUMN)).first()[0]
     snapshots = _snapshots(spark, table_dir)
     if not snapshots:
