@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tranchebook.llm import packing, templates, token_files
 from tranchebook.llm.language import language, learn_profiles
-from tranchebook.llm.line_dedup import remove_repeated_lines
+from tranchebook.llm.line_dedup import near_lines, remove_repeated_lines
 from tranchebook.llm.suffix_tree import score_texts
 from tranchebook.llm.words import word_hashes
 
@@ -115,6 +115,32 @@ def test_repeated_lines_go(spark):
                      None: (rows[5][1], 0), 6: (rows[6][1], 0), 7: ("Yes.", 0)}
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_near_lines_equal_brute_force(spark, edits):
+    rng = random.Random(edits)
+    lines = {"".join(rng.choice("abü ") for _ in range(rng.randint(20, 45))) for _ in range(8)}
+    for line in sorted(lines):
+        for _ in range(25):
+            new = list(line)
+            for _ in range(rng.randint(1, 3)):
+                at = rng.randrange(len(new))
+                new[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "y"])
+            lines.add("".join(new))
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+    lines = sorted(lines)
+    df = spark.createDataFrame([*enumerate(lines), (0, lines[0])], "line_key long, line string")
+    want = {(a, b) for b in range(len(lines)) for a in range(b) if distance(lines[a], lines[b]) <= edits}
+    got = [tuple(r) for r in near_lines(df, edits).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_benchmark_items_with_other_values(spark):
     item = ("Anna buys 12 apples for 3 dollars each at the small market near the old bridge, then Anna gives 5 of "
             "them to her brother who walks home along the river")

@@ -5,53 +5,74 @@ segment more than the permitted number of edits. Edits can touch all segments
 but one, so a line within that many edits holds one of the segments whole, at
 a place that differs by few characters. Segments are indexed by line length,
 number and content; every line looks up the substrings it could share with
-lines of its own length and a little shorter. Lines that meet are verified by
-their edit distance, computed within a band as wide as the permitted edits.
+lines of its own length and a little shorter.
 
-Everything runs as DataFrame expressions. Whole lines travel only where a
-candidate has to be verified; elsewhere hashes stand for them.
+Many variants of one line share such a segment. Lines that share one are
+therefore not paired yet but cut again, into many short segments, of which
+near lines share all that the edits leave. Lines that meet there are verified
+by their edit distance, computed within a band as wide as the permitted edits.
+
+Everything runs as DataFrame expressions. Whole lines travel only where they
+share a segment with another line; elsewhere hashes stand for them.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.session import checkpointed
 
 LEAST_CHARS = 20
-#: Lines to verify whose keys are sent to every task at once.
-BLOCK = 500_000
+#: Short segments that lines within one edit share. More edits share fewer, as the ways to place them multiply.
+SHARED_SEGMENTS = 15
+#: Most numbers that are sent to every task to leave out rows early.
+SLOTS = 1 << 20
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a segment; the last ones take the odd characters."""
-    parts = edits + 1
-    short = F.floor(length / parts).cast("int")
-    longer = length % parts
-    start = short * number + F.greatest(F.lit(0), longer - (parts - number))
-    return start, short + F.when(longer >= parts - number, 1).otherwise(0)
+def _start(length: Column, number: int, segments: int) -> Column:
+    """Start (from 0) of a segment; the last ones take the odd characters."""
+    return F.floor(length / segments).cast("int") * number + F.greatest(F.lit(0), length % segments - (segments - number))
 
 
-def _keys(line: Column, length: Column, edits: int) -> Column:
-    """An array of the line's segments and of its substrings that may equal another line's segment."""
-    found = []
-    for less in range(edits + 1):
+def _keys(line: Column, length: Column, edits: int, segments: int) -> Column:
+    """Hashes of what edits in ``edits`` of the segments would leave, as structs of ``key`` and ``own``.
+
+    Own keys are made of the line's own segments. The others are made of the
+    substrings that equal another line's segments if the edits moved them.
+    """
+    found = set()
+    for less, touched, moves in product(range(edits + 1), combinations(range(segments), edits),
+                                        product(range(-edits, edits + 1), repeat=edits)):
+        if sum(moves) != less or sum(map(abs, moves)) > edits:
+            continue
+        runs, begin, shift = [], 0, 0
+        for end, move in zip((*touched, segments), (*moves, 0), strict=True):
+            if end > begin:
+                runs.append((begin, end, shift))
+            begin, shift = end + 1, shift + move
+        found.add((less, tuple(runs)))
+    keys = []
+    for less, runs in sorted(found):
         size = length - less
-        for number in range(edits + 1):
-            start, width = _segment(size, number, edits)
-            # Edits before the segment shift it by as many places, those behind by as many from the end.
-            low, high = max(-number, less - (edits - number)), min(number, less + edits - number)
-            for shift in range(low, high + 1):
-                begin = start + shift
-                key = F.xxhash64(size, F.lit(number), F.substring(line, begin + 1, width))
-                found.append(F.struct(F.when((begin >= 0) & (begin + width <= length), key).alias("key"),
-                                      F.lit(True).alias("looks")))
-    for number in range(edits + 1):
-        start, width = _segment(length, number, edits)
-        found.append(F.struct(F.xxhash64(length, F.lit(number), F.substring(line, start + 1, width)).alias("key"),
-                              F.lit(False).alias("looks")))
-    return F.array(*found)
+        places = [(_start(size, a, segments) + shift, _start(size, b, segments) + shift) for a, b, shift in runs]
+        inside = (places[0][0] >= 0) & (places[-1][1] <= length)
+        name = F.lit(" ".join(f"{a}-{b}" for a, b, _ in runs))
+        key = F.xxhash64(size, name, *[F.substring(line, a + 1, b - a) for a, b in places])
+        own = less == 0 and not any(shift for *_, shift in runs)
+        keys.append(F.struct(F.when(inside, key).alias("key"), F.lit(own).alias("own")))
+    return F.array(*keys)
+
+
+def _perhaps_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Leave out most rows whose number in ``column`` isn't in ``wanted``, without a shuffle.
+
+    Every task gets the remainders of the wanted numbers, at most ``SLOTS``.
+    """
+    slots = wanted.select(F.pmod(column, F.lit(SLOTS)).alias("slot")).distinct()
+    return rows.join(F.broadcast(slots), F.pmod(column, F.lit(SLOTS)) == F.col("slot"), "left_semi")
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -60,21 +81,23 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     ``lines`` has ``line_key``, a hash of the line, and ``line``; repeated rows
     count once. Returns ``a`` and ``b``, the keys of both lines, a < b.
     """
-    keys = (lines.select("line_key", F.explode(_keys(F.col("line"), F.length("line"), edits)).alias("k"))
-            .select("line_key", "k.key", "k.looks").where("key is not null")
-            .repartition("key").dropDuplicates(["key", "line_key", "looks"]))
-    indexed = keys.where("not looks").select("key", F.col("line_key").alias("a"))
-    looking = keys.where("looks").select("key", F.col("line_key").alias("b"))
-    met = checkpointed(indexed.join(looking, "key").where("a <> b")
-                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    wanted = met.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    # Their keys go to the lines, in blocks of bounded size, so that other lines aren't shuffled.
-    blocks, texts = wanted.count() // BLOCK + 1, None
-    for block in range(blocks):
-        part = F.broadcast(wanted.where(F.pmod("line_key", F.lit(blocks)) == block))
-        found = lines.join(part, "line_key", "left_semi")
-        texts = found if texts is None else texts.union(found)
-    texts = checkpointed(texts.dropDuplicates(["line_key"]))
+    def keys(of: DataFrame, segments: int) -> DataFrame:
+        return (of.select("line_key", F.explode(_keys(F.col("line"), F.length("line"), edits, segments)).alias("k"))
+                .select("line_key", "k.key", "k.own").where("key is not null"))
+
+    coarse = keys(lines, edits + 1)
+    shared = checkpointed(coarse.groupBy("key")
+                          .agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.max("own").alias("own"))
+                          .where("low <> high and own").select("key"))
+    sharing = checkpointed(_perhaps_among(coarse.select("line_key", "key"), shared, "key").distinct()
+                           .join(shared, "key", "left_semi").select("line_key").distinct())
+    texts = checkpointed(_perhaps_among(lines, sharing, "line_key").dropDuplicates(["line_key"])
+                         .join(sharing, "line_key", "left_semi").select("line_key", "line"))
+
+    fine = checkpointed(keys(texts, edits + max(SHARED_SEGMENTS // edits ** 2, 1) if edits else 1).distinct())
+    met = (fine.where("own").select("key", F.col("line_key").alias("a"))
+           .join(fine.select("key", F.col("line_key").alias("b")), "key").where("a <> b")
+           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return (met.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
             .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
 
