@@ -121,9 +121,10 @@ def repeated_lines(documents: DataFrame, edits: int = 1, least_chars: int = LEAS
     later = (near.join(one, "a").join(two, "b")
              .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line_key"))
              .distinct().withColumn("near", F.lit(True)))
-    judged = (firsts.join(later, "line_key", "left").where("n > 1 or near")
-              .select("line_key", "near", F.when(F.col("near").isNull(), F.col("first")).alias("kept")))
-    return (lines.select("line_key", "document_key", "place", order.alias("here")).join(judged, "line_key")
+    judged = checkpointed(firsts.join(later, "line_key", "left").where("n > 1 or near")
+                          .select("line_key", F.when(F.col("near").isNull(), F.col("first")).alias("kept")))
+    return (_perhaps_among(lines.select("line_key", "document_key", "place", order.alias("here")), judged, "line_key")
+            .join(judged, "line_key")
             .where("kept is null or here <> kept").groupBy("document_key")
             .agg(F.collect_set("place").alias("places")))
 
