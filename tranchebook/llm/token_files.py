@@ -35,6 +35,7 @@ CHUNK_IDS = 1 << 17
 FILE_IDS = 1 << 23
 LEVEL = 3
 CACHE_WORDS = 1_500_000
+WORDS_AT_ONCE = 500
 
 
 def to_planes(ids: np.ndarray, width: int, bits: bool = False) -> list[bytes]:
@@ -152,23 +153,25 @@ class WordEncoder:
         self.keys, self.starts, self.sizes = np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word. Words are encoded many at a time with a bar between them."""
-        found: list[list[int]] = []
-        alone = [i for i, w in enumerate(words) if "|" in w]
-        if alone or len(self.bar) != 1:
-            alone_ids = {i: e.ids for i, e in zip(alone, self.tokenizer.encode_batch(
-                [words[i] for i in alone], add_special_tokens=False), strict=True)}
-            words = ["" if i in alone_ids else w for i, w in enumerate(words)]
-        else:
-            alone_ids = {}
-        for start in range(0, len(words), 2000):
-            ids = np.array(self.tokenizer.encode(" | ".join([*words[start:start + 2000], ""]),
-                                                 add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(ids == self.bar[0])
-            found += [p[:len(p)] for p in np.split(ids, cuts)[:-1]]
-        found = [p[1:] if i % 2000 else p for i, p in enumerate(found)]
-        return [alone_ids.get(i, p) for i, p in enumerate(found)]
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and the number of ids of each word.
+
+        Words are encoded many at a time with a bar between them, or one by one where a word holds a bar itself.
+        """
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            part = words[start:start + WORDS_AT_ONCE]
+            text = " | ".join([*part, ""])
+            if len(self.bar) == 1 and text.count("|") == len(part):
+                found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+                is_bar = found == self.bar[0]
+                ids.append(found[~is_bar])
+                sizes.append(np.diff(np.flatnonzero(is_bar), prepend=-1) - 1)
+            else:
+                alone = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                ids += [np.array(x, np.uint32) for x in alone]
+                sizes.append(np.array([len(x) for x in alone], np.int64))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def learn(self, column: pa.Array, words: np.ndarray) -> None:
         """Look up the ids of the column's words that are not known yet."""
@@ -180,10 +183,10 @@ class WordEncoder:
         raw, offsets = text_buffer(column)
         starts, stops = (x[new] for x in word_spans(raw, offsets))
         data = raw.tobytes()
-        ids = self._encode([data[a:b].decode() for a, b in zip(starts.tolist(), stops.tolist(), strict=True)])
-        sizes = np.array([len(x) for x in ids], np.int64)
+        spelled = [data[a:b].decode() for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
+        ids, sizes = self._encode(spelled)
         begin = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, *(np.asarray(x, np.uint32) for x in ids)])
+        self.ids = np.concatenate([self.ids, ids])
         keys = np.concatenate([self.keys, words[new]])
         order = np.argsort(keys)
         self.keys = keys[order]
