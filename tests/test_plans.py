@@ -47,3 +47,12 @@ def test_top_positions_limit_each_partition_before_the_shuffle(spark, base):
 def test_current_state_aggregates_map_side(spark, base):
     plan = formatted(jobs.current_transactions(spark, base))
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("name, unused", [
+    ("security_master", ("quantity", "description", "price")), ("portfolio_totals", ("description", "price")),
+    ("trade_proceeds", ("description", "price")), ("security_paydowns", ("description", "cost_proceeds"))])
+def test_the_log_is_collapsed_with_needed_columns_only(spark, base, name, unused):
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", formatted(getattr(jobs, name)(spark, base)))
+    logs = [s for s in scans if "is_canceled" in s]
+    assert logs and not any(f"{column}#" in s for s in logs for column in unused)

@@ -59,7 +59,7 @@ def main(argv=None) -> int:
     elif args.command == "validate":
         run_validation(spark, args.table, args.input, args.output)
     else:
-        print(f"wrote snapshot {run_current_state(spark, args.input, args.output)}")
+        print(f"wrote update {run_current_state(spark, args.input, args.output)}")
     return 0
 
 

@@ -53,13 +53,18 @@ from tranchebook.sources.tables import (
 # month-ends before it for rating migration.
 PREVIOUS_MONTH_END = dt.date(2025, 11, 30)
 MIGRATION_START = dt.date(2025, 6, 30)
+# Log columns that tell which securities were traded in scope.
+UNIVERSE_COLUMNS = ("portfolio_code", "security_id")
 
 
-def _report(spark, base_dir, report_date=DEFAULT_REPORT_DATE, preset="core", selection=ALL_PORTFOLIOS):
+def _report(spark, base_dir, report_date=DEFAULT_REPORT_DATE, preset="core", selection=ALL_PORTFOLIOS,
+            log_columns=T.LOG_COLUMNS):
     config = preset_config(preset)
     if selection != config.selection:
         config = replace(config, selection=selection)
-    return build_report(ReportInputs.from_dir(spark, base_dir), as_date(report_date), config)
+    inputs = ReportInputs.from_dir(spark, base_dir)
+    return build_report(inputs, as_date(report_date), config,
+                        current=T.current_transactions(inputs.transactions, log_columns))
 
 
 # --- sources -------------------------------------------------------------
@@ -94,7 +99,7 @@ def resolve_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 def security_master(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
                     preset: str = "core") -> DataFrame:
     """The security master base table of a report date and preset."""
-    return _report(spark, base_dir, report_date, preset).master
+    return _report(spark, base_dir, report_date, preset, log_columns=UNIVERSE_COLUMNS).master
 
 
 def manager_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,13 +111,13 @@ def manager_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def agency_usage(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
                  preset: str = "core") -> DataFrame:
     """In-scope securities per supplying agency and grade."""
-    return _agency_usage(_report(spark, base_dir, report_date, preset).master)
+    return _agency_usage(security_master(spark, base_dir, report_date, preset))
 
 
 def unmatched_securities(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
                          preset: str = "core") -> DataFrame:
     """In-scope securities without an attribute row, with where they occur."""
-    r = _report(spark, base_dir, report_date, preset)
+    r = _report(spark, base_dir, report_date, preset, log_columns=UNIVERSE_COLUMNS)
     inputs_attrs = _scan_attributes(read_attributes_raw(spark, base_dir))
     return _unmatched_securities(r.transactions, r.holdings_open, inputs_attrs)
 
@@ -129,11 +134,11 @@ def current_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.current_transactions(read_transactions(spark, base_dir))
 
 
-def report_transactions(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
-    """The transactions base table of a report."""
-    inputs = ReportInputs.from_dir(spark, base_dir)
-    scope = load_scope(inputs.portfolio_map, preset)
-    return T.report_transactions(T.current_transactions(inputs.transactions), scope)
+def report_transactions(spark: SparkSession, base_dir: str, preset: str = "core",
+                        log_columns=T.LOG_COLUMNS) -> DataFrame:
+    """The transactions base table of a report, or what follows from some columns of the log."""
+    scope = load_scope(read_table(spark, base_dir, "portfolio_map"), preset)
+    return T.report_transactions(T.current_transactions(read_transactions(spark, base_dir), log_columns), scope)
 
 
 def positions_wide(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE) -> DataFrame:
@@ -197,28 +202,32 @@ def portfolio_report_dated(spark: SparkSession, base_dir: str, report_date=DEFAU
 def portfolio_totals(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
                      preset: str = "core") -> DataFrame:
     """Per-security measures for 'All Portfolios' and each label."""
-    r = _report(spark, base_dir, report_date, preset)
+    r = _report(spark, base_dir, report_date, preset, log_columns=(*UNIVERSE_COLUMNS, "tran_type", "quantity"))
     return M.portfolio_totals(r.positions, r.transactions)
 
 
 def trade_proceeds(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
     """Sale and purchase proceeds per security and selection."""
-    return M.trade_proceeds(report_transactions(spark, base_dir, preset))
+    return M.trade_proceeds(report_transactions(
+        spark, base_dir, preset, (*UNIVERSE_COLUMNS, "tran_type", "cost_proceeds")))
 
 
 def weighted_coupon(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
     """Quantity-weighted coupon of each paydown group."""
-    return M.weighted_coupon(report_transactions(spark, base_dir, preset), preset_config(preset))
+    columns = (*UNIVERSE_COLUMNS, "tran_type", "description", "coupon_rate", "quantity")
+    return M.weighted_coupon(report_transactions(spark, base_dir, preset, columns), preset_config(preset))
 
 
 # --- transaction activity --------------------------------------------------
 
 def monthly_activity(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
-    return T.monthly_activity(report_transactions(spark, base_dir, preset))
+    columns = ("portfolio_code", "tran_type", "trade_date", "quantity", "cost_proceeds")
+    return T.monthly_activity(report_transactions(spark, base_dir, preset, columns))
 
 
 def security_paydowns(spark: SparkSession, base_dir: str, preset: str = "core") -> DataFrame:
-    return T.security_paydowns(report_transactions(spark, base_dir, preset))
+    columns = (*UNIVERSE_COLUMNS, "tran_type", "trade_date", "quantity")
+    return T.security_paydowns(report_transactions(spark, base_dir, preset, columns))
 
 
 def late_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -427,8 +436,8 @@ def stream_security_activity(spark: SparkSession, base_dir: str, preset: str = "
     run = _run_dir(spark, "security_activity")
     scope = load_scope(read_table(spark, base_dir, "portfolio_map"), preset)
     _await(SP.start_security_activity(SP.file_stream(spark, base_dir, "security_txns"), scope,
-                                      f"{run}/deltas", f"{run}/checkpoint"))
-    return SP.read_security_activity(spark, f"{run}/deltas")
+                                      f"{run}/table", f"{run}/checkpoint"))
+    return SP.read_security_activity(spark, f"{run}/table")
 
 
 def rating_breaks(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE) -> DataFrame:
@@ -441,4 +450,4 @@ def paydown_speeds(spark: SparkSession, base_dir: str, preset: str = "core") ->
     """Monthly paydown speed (SMM and CPR) per security across the holdings history."""
     scope = load_scope(read_table(spark, base_dir, "portfolio_map"), preset)
     return A.paydown_speeds(open_holdings(read_holdings(spark, base_dir), scope, None),
-                            T.security_paydowns(report_transactions(spark, base_dir, preset)))
+                            security_paydowns(spark, base_dir, preset))

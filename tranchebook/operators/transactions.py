@@ -25,12 +25,15 @@ REPORT_TXN_COLUMNS = (
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Per txn_num, the version with the greatest last_update_ts, cancelled or not.
 
+    Keeps the log columns that ``versions`` has; fewer columns make a narrower
+    scan and shuffle.
+
     One aggregate keyed by txn_num with map-side partial aggregation: the
     maximum of a struct led by last_update_ts is the latest version, and rows
     equal in (txn_num, last_update_ts) are copies, so ties are harmless. Keeping cancelled latest versions in
     the state lets a cancellation override earlier versions in later merges.
     """
-    cols = [c for c in LOG_COLUMNS if c != "txn_num"]
+    cols = [c for c in LOG_COLUMNS if c != "txn_num" and c in versions.columns]
     ordered = ["last_update_ts"] + [c for c in cols if c != "last_update_ts"]
     return (versions.where(F.col("txn_num").isNotNull())
             .groupBy("txn_num")
@@ -38,24 +41,19 @@ def latest_versions(versions: DataFrame) -> DataFrame:
             .select("txn_num", *[F.col(f"v.{c}").alias(c) for c in cols]))
 
 
-def merge_versions(state: DataFrame | None, new_versions: DataFrame) -> DataFrame:
-    """Merge new transaction versions into a current-state table keyed by txn_num.
-
-    Idempotent: merging the same versions twice, or replaying them after a
-    restart, gives the same state, since only the latest version survives.
-    """
-    new = new_versions.select(*LOG_COLUMNS)
-    return latest_versions(new if state is None else state.select(*LOG_COLUMNS).unionByName(new))
-
-
 def live(state: DataFrame) -> DataFrame:
     """Drop transactions whose latest version is cancelled."""
     return state.where(~F.col("is_canceled"))
 
 
-def current_transactions(log: DataFrame) -> DataFrame:
-    """The transaction log collapsed to its current state, cancellations removed."""
-    return live(latest_versions(log.select(*LOG_COLUMNS)))
+def current_transactions(log: DataFrame, columns=LOG_COLUMNS) -> DataFrame:
+    """The transaction log collapsed to its current state, cancellations removed.
+
+    Callers that need few ``columns`` name them: the collapse keeps whole
+    versions, so Spark can't drop unused columns from it by itself.
+    """
+    needed = {"txn_num", "is_canceled", "last_update_ts", *columns}
+    return live(latest_versions(log.select(*[c for c in LOG_COLUMNS if c in needed])))
 
 
 def classify_type(raw: Column) -> Column:
@@ -71,12 +69,13 @@ def report_transactions(current: DataFrame, scope: PortfolioScope) -> DataFrame:
     """Current transactions of the preset's portfolios with label and report type.
 
     No date filter: the transactions base table of a report holds the whole
-    current state of its portfolios.
+    current state of its portfolios. Columns that ``current`` lacks are left out.
     """
-    return (current.where(scope.in_scope(F.col("portfolio_code")))
-            .withColumn("portfolio_label", scope.label(F.col("portfolio_code")))
-            .withColumn("type", classify_type(F.col("tran_type")))
-            .select(*REPORT_TXN_COLUMNS))
+    rows = (current.where(scope.in_scope(F.col("portfolio_code")))
+            .withColumn("portfolio_label", scope.label(F.col("portfolio_code"))))
+    if "tran_type" in current.columns:
+        rows = rows.withColumn("type", classify_type(F.col("tran_type")))
+    return rows.select(*[c for c in REPORT_TXN_COLUMNS if c in rows.columns])
 
 
 def lookback_transactions(report_txns: DataFrame, report_date: dt.date) -> DataFrame:

@@ -1,60 +1,56 @@
-"""Batch upkeep of base tables: the current transaction state and input checks.
+"""Upkeep of base tables: the current transaction state and input checks.
 
-The current-state table is kept as numbered snapshots (``version=N``). A run
-reads the newest complete snapshot, merges the log into it (latest version
-per transaction wins) and writes the next snapshot; readers take the newest
-snapshot that finished writing. Merging is idempotent, so a rerun or a
-restart after a stop yields the same table, and a half-written snapshot is
-never read.
+The current state is a table keyed by transaction number (see
+:mod:`tranchebook.sources.keyed_tables`) with the latest version of every
+transaction, cancelled or not, so that a cancellation also outweighs older
+versions that arrive after it. Merging is idempotent: versions that come twice
+or late change nothing. Batch runs and streams merge with the same code.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tranchebook.operators import validation as V
-from tranchebook.operators.transactions import live, merge_versions
+from tranchebook.operators.transactions import LOG_COLUMNS, latest_versions, live
+from tranchebook.sources.keyed_tables import PARTS, KeyedTable, newest_versions
 from tranchebook.sources.tables import read_attributes_raw, read_holdings, read_table, read_transactions
 
-_VERSION = re.compile(r"^version=(\d+)$")
+LOG_SCHEMA = ("txn_num bigint, portfolio_code string, security_id string, tran_type string, description string, "
+              "coupon_rate double, trade_date date, settle_date date, maturity_date date, quantity decimal(20,4), "
+              "price double, cost_proceeds decimal(20,4), is_canceled boolean, last_update_ts timestamp")
+#: Numbers that follow each other share a part, so new transactions touch few parts.
+TXN_PART = f"pmod(txn_num div 100000, {PARTS})"
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+def current_state_table(path: str) -> KeyedTable:
+    return KeyedTable(path.rstrip("/"), LOG_SCHEMA, TXN_PART)
 
 
-def complete_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Snapshot numbers under ``state_dir`` whose write committed."""
-    fs, root, jvm = _hadoop(spark, state_dir)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def merge_into_state(table: KeyedTable, versions: DataFrame, number: int) -> None:
+    """Merge transaction versions into the current state as update ``number``."""
+    new = latest_versions(versions.select(*LOG_COLUMNS)).persist()
+    try:
+        if parts := table.parts_of(new):
+            old = table.read(versions.sparkSession, parts, before=number)
+            table.replace(latest_versions(old.unionByName(new)), parts, number)
+    finally:
+        new.unpersist()
 
 
-def read_current_state(spark: SparkSession, state_dir: str, include_cancelled: bool = False) -> DataFrame:
-    versions = complete_versions(spark, state_dir)
-    if not versions:
-        raise FileNotFoundError(f"no complete current-state snapshot under {state_dir}")
-    state = spark.read.parquet(f"{state_dir.rstrip('/')}/version={versions[-1]}")
-    return state if include_cancelled else live(state)
+def read_current_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The transactions whose latest version isn't cancelled; an error where no state was written."""
+    table = current_state_table(state_dir)
+    if not newest_versions(spark, table.path):
+        raise FileNotFoundError(f"no current transaction state under {state_dir}")
+    return live(table.read(spark))
 
 
 def run_current_state(spark: SparkSession, input_dir: str, state_dir: str) -> int:
-    """Merge the transaction log into the next current-state snapshot; returns its number."""
-    versions = complete_versions(spark, state_dir)
-    previous = read_current_state(spark, state_dir, include_cancelled=True) if versions else None
-    merged = merge_versions(previous, read_transactions(spark, input_dir))
-    number = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/version={number}")
+    """Merge the transaction log into the current state; returns the number of the update."""
+    table = current_state_table(state_dir)
+    number = max(newest_versions(spark, table.path).values(), default=0) + 1
+    merge_into_state(table, read_transactions(spark, input_dir), number)
     return number
 
 

@@ -1,0 +1,68 @@
+"""Tables updated by key that rewrite only the parts an update touches.
+
+The rows of a table are spread over a fixed number of parts by their key. An
+update reads the parts it touches, and writes them again as
+``part=P/version=N``; readers take the newest version of each part. An update
+with number N reads only versions below N, so repeating it after a stop gives
+the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PARTS = 64
+
+
+def _path(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def newest_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
+    """The newest version (below ``before``) of every part that has one."""
+    place, files = _path(spark, f"{path}/part=*/version=*")
+    newest: dict[int, int] = {}
+    for status in files.globStatus(place) or []:
+        part, version = (int(name.split("=")[1]) for name in status.getPath().toString().split("/")[-2:])
+        if before is None or version < before:
+            newest[part] = max(version, newest.get(part, version))
+    return newest
+
+
+def read_parts(spark: SparkSession, path: str, schema: str, parts=None, before: int | None = None) -> DataFrame:
+    """The table's rows, or those of some parts, as they were before update ``before``."""
+    folders = [f"{path}/part={part}/version={version}" for part, version in newest_versions(spark, path, before).items()
+               if parts is None or part in parts]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+class KeyedTable:
+    """Writes one table; ``part`` is the SQL expression that spreads its keys over the parts."""
+
+    def __init__(self, path: str, schema: str, part: str) -> None:
+        self.path, self.schema, self.part = path, schema, part
+        self.written: dict[int, list[int]] = {}
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        return {row.part for row in rows.select(F.expr(self.part).cast("int").alias("part")).distinct().collect()}
+
+    def read(self, spark: SparkSession, parts=None, before: int | None = None) -> DataFrame:
+        return read_parts(spark, self.path, self.schema, parts, before)
+
+    def replace(self, rows: DataFrame, parts: set[int], number: int) -> None:
+        """Write the new contents of ``parts`` as version ``number``.
+
+        Of the versions that this object wrote, the two newest of a part stay:
+        one for readers, one to repeat the last update from.
+        """
+        (rows.withColumn("part", F.expr(self.part).cast("int")).withColumn("version", F.lit(number))
+         .hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("part", "version").parquet(self.path))
+        for part in parts:
+            versions = self.written.setdefault(part, [])
+            versions.append(number)
+            if len(versions) > 2:
+                place, files = _path(rows.sparkSession, f"{self.path}/part={part}/version={versions.pop(0)}")
+                files.delete(place, True)

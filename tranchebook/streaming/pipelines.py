@@ -6,38 +6,28 @@ micro-batch, so a restart after a stop neither loses nor repeats rows:
 
 * stateless loads (holdings lines, late-booking alerts) use the file sink,
   whose commit log makes each batch land exactly once;
-* stateful jobs write one partition per batch id through ``foreachBatch``
-  with dynamic partition overwrite; a replayed batch rewrites its own
-  partition with the same rows.
+* payload records land in one partition per batch id; a replayed batch
+  rewrites its own partition with the same rows;
+* current transactions and running totals are merged into tables by key, a
+  numbered version for each batch.
 
 The ``read_*`` functions turn a job's output folder into the current table.
 """
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tranchebook.functions.text import nan_to_null
-from tranchebook.operators.transactions import (
-    LOG_COLUMNS,
-    classify_type,
-    late_bookings,
-    latest_versions,
-    live,
-)
+from tranchebook.operators.transactions import classify_type, late_bookings, latest_versions, live
+from tranchebook.plans.maintenance import TXN_PART, current_state_table, merge_into_state
 from tranchebook.sources import payloads as P
+from tranchebook.sources.keyed_tables import PARTS, KeyedTable
 from tranchebook.sources.tables import PortfolioScope, table_path
 
 BATCH_COLUMN = "batch_id"
-LOG_SCHEMA = ("txn_num bigint, portfolio_code string, security_id string, tran_type string, description string, "
-              "coupon_rate double, trade_date date, settle_date date, maturity_date date, quantity decimal(20,4), "
-              "price double, cost_proceeds decimal(20,4), is_canceled boolean, last_update_ts timestamp")
 
 
 def file_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,10 +63,9 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str, keep_batch: bool = False) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        found = spark.read.parquet(path)
-        return found if keep_batch else found.drop(BATCH_COLUMN)
+        return spark.read.parquet(path).drop(BATCH_COLUMN)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
@@ -89,76 +78,21 @@ def start_current_transactions(log_stream: DataFrame, table_dir: str, checkpoint
                                available_now: bool = True) -> StreamingQuery:
     """Keep the latest version of every transaction from the log stream.
 
-    A streaming aggregate keyed by txn_num holds the latest version in the
-    state store; each batch emits the transactions it changed and writes
-    them as that batch's partition. Older versions and repeats leave the
-    aggregate unchanged.
+    Each batch is merged into a table keyed by txn_num and rewrites only the
+    parts that it touches. The stream itself holds no state. Batches are
+    numbered by the checkpoint, so a new checkpoint needs a new ``table_dir``.
     """
-    cols = [c for c in LOG_COLUMNS if c != "txn_num"]
-    agg = (log_stream.where(F.col("txn_num").isNotNull()).groupBy("txn_num")
-           .agg(F.max_by(F.struct(*cols), F.col("last_update_ts")).alias("v")))
-
-    def flatten(batch: DataFrame) -> DataFrame:
-        return batch.select("txn_num", *[F.col(f"v.{c}").alias(c) for c in cols])
-
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{table_dir}/changes", flatten)),
-                  checkpoint, available_now)
-
-
-_THROUGH = re.compile(r"^through=(\d+)$")
-
+    table = current_state_table(table_dir)
 
-def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids covered by complete compacted snapshots, ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/snapshots")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        m = _THROUGH.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_state(table, batch, batch_id)
 
-
-def _state_versions(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
-    """Latest snapshot (if any) plus the change batches after it, and the last batch id."""
-    changes = _read_batches(spark, f"{table_dir}/changes", f"{LOG_SCHEMA}, {BATCH_COLUMN} int", keep_batch=True)
-    last = changes.agg(F.max(BATCH_COLUMN)).first()[0]
-    snapshots = _snapshots(spark, table_dir)
-    if not snapshots:
-        return changes.drop(BATCH_COLUMN).select(*LOG_COLUMNS), last
-    through = snapshots[-1]
-    base = spark.read.parquet(f"{table_dir}/snapshots/through={through}").select(*LOG_COLUMNS)
-    newer = changes.where(F.col(BATCH_COLUMN) > F.lit(through)).drop(BATCH_COLUMN).select(*LOG_COLUMNS)
-    return base.unionByName(newer), last
+    return _start(log_stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def read_current_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-state table: per txn_num its latest version, cancelled ones removed.
-
-    Reads the newest compacted snapshot and only the change batches written
-    after it (partition pruning on the batch id).
-    """
-    versions, _ = _state_versions(spark, table_dir)
-    return live(latest_versions(versions))
-
-
-def compact_current_transactions(spark: SparkSession, table_dir: str) -> int | None:
-    """Write a snapshot of the current state covering every committed batch.
-
-    Later reads start from the snapshot, so they no longer scan all change
-    batches. Nothing is deleted; older batches and snapshots can be removed
-    by the operator once a newer snapshot exists. Returns the last batch id
-    covered, or None when there is nothing to compact.
-    """
-    versions, last = _state_versions(spark, table_dir)
-    if last is None:
-        return None
-    latest_versions(versions).write.mode("overwrite").parquet(f"{table_dir}/snapshots/through={last}")
-    return last
+    """The current-state table: per txn_num its latest version, cancelled ones removed."""
+    return live(current_state_table(table_dir).read(spark))
 
 
 # --- saved feed responses -------------------------------------------------
@@ -212,77 +146,67 @@ def start_late_bookings(log_stream: DataFrame, table_dir: str, checkpoint: str,
 
 # --- running activity per security -------------------------------------------
 
-ACTIVITY_STATE = "last_update_ts timestamp, security_id string, kind string, quantity decimal(20,4), counted boolean"
-ACTIVITY_DELTAS = ("security_id string, d_paydown decimal(20,4), d_sale decimal(20,4), "
-                   "d_purchase decimal(20,4), d_rows long")
+ACTIVITY_LOG = ("txn_num bigint, portfolio_code string, security_id string, tran_type string, "
+                "quantity decimal(20,4), is_canceled boolean, last_update_ts timestamp")
+ACTIVITY_TOTALS = ("security_id string, paydown_face decimal(30,4), sale_face decimal(30,4), "
+                   "purchase_face decimal(30,4), transactions bigint")
+FACES = {"paydown_face": ("Paydown", -1), "sale_face": ("SELL", 1), "purchase_face": ("BUY", 1)}
 
 
-def _activity_updater(codes: frozenset):
-    """Per-transaction state: the contribution of its current version.
+def _contributions(versions: DataFrame, scope: PortfolioScope, sign: int) -> DataFrame:
+    """What each live transaction in scope adds to its security's totals, times ``sign``."""
+    kind = classify_type(F.col("tran_type"))
+    faces = [F.when((kind == code) & F.col("quantity").isNotNull(), F.col("quantity") * F.lit(sign * side))
+             .otherwise(F.lit(0)).cast("decimal(30,4)").alias(name) for name, (code, side) in FACES.items()]
+    return (live(versions).where(scope.in_scope(F.col("portfolio_code")) & F.col("security_id").isNotNull())
+            .select("security_id", *faces, F.lit(sign).cast("bigint").alias("transactions")))
 
-    For each batch of versions of one txn_num, the newest one is compared
-    with the stored version; if newer, the stored contribution is withdrawn
-    and the new one added, as delta rows per security.
-    """
-    empty = pd.DataFrame({"security_id": pd.Series(dtype=object), "d_paydown": pd.Series(dtype=object),
-                          "d_sale": pd.Series(dtype=object), "d_purchase": pd.Series(dtype=object),
-                          "d_rows": pd.Series(dtype="int64")})
-
-    def contribution(security, kind, quantity, sign):
-        q = quantity if quantity is not None and not pd.isna(quantity) else None
-        part = {"Paydown": "d_paydown", "SELL": "d_sale", "BUY": "d_purchase"}.get(kind)
-        row = {"security_id": security, "d_paydown": None, "d_sale": None, "d_purchase": None, "d_rows": sign}
-        if part is not None and q is not None:
-            row[part] = q if sign > 0 else -q
-        return row
-
-    def update(key, batches, state):
-        versions = pd.concat(list(batches), ignore_index=True)
-        newest = versions.loc[versions["last_update_ts"].idxmax()]
-        out = []
-        if state.exists:
-            prev_ts, prev_sec, prev_kind, prev_qty, prev_counted = state.get
-            if newest["last_update_ts"] <= prev_ts:
-                yield empty
-                return
-            if prev_counted:
-                out.append(contribution(prev_sec, prev_kind, prev_qty, -1))
-        security = newest["security_id"]
-        counted = (not bool(newest["is_canceled"])) and security is not None and newest["portfolio_code"] in codes
-        if counted:
-            out.append(contribution(security, newest["kind"], newest["quantity"], +1))
-        state.update((newest["last_update_ts"], security, newest["kind"], newest["quantity"], counted))
-        yield pd.DataFrame(out, columns=list(empty.columns)) if out else empty
 
-    return update
+def _sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("security_id").agg(
+        *[F.sum(name).cast("decimal(30,4)").alias(name) for name in FACES], F.sum("transactions").alias("transactions"))
 
 
-def _identity(batch: DataFrame) -> DataFrame:
-    return batch
+def _activity_totals(table_dir: str) -> KeyedTable:
+    return KeyedTable(f"{table_dir}/totals", ACTIVITY_TOTALS, f"pmod(hash(security_id), {PARTS})")
 
 
-def start_security_activity(log_stream: DataFrame, scope: PortfolioScope, deltas_dir: str, checkpoint: str,
+def start_security_activity(log_stream: DataFrame, scope: PortfolioScope, table_dir: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Keep paydown, sale and purchase face per security up to date from the log."""
-    prepared = (log_stream.where(F.col("txn_num").isNotNull())
-                .select("txn_num", "portfolio_code", "security_id", "quantity", "is_canceled", "last_update_ts",
-                        classify_type(F.col("tran_type")).alias("kind")))
-    deltas = prepared.groupBy("txn_num").applyInPandasWithState(
-        _activity_updater(frozenset(scope.codes)), ACTIVITY_DELTAS, ACTIVITY_STATE, "update",
-        GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.outputMode("update").foreachBatch(_batch_writer(deltas_dir, _identity))
-    return _start(writer, checkpoint, available_now)
+    """Keep paydown, sale and purchase face per security up to date from the log.
+
+    For the transactions of a batch, the contribution of the version known so
+    far is taken off the totals and that of the latest version is added. Both
+    the versions and the totals are tables by key, of which a batch rewrites
+    the parts that it touches.
+    """
+    known, totals = KeyedTable(f"{table_dir}/versions", ACTIVITY_LOG, TXN_PART), _activity_totals(table_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = latest_versions(batch).persist()
+        try:
+            parts = known.parts_of(new)
+            if not parts:
+                return
+            old = known.read(spark, parts, before=batch_id)
+            replaced = old.join(new.select("txn_num"), "txn_num", "left_semi")
+            change = _sums(_contributions(replaced, scope, -1).unionByName(
+                _contributions(latest_versions(replaced.unionByName(new)), scope, 1))).persist()
+            try:
+                if securities := totals.parts_of(change):
+                    before = totals.read(spark, securities, before=batch_id)
+                    totals.replace(_sums(before.unionByName(change)), securities, batch_id)
+            finally:
+                change.unpersist()
+            known.replace(latest_versions(old.unionByName(new)), parts, batch_id)
+        finally:
+            new.unpersist()
+
+    columns = [column.split()[0] for column in ACTIVITY_LOG.split(", ")]
+    return _start(log_stream.select(*columns).writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def read_security_activity(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """Totals per security from the committed deltas (securities with a live transaction)."""
-    deltas = _read_batches(spark, deltas_dir, ACTIVITY_DELTAS)
-    zero = F.lit(0).cast("decimal(30,4)")
-    return (deltas.groupBy("security_id")
-            .agg(F.sum("d_paydown").alias("_p"), F.sum("d_sale").alias("_s"), F.sum("d_purchase").alias("_b"),
-                 F.sum("d_rows").alias("_rows"))
-            .where(F.col("_rows") > 0)
-            .select("security_id",
-                    F.coalesce(-F.col("_p"), zero).cast("decimal(30,4)").alias("paydown_face"),
-                    F.coalesce(F.col("_s"), zero).cast("decimal(30,4)").alias("sale_face"),
-                    F.coalesce(F.col("_b"), zero).cast("decimal(30,4)").alias("purchase_face")))
+def read_security_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Totals of the securities that have a current transaction in scope."""
+    return _activity_totals(table_dir).read(spark).where("transactions > 0").select("security_id", *FACES)
