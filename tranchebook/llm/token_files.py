@@ -15,6 +15,7 @@ has the place of every plane and the documents' ids and lengths.
 from __future__ import annotations
 
 import json
+import os
 import posixpath
 import uuid
 import zlib
@@ -144,6 +145,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
+        # Every task has one core, so the tokenizer's own threads would only wait for work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.bar = self.tokenizer.encode("|", add_special_tokens=False).ids
