@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import os
 import tempfile
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,19 @@ def test_current_state_snapshots_are_idempotent(spark, small):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
+def test_a_selection_is_published_beside_the_full_report(spark, small):
+    from tranchebook.sources.tables import load_scope
+    label = load_scope(read_table(spark, small, "portfolio_map"), "core").label_names[0]
+    out = tempfile.mkdtemp(prefix="report-")
+    with pytest.raises(ValueError, match="no portfolio label"):
+        run_report(spark, "core", D, small, out, selection="Nobody's fund")
+    run_report(spark, "core", D, small, out, selection=label)
+    got = spark.read.parquet(f"{out}/core-{quote(label, safe='')}/report_sections").where("section = 'purchase'")
+    expected = jobs._report(spark, small, D, "core", label).section("purchase")
+    assert got.count() == expected.count()
+    assert not os.path.exists(f"{out}/core")
+
+
 def test_validation_splits_rows_into_quarantine_and_clean(spark, small):
     from tranchebook.plans.maintenance import run_validation
     out = tempfile.mkdtemp(prefix="checks-")

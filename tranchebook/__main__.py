@@ -30,13 +30,14 @@ def parser() -> argparse.ArgumentParser:
     r = sub.add_parser("report", help="publish the monthly report of one date")
     r.add_argument("report_name", help="core, wide or dated (optionally prefixed with portfolio_report_)")
     r.add_argument("report_date", type=as_date)
-    r.add_argument("--state", help="read the maintained current-state snapshot from this folder")
+    r.add_argument("--state", help="read the maintained current transaction state from this folder")
+    r.add_argument("--selection", help="report one portfolio label instead of all portfolios")
     e = sub.add_parser("enrich", help="publish the feed-enriched request list as one CSV file")
     e.add_argument("report_date", type=as_date)
     b = sub.add_parser("backfill", help="build every month-end not yet written")
     b.add_argument("kind", choices=["positions", "reports"])
     b.add_argument("--preset", default="core")
-    sub.add_parser("state", help="merge the transaction log into the next current-state snapshot")
+    sub.add_parser("state", help="merge the transaction log into the current transaction state")
     v = sub.add_parser("validate", help="split an input table into quarantined and clean rows")
     v.add_argument("table", choices=["holdings", "security_txns", "sec_attributes"])
     for s in (r, e, b, sub.choices["state"], v):
@@ -50,7 +51,7 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"tranchebook-{args.command}").getOrCreate()
     if args.command == "report":
         run_report(spark, args.report_name, args.report_date, args.input, args.output,
-                   current_state_dir=args.state)
+                   current_state_dir=args.state, selection=args.selection)
     elif args.command == "enrich":
         print(run_enrich_requests(spark, args.report_date, args.input, args.output))
     elif args.command == "backfill":

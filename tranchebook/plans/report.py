@@ -9,13 +9,14 @@ partitions so a stopped run can simply be repeated.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tranchebook.config import ReportConfig, as_date, positions_table_config, preset_config
+from tranchebook.config import ALL_PORTFOLIOS, ReportConfig, as_date, positions_table_config, preset_config
 from tranchebook.operators.master import (
     attribute_master,
     manager_report,
@@ -170,11 +171,15 @@ def write_date(df: DataFrame, path: str, day: dt.date, partition_by=()) -> None:
 
 
 def run_report(spark: SparkSession, report_name: str, report_date, input_dir: str, output_dir: str,
-               config: ReportConfig | None = None, current_state_dir: str | None = None) -> Report:
+               config: ReportConfig | None = None, current_state_dir: str | None = None,
+               selection: str | None = None) -> Report:
     """Build and publish one monthly report.
 
     ``report_name`` is a preset name (``core``, ``wide``, ``dated``) or the
-    same prefixed with ``portfolio_report_``. Writes under ``output_dir/<preset>``:
+    same prefixed with ``portfolio_report_``. ``selection`` is a portfolio label
+    to report alone. Writes under ``output_dir/<preset>``, or with a selection
+    under ``output_dir/<preset>-<label>`` (other characters than letters and
+    digits percent-encoded):
 
     * ``security_master``, ``report_positions``, ``report_transactions``,
       partitioned by ``as_of_date``;
@@ -183,23 +188,29 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
     Only the report date is replaced, and as a whole. The current transaction
     state and the positions feed several outputs, so they are persisted for
     the run and released afterwards. With ``current_state_dir`` the report
-    reads the maintained current-state snapshot (see
+    reads the maintained current-state table (see
     :mod:`tranchebook.plans.maintenance`) instead of collapsing the whole
     transaction log again, which is the largest cost of a report at scale.
     """
     name = report_name.removeprefix("portfolio_report_")
     config = config or preset_config(name)
+    if selection is not None:
+        config = replace(config, selection=selection)
     report_date = as_date(report_date)
     inputs = ReportInputs.from_dir(spark, input_dir)
+    scope = load_scope(inputs.portfolio_map, config.preset)
+    if config.selection not in (ALL_PORTFOLIOS, *scope.label_names):
+        raise ValueError(f"no portfolio label {config.selection!r} in preset {config.preset!r}: {scope.label_names}")
     if current_state_dir is not None:
         current = read_current_state(spark, current_state_dir)
     else:
         current = current_transactions(inputs.transactions)
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
-    report = build_report(inputs, report_date, config, current=current)
+    report = build_report(inputs, report_date, config, scope=scope, current=current)
     positions = report.positions.persist(StorageLevel.MEMORY_AND_DISK)
     report.use_positions(positions)
-    out = f"{output_dir.rstrip('/')}/{config.preset}"
+    label = "" if config.selection == ALL_PORTFOLIOS else f"-{quote(config.selection, safe='')}"
+    out = f"{output_dir.rstrip('/')}/{config.preset}{label}"
     try:
         write_date(report.master, f"{out}/security_master", report_date)
         table = positions if not config.unpublished else enrich_positions(
