@@ -152,3 +152,11 @@ def test_benchmark_items_with_other_values(spark):
     bench = spark.createDataFrame([(9, item), (10, None), (None, item), (11, "too short")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.same_values for r in templates.find_items(df, bench).collect()}
     assert got == {(1, 9): True, (2, 9): False}
+
+
+def test_short_shared_runs_are_found_wherever_they_stand(spark):
+    run = "seven grey geese fly low over cold lakes"
+    docs = [(i, " ".join(["word"] * i + [run, "and", "rest"])) for i in range(8)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, f"at dawn {run} until noon")], "item_id long, text string")
+    assert {r.doc_id for r in templates.find_items(df, bench).collect()} == set(range(8))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tranchebook.session import checkpointed
 
 WINDOW = 8
-STEP = 4
 #: Least number of plain words in a window; fewer would fit any text of that form.
 PLAIN_WORDS = 4
 #: Windows of items that are sent to every task at once.
@@ -38,13 +37,13 @@ def template(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?<!\p{{L}})(?:{'|'.join(UNITS)})(?!\p{{L}})", "U")
 
 
-def _windows(words: str, step: int) -> Column:
-    """Place and hash of every ``step``-th window of a column of words.
+def _windows(words: str) -> Column:
+    """Place and hash of the window at every word of a column of words.
 
     It takes a column's name: an expression would be computed again for each window.
     """
     last = F.size(words) - WINDOW
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(step)), lambda i: F.struct(
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
         i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("window"))))
 
 
@@ -54,9 +53,9 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``windows``
     (matching windows of the best occurrence) and ``same_values`` (false where
-    numbers, names or units were exchanged). Any run of ``WINDOW + STEP - 1``
-    template words that a document shares with an item is found; shorter items
-    are not searched. Null texts and ids match nothing; repeated rows count once.
+    numbers, names or units were exchanged). Any run of ``WINDOW`` template
+    words, ``PLAIN_WORDS`` of them plain, is compared wherever it stands; shorter
+    items are not searched. Null texts and ids match nothing; repeated rows count once.
 
     Only the items' windows are sent to the tasks, in blocks of bounded size, so
     neither documents nor their windows are shuffled to find a match.
@@ -65,7 +64,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     items = checkpointed(
         benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text")).dropna()
         .select("item_id", F.split("text", _APART).alias("item_words"), F.split(template(F.col("text")), _APART).alias("form"))
-        .select("item_id", "item_words", "form", F.inline(_windows("form", 1)))
+        .select("item_id", "item_words", "form", F.inline(_windows("form")))
         .withColumn("plain", F.size(F.filter(F.slice("form", F.col("place") + 1, WINDOW), lambda w: ~w.rlike("^[0NU]*$"))))
         .where(F.col("plain") >= PLAIN_WORDS)
         .select("item_id", F.col("place").alias("item_place"), "window",
@@ -73,7 +72,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
                 F.slice("form", F.col("place") + 1, WINDOW).alias("form")).distinct())
     shown = (docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                          F.split(template(F.col("text")), _APART).alias("form"))
-             .select("doc_id", "text_key", F.inline(_windows("form", STEP))))
+             .select("doc_id", "text_key", F.inline(_windows("form"))))
     hits = None
     blocks = items.count() // BLOCK + 1
     for block in range(blocks):
