@@ -160,3 +160,14 @@ def test_short_shared_runs_are_found_wherever_they_stand(spark):
     df = spark.createDataFrame(docs, "doc_id long, text string")
     bench = spark.createDataFrame([(1, f"at dawn {run} until noon")], "item_id long, text string")
     assert {r.doc_id for r in templates.find_items(df, bench).collect()} == set(range(8))
+
+
+def test_leaks_with_merged_or_single_changed_values(spark):
+    # Made-up items and copies of them with changed values.
+    item = "a farmer puts 3 red and 5 green pears on 3 plates in his kitchen"
+    docs = [(1, item.replace("3", "4").replace("5", "4")), (2, item.replace("on 3", "on 7")),
+            (3, "a farmer puts 8 red and 9 green pears on 7 plates in his kitchen")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: r.same_values for r in templates.find_items(df, bench).collect()}
+    assert got == {1: False, 2: False}

@@ -3,8 +3,9 @@
 Texts become templates: every number, capitalised word and unit of measure is
 replaced by a placeholder of its type. Hashed windows of the templates are
 joined. Where windows of an item meet a document, the values behind the
-placeholders are compared: an item with new parameters replaces the same value
-by the same new one throughout; texts that only share a form do not.
+placeholders are compared: an item with new parameters mostly replaces the same
+value by the same new one, and a copy keeps most values; texts that only share
+a form do neither.
 
 Everything runs as DataFrame expressions.
 """
@@ -87,14 +88,26 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
               .select("doc_id", F.inline(F.transform("found", lambda f: F.struct(
                   f["place"].alias("place"), f["window"].alias("window"),
                   F.slice("words", f["place"] + 1, WINDOW).alias("values"))))))
-    slots = F.filter(F.arrays_zip("form", "item_values", "values"), lambda s: s["form"].rlike("^[0NU]+$"))
+    slots = F.filter(F.arrays_zip("form", "item_values", "values", F.sequence(F.lit(0), F.lit(WINDOW - 1)).alias("at")),
+                     lambda s: s["form"].rlike("^[0NU]+$"))
     pairs = values.join(items, "window").select(
         "doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "place",
-        F.explode_outer(F.transform(slots, lambda s: F.struct(s["item_values"].alias("was"), s["values"].alias("now"))))
-        .alias("slot"))
-    return (pairs.groupBy("doc_id", "item_id", "shift")
-            .agg(F.count_distinct("place").alias("windows"), F.count_distinct("slot").alias("n"),
-                 F.count_distinct("slot.was").alias("was"), F.count_distinct("slot.now").alias("now"),
-                 F.coalesce(F.bool_and(F.expr("slot.was = slot.now")), F.lit(True)).alias("same"))
-            .where("n = was and n = now").groupBy("doc_id", "item_id")
-            .agg(F.max("windows").alias("windows"), F.max("same").alias("same_values")))
+        F.transform(slots, lambda s: F.struct((F.col("item_place") + s["at"]).alias("at"), s["item_values"].alias("was"),
+                                              s["values"].alias("now"))).alias("slots"))
+    occurrence = ["doc_id", "item_id", "shift"]
+    pairs = checkpointed(pairs.withColumn("verbatim", F.forall("slots", lambda s: s["was"] == s["now"])))
+    windows = pairs.groupBy(occurrence).agg(
+        F.count_distinct("place").alias("windows"),
+        F.count_distinct(F.when(F.col("verbatim"), F.col("place"))).alias("verbatim"))
+    # A value that an item has once can be replaced by any other; only repeated ones tell a mapping.
+    agreed = (pairs.select(*occurrence, F.inline("slots")).distinct()
+              .groupBy(*occurrence, "was", "now").agg(F.count("*").alias("n"))
+              .groupBy(*occurrence, "was").agg(F.sum("n").alias("n"), F.max("n").alias("most"),
+                                               F.sum(F.expr("if(was = now, n, 0)")).alias("kept"))
+              .groupBy(occurrence).agg(F.sum("n").alias("slots"), F.sum("kept").alias("kept"),
+                                       F.sum(F.expr("if(n > 1, n, 0)")).alias("repeated"),
+                                       F.sum(F.expr("if(n > 1, most, 0)")).alias("agreeing")))
+    return (windows.join(agreed, occurrence, "left")
+            .where("slots is null or repeated = 0 or 2 * agreeing > repeated or 2 * kept >= slots or 2 * verbatim > windows")
+            .groupBy("doc_id", "item_id")
+            .agg(F.max("windows").alias("windows"), F.max(F.expr("verbatim = windows")).alias("same_values")))
