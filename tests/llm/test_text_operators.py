@@ -171,3 +171,9 @@ def test_leaks_with_merged_or_single_changed_values(spark):
     bench = spark.createDataFrame([(1, item)], "item_id long, text string")
     got = {r.doc_id: r.same_values for r in templates.find_items(df, bench).collect()}
     assert got == {1: False, 2: False}
+
+
+@pytest.mark.parametrize(("unit", "other"), [("hours", "weeks"), ("heures", "jours"), ("stunden", "tage"), ("horas", "años")])
+def test_units_of_all_languages_are_exchangeable(spark, unit, other):
+    forms = spark.createDataFrame([(f"x {unit} y",), (f"x {other} y",)], "text string").select(templates.template(F.col("text")))
+    assert {r[0] for r in forms.collect()} == {"x U y"}

@@ -12,6 +12,8 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,26 @@ WINDOW = 8
 PLAIN_WORDS = 4
 #: Windows of items that are sent to every task at once.
 BLOCK = 1_000_000
-#: Units of measure and money in the languages of the benchmark, singular and plural.
+#: Units of measure and money in English, French, German and Spanish, singular and plural. French "an" and
+#: "once" are left out: they are frequent words of the other languages.
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles", "metre", "metres",
          "meter", "meters", "g", "mg", "kg", "gram", "grams", "ounce", "ounces", "pound", "pounds", "ton", "tons",
          "ml", "l", "litre", "litres", "liter", "liters", "gallon", "gallons", "s", "ms", "min", "h", "second",
          "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year",
-         "years", "dollar", "dollars", "cent", "cents", "euro", "euros", "percent", "degree", "degrees")
+         "years", "dollar", "dollars", "cent", "cents", "euro", "euros", "percent", "degree", "degrees",
+         "pouce", "pouces", "pied", "pieds", "mètre", "mètres", "gramme", "grammes", "onces", "livre",
+         "livres", "tonne", "tonnes", "seconde", "secondes", "heure", "heures", "jour", "jours",
+         "semaine", "semaines", "mois", "ans", "année", "années", "centime", "centimes", "degré", "degrés",
+         "zoll", "fuß", "meile", "meilen", "gramm", "unze", "unzen", "pfund", "tonnen", "gallone", "gallonen", "sekunde",
+         "sekunden", "minuten", "stunde", "stunden", "tag", "tage", "tagen", "woche", "wochen", "monat", "monate",
+         "monaten", "jahr", "jahre", "jahren", "prozent", "grad",
+         "pulgada", "pulgadas", "pie", "pies", "yarda", "yardas", "milla", "millas", "metro", "metros", "gramo", "gramos",
+         "onza", "onzas", "libra", "libras", "tonelada", "toneladas", "litro", "litros", "galón", "galones", "segundo",
+         "segundos", "minuto", "minutos", "hora", "horas", "día", "días", "semana", "semanas", "mes", "meses", "año",
+         "años", "dólar", "dólares", "centavo", "centavos", "céntimo", "céntimos", "grado", "grados")
+#: The units by first letter, so that a word is compared with few of them.
+_UNIT = "|".join(f"{first}(?:{'|'.join(unit[1:] for unit in units)})"
+                 for first, units in groupby(sorted(set(UNITS)), key=lambda unit: unit[0]))
 _APART = r"[^\p{L}\p{N}]+"
 
 
@@ -35,7 +51,7 @@ def template(text: Column) -> Column:
     """The text with numbers as 0, capitalised words as N and units as U."""
     text = F.regexp_replace(text, r"\p{N}+", "0")
     text = F.regexp_replace(text, r"(?<!\p{L})\p{Lu}\p{L}*", "N")
-    return F.regexp_replace(text, rf"(?<!\p{{L}})(?:{'|'.join(UNITS)})(?!\p{{L}})", "U")
+    return F.regexp_replace(text, rf"(?<!\p{{L}})(?:{_UNIT})(?!\p{{L}})", "U")
 
 
 def _windows(words: str) -> Column:
