@@ -177,3 +177,9 @@ def test_leaks_with_merged_or_single_changed_values(spark):
 def test_units_of_all_languages_are_exchangeable(spark, unit, other):
     forms = spark.createDataFrame([(f"x {unit} y",), (f"x {other} y",)], "text string").select(templates.template(F.col("text")))
     assert {r[0] for r in forms.collect()} == {"x U y"}
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    df = spark.createDataFrame([(i, t) for i, t, _ in documents(6)], "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in score_texts(df.repartition(n), "doc_id % 5 = 1").collect()} for n in (1, 60))
+    assert one == pytest.approx(many)

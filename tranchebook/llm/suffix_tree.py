@@ -31,8 +31,7 @@ from tranchebook.session import checkpointed
 WORDS = 3
 LETTERS = 5
 #: Least share of all words at which a run of words enters the tree. So there are at most
-#: 1 / RUN_SHARE of each length, whatever the corpus. Runs rarer than that within a slice of
-#: about a million words are not counted there, so a count may fall short by this share.
+#: 1 / RUN_SHARE of each length, whatever the corpus.
 RUN_SHARE = 2e-6
 #: The same for runs of letters in distinct words.
 SPELLING_SHARE = 2e-6
@@ -121,29 +120,29 @@ def _with_ends(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, ends
 
 
-RUNS = "kind string, depth int, context long, shorter long, following long, n long"
+RUNS = "kind string, depth int, context long, shorter long, following long, n long, spelling string"
 
 
-def _runs(kind: str, symbols: np.ndarray, contexts: list[np.ndarray], share: float) -> Iterator[pa.RecordBatch]:
+def _runs(kind: str, symbols: np.ndarray, contexts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Counts of contexts (next symbol -1) and of contexts with their next symbols."""
-    least = max(2, share * len(symbols))
     shorter = np.zeros(len(symbols), U64)
     for depth, context in enumerate(contexts, 1):
         for pairs in (False, True):
             keys = _pair(context, symbols) if pairs else context
             first, n = distinct(keys)
-            first, n = first[(n >= least) & (context[first] > 0)], n[(n >= least) & (context[first] > 0)]
+            first, n = first[context[first] > 0], n[context[first] > 0]
             following = symbols[first].astype(U64).view(np.int64) if pairs else np.full(len(first), -1)
             yield _table(kind, depth, context[first], shorter[first], following, n)
         shorter = context
 
 
-def _table(kind: str, depth: int, context, shorter, following, n) -> pa.RecordBatch:
+def _table(kind: str, depth: int, context, shorter, following, n, spelling: pa.Array | None = None) -> pa.RecordBatch:
     n = np.asarray(n, np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array([kind] * len(n), pa.string()), pa.array(np.full(len(n), depth, np.int32)),
-         *(pa.array(np.asarray(x).view(np.int64)) for x in (context, shorter, following)), pa.array(n)],
-        ["kind", "depth", "context", "shorter", "following", "n"])
+         *(pa.array(np.asarray(x).view(np.int64)) for x in (context, shorter, following)), pa.array(n),
+         pa.nulls(len(n), pa.string()) if spelling is None else spelling],
+        ["kind", "depth", "context", "shorter", "following", "n", "spelling"])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,16 +151,30 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, counts = word_hashes(rows.column(0))
             first, n = distinct(words)
             none = np.zeros(len(first) + 1, U64)
-            yield _table("word", 0, none, none, np.append(words[first], END), np.append(n, len(counts)))
+            yield _table("word", 0, none, none, np.append(words[first], END), np.append(n, len(counts)),
+                         _spelled_out(rows.column(0), first))
             found, ends = _with_ends(words, counts)
-            yield from _runs("word", found, word_contexts(found, ends), RUN_SHARE)
-            if len(first):
-                letters, ends = spellings(rows.column(0), first)
-                n = np.bincount(letters, minlength=256)
-                values = np.flatnonzero(n)
-                none = np.zeros(len(values), U64)
-                yield _table("letter", 0, none, none, values, n[values])
-                yield from _runs("letter", letters, letter_contexts(letters, ends), SPELLING_SHARE)
+            yield from _runs("word", found, word_contexts(found, ends))
+
+
+def _spelled_out(column: pa.Array, chosen: np.ndarray) -> pa.Array:
+    """The chosen words, each with a blank after it, and a null for the end word."""
+    letters, ends = spellings(column, chosen) if len(chosen) else (np.zeros(0, np.uint8), np.zeros(0, np.int64))
+    offsets = np.concatenate([[0], ends + 1]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(chosen), pa.py_buffer(offsets), pa.py_buffer(letters))
+    return pa.concat_arrays([words, pa.nulls(1, pa.string())])
+
+
+def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of letters and their runs in words that each come once."""
+    for batch in batches:
+        for rows in slices(batch, "spelling"):
+            letters, ends = spellings(rows.column(0), np.arange(rows.num_rows))
+            n = np.bincount(letters, minlength=256)
+            values = np.flatnonzero(n)
+            none = np.zeros(len(values), U64)
+            yield _table("letter", 0, none, none, values, n[values])
+            yield from _runs("letter", letters, letter_contexts(letters, ends))
 
 
 def grow(runs: pa.Table, symbols: np.ndarray, shares: np.ndarray, total: int) -> list[Level]:
@@ -276,8 +289,13 @@ def score_texts(documents: DataFrame, held_out: str, id_column: str = "doc_id",
     """
     docs = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
                             F.col(text_column).cast("string").alias("text"))
-    counts = checkpointed(docs.where("not held_out").select("text").mapInArrow(_count, RUNS)
-                          .groupBy("kind", "depth", "context", "shorter", "following").agg(F.sum("n").alias("n")))
+    # What occurs once is left out only here, where the counts of all tasks are added up.
+    run = ["kind", "depth", "context", "shorter", "following"]
+    learned = checkpointed(docs.where("not held_out").select("text").mapInArrow(_count, RUNS)
+                           .groupBy(*run, "spelling").agg(F.sum("n").alias("n")).where("depth = 0 or n > 1"))
+    letters = checkpointed(learned.where("spelling is not null").select("spelling").mapInArrow(_count_letters, RUNS)
+                           .groupBy(run).agg(F.sum("n").alias("n")).where("depth = 0 or n > 1"))
+    counts = learned.select(*run, "n").union(letters)
     totals = {r.kind: r for r in counts.where("depth = 0").groupBy("kind")
               .agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
     total, kinds = (totals["word"].n, totals["word"].v) if "word" in totals else (0, 0)
