@@ -183,3 +183,10 @@ def test_scores_do_not_depend_on_partitions(spark):
     df = spark.createDataFrame([(i, t) for i, t, _ in documents(6)], "doc_id long, text string")
     one, many = ({r.doc_id: r.score for r in score_texts(df.repartition(n), "doc_id % 5 = 1").collect()} for n in (1, 60))
     assert one == pytest.approx(many)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    phrase = "red owls hunt at night"
+    df = spark.createDataFrame([(0, "x " * 2_000_000), *((i, phrase) for i in range(1, 5))], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(df, "doc_id = 4").collect()}
+    assert got[4].score > got[4].base_score / 2

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,13 @@ from tranchebook.session import checkpointed
 
 WORDS = 3
 LETTERS = 5
-#: Least share of all words at which a run of words enters the tree. So there are at most
-#: 1 / RUN_SHARE of each length, whatever the corpus.
+#: Least number of times that a run of words occurs to enter the tree, however large the corpus.
+LEAST_RUNS = 2
+#: Least share of all words at which a run's weight is sent to every task. Rarer runs are joined.
 RUN_SHARE = 2e-6
-#: The same for runs of letters in distinct words.
+#: Bits of a filter that leaves out most runs without a weight before that join.
+FILTER_BITS = 1 << 26
+#: Least share of all letters of distinct words at which a run of letters enters the tree of spellings.
 SPELLING_SHARE = 2e-6
 #: Least share of all words at which a word's count is sent to every task. Rarer words are joined.
 COMMON_SHARE = 5e-7
@@ -136,6 +139,24 @@ def _runs(kind: str, symbols: np.ndarray, contexts: list[np.ndarray]) -> Iterato
         shorter = context
 
 
+def _word_runs(words: np.ndarray, contexts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of contexts (next word -1) and of contexts with their next words.
+
+    The latter have their own key as ``following`` and the key with the next
+    shorter context as ``shorter``.
+    """
+    shorter = words
+    for depth, context in enumerate(contexts, 1):
+        pairs = _pair(context, words)
+        first, n = distinct(context)
+        first, n = first[context[first] > 0], n[context[first] > 0]
+        yield _table("word", depth, context[first], np.zeros(len(first), U64), np.full(len(first), -1), n)
+        first, n = distinct(pairs)
+        first, n = first[context[first] > 0], n[context[first] > 0]
+        yield _table("word", depth, context[first], shorter[first], pairs[first], n)
+        shorter = pairs
+
+
 def _table(kind: str, depth: int, context, shorter, following, n, spelling: pa.Array | None = None) -> pa.RecordBatch:
     n = np.asarray(n, np.int64)
     return pa.RecordBatch.from_arrays(
@@ -154,7 +175,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _table("word", 0, none, none, np.append(words[first], END), np.append(n, len(counts)),
                          _spelled_out(rows.column(0), first))
             found, ends = _with_ends(words, counts)
-            yield from _runs("word", found, word_contexts(found, ends))
+            yield from _word_runs(found, word_contexts(found, ends))
 
 
 def _spelled_out(column: pa.Array, chosen: np.ndarray) -> pa.Array:
@@ -219,18 +240,67 @@ def _chain(parents: list[tuple[np.ndarray, np.ndarray]], shorter: np.ndarray) ->
     return chain[::-1]
 
 
+def weigh(runs: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """What every run of the tree adds to the log10 probability of a text, each time it occurs.
+
+    ``words`` has the probability ``alone`` of every ``word`` without context.
+    A context in the tree leaves a part of each next word's probability to the
+    shorter context; a next word known there takes this back and gets its own.
+    Returns ``key``, ``n`` (occurrences) and ``weight``.
+    """
+    known, weights = words.select(F.col("word").alias("shorter"), F.col("alone").alias("before")), None
+    for depth in range(1, WORDS + 1):
+        level = runs.where(F.col("depth") == depth)
+        pairs = level.where("following <> -1").select("context", "shorter", F.col("following").alias("key"), "n")
+        sizes = level.where("following = -1").select("context", F.col("n").alias("size"))
+        contexts = (pairs.groupBy("context").agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"))
+                    .join(sizes, "context")
+                    .withColumn("rest", (F.col("size") - F.col("seen") + DISCOUNT * F.col("kinds")) / F.col("size")))
+        parts = checkpointed(pairs.join(contexts, "context").join(known, "shorter").withColumn(
+            "share", (F.col("n") - DISCOUNT) / F.col("size") + F.col("rest") * F.col("before")))
+        gains = parts.groupBy("context").agg(F.sum(F.expr("n * ln(share / before)")).alias("gain"))
+        stay = checkpointed(contexts.join(gains, "context").where(
+            F.col("gain") + F.expr("(size - seen) * ln(rest)") > 0.5 * math.log(max(total, 2)) * F.col("kinds"))
+            .select("context", "size", "rest", F.lit(True).alias("stays")))
+        judged = checkpointed(parts.join(stay.select("context", "stays"), "context", "left"))
+        known = judged.select(F.col("key").alias("shorter"), F.expr("if(stays, share, before)").alias("before"))
+        found = (stay.select(F.col("context").alias("key"), F.col("size").alias("n"), F.log10("rest").alias("weight"))
+                 .union(judged.where("stays").select("key", "n", F.expr("log10(share / before / rest)"))))
+        weights = found if weights is None else weights.union(found)
+    return checkpointed(weights)
+
+
+def _key_filter(weights: DataFrame) -> np.ndarray:
+    """``FILTER_BITS`` bits, of which those that the keys' remainders number are set."""
+    slot = F.pmod("key", F.lit(FILTER_BITS))
+    words = (weights.select(F.floor(slot / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(key, {FILTER_BITS}) % 64 as int))")
+                            .alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    found = np.zeros(FILTER_BITS // 64, np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found.view(U64)
+
+
 @dataclass
 class Model:
-    """What every task needs to score texts; bounded by the shares above."""
+    """What every task needs to score texts; bounded by the shares and bits above."""
 
     words: np.ndarray
     counts: np.ndarray
     total: int
     kinds: int
-    runs: list[Level]
+    runs: np.ndarray
+    weights: np.ndarray
+    others: np.ndarray
     letters: np.ndarray
     spelling: list[Level]
 
+    def weighed(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of the frequent runs among the keys, and which of the others may have one."""
+        at, frequent = _find(self.runs, keys)
+        slot = keys & U64(FILTER_BITS - 1)
+        perhaps = (self.others[(slot >> U64(6)).astype(np.int64)] >> (slot & U64(63)) & U64(1)).astype(bool)
+        return np.where(frequent, self.weights[at], 0) if len(self.runs) else np.zeros(len(keys)), perhaps & ~frequent
+
     def spelled(self, column: pa.Array, chosen: np.ndarray) -> np.ndarray:
         """Probability of the chosen words' letters, from start to the blank after."""
         if not len(chosen):
@@ -240,6 +310,17 @@ class Model:
         return 10 ** np.add.reduceat(np.log10(shares), np.concatenate([[0], ends[:-1] + 1]))
 
 
+def _spelled(model: Model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "spelling"):
+                inside = np.flatnonzero(rows.column(2).is_valid().to_numpy(zero_copy_only=False))
+                spelled = np.zeros(rows.num_rows)
+                spelled[inside] = model.spelled(rows.column(2), np.arange(len(inside)))
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(spelled)], ["word", "n", "spelled"])
+    return run
+
+
 def _scored(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,8 +336,17 @@ def _scored(model: Model):
                 at, common = _find(model.words, found)
                 n = np.where(common, model.counts[at], 0) if len(model.counts) else np.zeros(len(found))
                 alone = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * model.kinds * spelled) / max(model.total, 1)
-                shares, rest = follow(model.runs, word_contexts(found, ends), found, np.maximum(alone, 1e-300))
-                logs = np.log10(np.where(common, shares, rest))
+                logs = np.where(common, np.log10(np.maximum(alone, 1e-300)), 0)
+                keys, owners = [], []
+                for context in word_contexts(found, ends):
+                    for key in (context, _pair(context, found)):
+                        weights, perhaps = model.weighed(key)
+                        logs += np.where(context > 0, weights, 0)
+                        perhaps &= context > 0
+                        keys.append(key[perhaps])
+                        owners.append(owner[perhaps])
+                keys, owners = np.concatenate(keys), np.concatenate(owners)
+                keys = keys[np.argsort(owners, kind="stable")]
                 rare = ~common
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), rows.column(1), pa.array(counts + 1),
@@ -266,8 +356,11 @@ def _scored(model: Model):
                     pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], np.cumsum(np.bincount(owner, rare, len(counts)))]).astype(np.int32)),
                         pa.StructArray.from_arrays([pa.array(found[rare].view(np.int64)), pa.array(spelled[rare])],
-                                                   ["word", "spelled"]))],
-                    ["doc_id", "held_out", "n_tokens", "n_common", "base", "score", "rare"])
+                                                   ["word", "spelled"])),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(counts)))]).astype(np.int32)),
+                        pa.array(keys.view(np.int64)))],
+                    ["doc_id", "held_out", "n_tokens", "n_common", "base", "score", "rare", "runs"])
     return run
 
 
@@ -283,16 +376,16 @@ def score_texts(documents: DataFrame, held_out: str, id_column: str = "doc_id",
     ``score`` (the tree). A null text counts as empty; repeated rows are
     scored each; other columns are ignored.
 
-    Counts of frequent words and runs, bounded in number by their least share,
-    go to all tasks. Rarer words are joined with their counts, so no word's
-    rows meet in one task.
+    The tree is a table that grows with the corpus. Only frequent words and
+    runs, bounded in number by their least share, go to all tasks; rarer ones
+    are joined.
     """
     docs = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
                             F.col(text_column).cast("string").alias("text"))
     # What occurs once is left out only here, where the counts of all tasks are added up.
     run = ["kind", "depth", "context", "shorter", "following"]
     learned = checkpointed(docs.where("not held_out").select("text").mapInArrow(_count, RUNS)
-                           .groupBy(*run, "spelling").agg(F.sum("n").alias("n")).where("depth = 0 or n > 1"))
+                           .groupBy(*run, "spelling").agg(F.sum("n").alias("n")).where((F.col("depth") == 0) | (F.col("n") >= LEAST_RUNS)))
     letters = checkpointed(learned.where("spelling is not null").select("spelling").mapInArrow(_count_letters, RUNS)
                            .groupBy(run).agg(F.sum("n").alias("n")).where("depth = 0 or n > 1"))
     counts = learned.select(*run, "n").union(letters)
@@ -309,22 +402,33 @@ def score_texts(documents: DataFrame, held_out: str, id_column: str = "doc_id",
     for row in counts.where("kind = 'letter' and depth = 0").collect():
         single[row.following] += row.n
     single /= single.sum()
-    frequent = {kind: counts.where((F.col("kind") == kind) & (F.col("depth") > 0) & (F.col("n") >= share * size))
-                .toArrow() for kind, share, size in (("word", RUN_SHARE, total), ("letter", SPELLING_SHARE, n_letters))}
-    model = Model(keys, n, total, kinds, grow(frequent["word"], keys, n / max(total, 1), max(total, 2)),
-                  single, grow(frequent["letter"], np.arange(256, dtype=U64), single, max(n_letters, 2)))
+    frequent = counts.where((F.col("kind") == "letter") & (F.col("depth") > 0) & (F.col("n") >= SPELLING_SHARE * n_letters))
+    none = np.zeros(0)
+    model = Model(keys, n, total, kinds, none.view(U64), none, none.view(U64), single,
+                  grow(frequent.toArrow(), np.arange(256, dtype=U64), single, max(n_letters, 2)))
+    seen = F.coalesce("n", F.lit(0))
+    alone = F.greatest((F.greatest(seen - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * F.col("spelled")) / max(total, 1),
+                       F.lit(1e-300))
+    vocabulary = (learned.where("depth = 0").select(F.col("following").alias("word"), "n", "spelling")
+                  .mapInArrow(_spelled(model), "word long, n long, spelled double"))
+    weights = weigh(learned.where("depth > 0"), vocabulary.select("word", alone.alias("alone")), total)
+    often = weights.where(F.col("n") >= RUN_SHARE * total).toArrow()
+    keys = often["key"].to_numpy().view(U64)
+    order = np.argsort(keys)
+    others = weights.where(F.col("n") < RUN_SHARE * total).select("key", "weight")
+    model = replace(model, runs=keys[order], weights=often["weight"].to_numpy()[order], others=_key_filter(others))
     scored = checkpointed(docs.mapInArrow(
         _scored(model), "doc_id long, held_out boolean, n_tokens long, n_common long, base double, score double, "
-        "rare array<struct<word: long, spelled: double>>").withColumn("row", F.monotonically_increasing_id()))
-    seen = F.coalesce("n", F.lit(0))
-    alone = (F.greatest(seen - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * F.col("spelled")) / max(total, 1)
+        "rare array<struct<word: long, spelled: double>>, runs array<long>").withColumn("row", F.monotonically_increasing_id()))
     rare = (scored.select("row", F.inline("rare")).join(words, "word", "left").groupBy("row")
             .agg(F.sum(F.log10(seen + 0.5)).alias("rare_base"), F.count("n").alias("rare_known"),
-                 F.sum(F.log10(F.greatest(alone, F.lit(1e-300)))).alias("rare_score")))
+                 F.sum(F.log10(alone)).alias("rare_score")))
+    after = (scored.select("row", F.explode("runs").alias("key")).join(others, "key").groupBy("row")
+             .agg(F.sum("weight").alias("run_score")))
     unit = math.log10(total + 0.5 * (kinds + 1))
-    return (scored.join(rare, "row", "left").select(
+    return (scored.join(rare, "row", "left").join(after, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * F.lit(unit)).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score")))
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0)) + F.coalesce("run_score", F.lit(0.0))).alias("score")))
