@@ -190,3 +190,9 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     df = spark.createDataFrame([(0, "x " * 2_000_000), *((i, phrase) for i in range(1, 5))], "doc_id long, text string")
     got = {r.doc_id: r for r in score_texts(df, "doc_id = 4").collect()}
     assert got[4].score > got[4].base_score / 2
+
+
+def test_short_documents_get_short_sequences_by_default(spark):
+    docs = spark.createDataFrame([(i, 500) for i in range(100)] + [(100, 3000)], "doc_id long, n long").coalesce(1)
+    got = packing.pack_documents(docs, F.col("n")).collect()
+    assert {r.sequence_length for r in got} == {1024, 4096}

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tranchebook.llm.words import slices, text_buffer, word_starts
 
-LENGTHS = (1024, 2048, 4096, 8192)
+#: Length at which attention costs as much as all other layers: six times a model width of 2,048.
+EVEN_LENGTH = 12_288
+#: Cost of a training step over each permitted length: a linear part, and attention, which grows with the square.
+COSTS = {n: n + n * n / EVEN_LENGTH for n in (1024, 2048, 4096, 8192)}
 WINDOW = 200_000
 PACKED = "sequence_length long, used long, pieces array<struct<doc_id: long, start: long, length: long>>"
 
@@ -91,8 +94,8 @@ def pack_documents(documents: DataFrame, length: Column, id_column: str = "doc_i
                    costs: Mapping[int, float] | None = None, window: int = WINDOW) -> DataFrame:
     """Pack documents of the given lengths into sequences.
 
-    ``costs`` maps each permitted sequence length to its cost; by default a
-    sequence costs its length. A document longer than the greatest permitted
+    ``costs`` maps each permitted sequence length to its cost; by default
+    ``COSTS``, where long sequences cost more a token. A document longer than the greatest permitted
     length is cut into pieces of that length and a rest.
 
     Returns one row per sequence: ``sequence_id``, ``sequence_length``,
@@ -105,7 +108,7 @@ def pack_documents(documents: DataFrame, length: Column, id_column: str = "doc_i
     shuffled and no task holds more than that; each window leaves at most a
     few sequences part-filled.
     """
-    costs = dict(costs or {n: float(n) for n in LENGTHS})
+    costs = dict(costs or COSTS)
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), length.cast("long").alias("n"))
     return (rows.where("n > 0").mapInArrow(_sequences(costs, window), PACKED)
             .select(F.monotonically_increasing_id().alias("sequence_id"), "*"))
