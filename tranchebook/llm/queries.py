@@ -16,6 +16,8 @@ from tranchebook.llm.suffix_tree import score_texts
 from tranchebook.llm.templates import find_items
 from tranchebook.llm.token_files import read_token_files, write_token_files
 from tranchebook.llm.vector_links import linked_vectors
+from tranchebook.llm.warc import archive_pages
+from tranchebook.llm.whitening import whiten_vectors
 from tranchebook.session import checkpoint_dir, checkpointed
 
 
@@ -76,3 +78,14 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
     """All documents with each line kept only where it first appears."""
     return (remove_repeated_lines(_table(spark, base_dir, "documents").select("doc_id", "text"))
             .select("doc_id", "text", "lines_removed"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All vectors on their first four principal components, with variance 1 on each."""
+    return whiten_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written to web archives, equal ones once, and read back."""
+    return (archive_pages(_table(spark, base_dir, "pages"))
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
