@@ -123,7 +123,8 @@ def test_conform_to_layout_keeps_layout_order_and_rejects_unknown_measures(spark
     from tranchebook.operators.sections import LayoutError, conform_to_layout
     df = spark.createDataFrame([("X1", "Note", 1.0)], "security_id string, description string, extra double")
     out = conform_to_layout(df, ["description", "security_id", "face_value"])
-    assert out.columns == ["description", "security_id"]
+    assert out.columns == ["description", "security_id", "face_value"]
+    assert [tuple(r) for r in out.collect()] == [("Note", "X1", None)]
     with pytest.raises(LayoutError, match="face_value"):
         conform_to_layout(df, ["security_id"], measures=["face_value"])
 

@@ -36,8 +36,10 @@ from tranchebook.operators.master import (
     unmatched_securities as _unmatched_securities,
 )
 from tranchebook.plans.report import ReportInputs, build_report
+from tranchebook.operators.ordering import in_display_order
 from tranchebook.sources import payloads as P
 from tranchebook.sources.attributes import scan_attributes as _scan_attributes
+from tranchebook.sources.feed_files import transactions_from_json
 from tranchebook.sources.tables import (
     load_scope,
     read_attributes_raw,
@@ -53,6 +55,11 @@ from tranchebook.sources.tables import (
 # month-ends before it for rating migration.
 PREVIOUS_MONTH_END = dt.date(2025, 11, 30)
 MIGRATION_START = dt.date(2025, 6, 30)
+# When the report of the default date was run (UTC).
+DEFAULT_RUN_TIME = dt.datetime(2026, 1, 2)
+# The columns of the analysts' holdings template, which has one of their own.
+HOLDINGS_TEMPLATE = ("security_id", "issuer", "description", "analyst_note", "coupon", "maturity_date",
+                     "tranche_rating", "market_value", "current_face")
 # Log columns that tell which securities were traded in scope.
 UNIVERSE_COLUMNS = ("portfolio_code", "security_id")
 
@@ -324,10 +331,11 @@ def rating_migration(spark: SparkSession, base_dir: str, start=MIGRATION_START,
 
 
 def api_transactions(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
-                     preset: str = "core") -> DataFrame:
-    """Lookback transactions from saved feed responses."""
+                     preset: str = "core", responses: str | None = None) -> DataFrame:
+    """Lookback transactions from saved feed responses, or from a folder of response files."""
     scope = load_scope(read_table(spark, base_dir, "portfolio_map"), preset)
-    return FD.api_transactions(P.scan_txn_payloads(read_payloads(spark, base_dir)), scope, as_date(report_date))
+    records = transactions_from_json(spark, responses) if responses else P.scan_txn_payloads(read_payloads(spark, base_dir))
+    return FD.api_transactions(records, scope, as_date(report_date))
 
 
 def report_from_feed(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
@@ -451,3 +459,41 @@ def paydown_speeds(spark: SparkSession, base_dir: str, preset: str = "core") ->
     scope = load_scope(read_table(spark, base_dir, "portfolio_map"), preset)
     return A.paydown_speeds(open_holdings(read_holdings(spark, base_dir), scope, None),
                             security_paydowns(spark, base_dir, preset))
+
+
+def report_sections_ordered(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                            preset: str = "core") -> DataFrame:
+    """The stacked report with each row's place in its published order."""
+    return in_display_order(_report(spark, base_dir, report_date, preset).stacked)
+
+
+def report_by_selection(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                        preset: str = "core") -> DataFrame:
+    """The stacked report for 'All Portfolios' and each portfolio label, with the measures of each."""
+    return _report(spark, base_dir, report_date, preset).by_selection
+
+
+def conform_to_layout(spark: SparkSession, base_dir: str, section: str = "holdings", layout=HOLDINGS_TEMPLATE,
+                      report_date=DEFAULT_REPORT_DATE, preset: str = "core") -> DataFrame:
+    """One report section with the columns of a publishing template."""
+    return _report(spark, base_dir, report_date, preset).in_layout(section, layout)
+
+
+def report_restatements(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                        run_time: dt.datetime = DEFAULT_RUN_TIME, preset: str = "core") -> DataFrame:
+    """Securities whose faces for a closed report date have changed since the report was run."""
+    scope = load_scope(read_table(spark, base_dir, "portfolio_map"), preset)
+    return T.report_restatements(read_transactions(spark, base_dir), scope, as_date(report_date), run_time)
+
+
+def position_rollforward(spark: SparkSession, base_dir: str, start=PREVIOUS_MONTH_END,
+                         end=DEFAULT_REPORT_DATE) -> DataFrame:
+    """Every position's face from one month-end to the next, with the part that no movement explains."""
+    columns = (*UNIVERSE_COLUMNS, "tran_type", "trade_date", "quantity")
+    current = T.current_transactions(read_transactions(spark, base_dir), columns)
+    return positions_ops.position_rollforward(read_holdings(spark, base_dir), current, as_date(start), as_date(end))
+
+
+def latest_feed_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The position records of each date's latest usable feed response."""
+    return P.latest_feed_snapshot(read_payloads(spark, base_dir))

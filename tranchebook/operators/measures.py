@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.config import ALL_PORTFOLIOS, ReportConfig
-from tranchebook.operators.sections import MONEY, zero_money
+from tranchebook.operators.sections import MONEY, REPORT_COLUMNS, zero_money
 
 
 def _selection_totals(rows: DataFrame, sums: dict[str, object]) -> DataFrame:
@@ -46,6 +46,30 @@ def portfolio_totals(positions: DataFrame, report_txns: DataFrame) -> DataFrame:
     })
 
 
+def report_by_selection(stacked: DataFrame, totals: DataFrame, selections: list[str]) -> DataFrame:
+    """Every row of a stacked report once for each selection, with the selection's measures.
+
+    ``totals`` are the :func:`portfolio_totals` of the same report. They hold a
+    row only where a selection has a security, and are folded to one row per
+    security, so the report is joined once and repeated after that. Rows
+    without measures, such as managers and placeholders, keep none; elsewhere
+    a selection without the security has 0.
+    """
+    measures = ("current_face", "market_value", "paydown_face", "sale_face", "purchase_face")
+    # A security has at most one entry for each selection.
+    folded = totals.groupBy("security_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("selection", F.struct(*measures)))).alias("_totals"))
+    rows = (stacked.join(folded, "security_id", "left")
+            .withColumn("selection", F.explode(F.array(*[F.lit(s) for s in selections])))
+            .withColumn("_own", F.try_element_at("_totals", F.col("selection"))))
+    face = F.when(F.col("section") == "paydown", F.col("_own.paydown_face")).when(
+        F.col("section") == "sale", F.col("_own.sale_face")).when(F.col("section") == "purchase", F.col("_own.purchase_face"))
+    own = {"face_value": face, "current_face": F.col("_own.current_face"), "market_value": F.col("_own.market_value")}
+    return rows.select("selection", *[
+        F.when(F.col(name).isNotNull(), F.coalesce(own[name], zero_money())).cast(MONEY).alias(name) if name in own
+        else F.col(name) for name, _ in REPORT_COLUMNS])
+
+
 def trade_proceeds(report_txns: DataFrame) -> DataFrame:
     """Sale and purchase proceeds per (security, selection)."""
     t = report_txns.where(F.col("security_id").isNotNull() & F.col("type").isin("SELL", "BUY"))

@@ -87,3 +87,31 @@ def position_changes(holdings: DataFrame, start: dt.date, end: dt.date) -> DataF
         (face_end - face_start).cast("decimal(30,4)").alias("face_change"),
         F.when(~F.col("_on_start"), F.lit("new")).when(~F.col("_on_end"), F.lit("closed"))
         .otherwise(F.lit("held")).alias("status"))
+
+
+def position_rollforward(holdings: DataFrame, current: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Each position's face carried from one month-end to the next by its movements.
+
+    ``current`` are the current transactions; those traded after ``start`` and
+    up to ``end`` are movements. ``unexplained`` is what the holdings show at
+    the end beyond the face expected from them. Lines and movements are
+    added up in one aggregate, so a position traded between the dates and
+    held on neither appears, too.
+    """
+    money = "decimal(30,4)"
+    names = ("start_face", "purchases", "sales", "paydowns", "end_face")
+    keys = ["portfolio_code", "security_id"]
+    held = holdings.where(F.col("as_of_date").isin(start, end)).select(
+        *keys, F.when(F.col("as_of_date") == F.lit(start), F.lit("start_face")).otherwise(F.lit("end_face")).alias("kind"),
+        F.col("current_face").alias("face"))
+    kind = (F.when(F.col("tran_type") == "BUY", F.lit("purchases")).when(F.col("tran_type") == "SELL", F.lit("sales"))
+            .when(F.col("tran_type").isin("MBS PMT", "CALL"), F.lit("paydowns")))
+    moved = (current.where((F.col("trade_date") > F.lit(start)) & (F.col("trade_date") <= F.lit(end)))
+             .select(*keys, kind.alias("kind"),
+                     F.when(kind == "paydowns", -F.col("quantity")).otherwise(F.col("quantity")).alias("face"))
+             .where(F.col("kind").isNotNull()))
+    sums = held.union(moved).where(F.col("portfolio_code").isNotNull() & F.col("security_id").isNotNull()).groupBy(*keys).agg(
+        *[F.coalesce(F.sum(F.when(F.col("kind") == n, F.col("face"))), F.lit(0)).cast(money).alias(n) for n in names])
+    expected = (F.col("start_face") + F.col("purchases") - F.col("sales") - F.col("paydowns")).cast(money)
+    return sums.select(*keys, *names[:-1], expected.alias("expected_face"), "end_face",
+                       (F.col("end_face") - expected).cast(money).alias("unexplained"))

@@ -732,3 +732,87 @@ SELECT h.security_id, h.month, h.face_start, coalesce(p.paydown_face, 0) AS payd
        CASE WHEN coalesce(p.paydown_face, 0)::DOUBLE / nullif(h.face_start, 0)::DOUBLE <= 1
             THEN 1 - pow(1 - coalesce(p.paydown_face, 0)::DOUBLE / h.face_start::DOUBLE, 12) END AS cpr
 FROM face h LEFT JOIN paid p ON h.security_id = p.security_id AND h.month = p.month"""
+
+_REPORT_COLS = ("section", "section_order", "title", "is_placeholder", "manager_name", "type", "security_id",
+                "description", "settle_dates", "trade_date", "maturity_date", "sale_price", "purchase_price", "issuer",
+                "tranche_rating", "market_price", "face_value", "coupon", "spread", "factor", "issue_date",
+                "nrsro_rating", "nrsro_agency", "wal", "par_sub", "implied_dm", "next_payment_date", "non_call_date",
+                "current_face", "market_value")
+
+REPORT_SECTIONS_ORDERED_SQL = f"""
+WITH r AS (SELECT {', '.join(_REPORT_COLS)} FROM ({PORTFOLIO_REPORT_CORE_SQL}))
+SELECT row_number() OVER (ORDER BY section_order NULLS LAST,
+         CASE section WHEN 'manager' THEN manager_name WHEN 'paydown' THEN type WHEN 'purchase' THEN security_id
+                      ELSE description END NULLS LAST,
+         CASE section WHEN 'paydown' THEN security_id WHEN 'purchase' THEN description END NULLS LAST,
+         CASE section WHEN 'paydown' THEN description END NULLS LAST,
+         CASE section WHEN 'purchase' THEN trade_date END NULLS LAST,
+         CASE section WHEN 'purchase' THEN maturity_date END NULLS LAST,
+         CASE section WHEN 'purchase' THEN purchase_price END NULLS LAST,
+         {', '.join(f'{c} NULLS LAST' for c in _REPORT_COLS)}) AS display_rank, *
+FROM r"""
+
+REPORT_BY_SELECTION_SQL = f"""
+WITH r AS (SELECT {', '.join(_REPORT_COLS)} FROM ({PORTFOLIO_REPORT_CORE_SQL})),
+totals AS ({PORTFOLIO_TOTALS_SQL}),
+selections AS (SELECT 'All Portfolios' AS selection
+               UNION SELECT portfolio_label FROM portfolio_map WHERE preset = 'core')
+SELECT s.selection, r.* REPLACE (
+  CASE WHEN r.face_value IS NOT NULL THEN coalesce(
+    CASE r.section WHEN 'paydown' THEN t.paydown_face WHEN 'sale' THEN t.sale_face ELSE t.purchase_face END, 0) END AS face_value,
+  CASE WHEN r.current_face IS NOT NULL THEN coalesce(t.current_face, 0) END AS current_face,
+  CASE WHEN r.market_value IS NOT NULL THEN coalesce(t.market_value, 0) END AS market_value)
+FROM r CROSS JOIN selections s LEFT JOIN totals t ON t.security_id = r.security_id AND t.selection = s.selection"""
+
+CONFORM_TO_LAYOUT_SQL = f"""
+SELECT security_id, issuer, description, NULL AS analyst_note, coupon, maturity_date, tranche_rating, market_value,
+       current_face
+FROM ({HOLDINGS_BY_TRANCHE_SQL})"""
+
+LATEST_FEED_SNAPSHOT_SQL = f"""
+WITH usable AS (SELECT * FROM feed_payloads WHERE endpoint = 'Positions' AND ({_PAYLOAD_REASON}) IS NULL),
+won AS (SELECT payload_id FROM usable
+        QUALIFY row_number() OVER (PARTITION BY request_to ORDER BY fetched_at DESC, payload_id DESC) = 1)
+SELECT * FROM ({SCAN_POSITION_PAYLOADS_SQL}) WHERE payload_id IN (SELECT payload_id FROM won)"""
+
+
+def _faces_sql(known: str) -> str:
+    return f"""
+  SELECT security_id, coalesce(-sum(quantity) FILTER (tran_type = 'MBS PMT'), 0) AS paydown_face,
+         coalesce(sum(quantity) FILTER (tran_type = 'SELL'), 0) AS sale_face,
+         coalesce(sum(quantity) FILTER (tran_type = 'BUY'), 0) AS purchase_face
+  FROM (SELECT * FROM security_txns WHERE {known}
+        QUALIFY row_number() OVER (PARTITION BY txn_num ORDER BY last_update_ts DESC) = 1)
+  WHERE NOT is_canceled AND trade_date <= {_D} AND security_id IS NOT NULL
+    AND portfolio_code IN (SELECT portfolio_code FROM portfolio_map WHERE preset = 'core')
+  GROUP BY security_id"""
+
+
+REPORT_RESTATEMENTS_SQL = f"""
+WITH old AS ({_faces_sql("last_update_ts < TIMESTAMP '2026-01-02 00:00:00'")}), new AS ({_faces_sql("true")}),
+both_states AS (
+  SELECT coalesce(old.security_id, new.security_id) AS security_id,
+         coalesce(old.paydown_face, 0) AS reported_paydown_face, coalesce(new.paydown_face, 0) AS current_paydown_face,
+         coalesce(old.sale_face, 0) AS reported_sale_face, coalesce(new.sale_face, 0) AS current_sale_face,
+         coalesce(old.purchase_face, 0) AS reported_purchase_face, coalesce(new.purchase_face, 0) AS current_purchase_face
+  FROM old FULL JOIN new ON old.security_id = new.security_id)
+SELECT * FROM both_states
+WHERE reported_paydown_face <> current_paydown_face OR reported_sale_face <> current_sale_face
+   OR reported_purchase_face <> current_purchase_face"""
+
+POSITION_ROLLFORWARD_SQL = f"""
+WITH txns AS ({CURRENT_TRANSACTIONS_SQL}),
+lines AS (
+  SELECT portfolio_code, security_id, CASE WHEN as_of_date < {_D} THEN 's' ELSE 'e' END AS kind, current_face AS face
+  FROM holdings WHERE as_of_date IN (DATE '2025-11-30', {_D})
+  UNION ALL
+  SELECT portfolio_code, security_id, tran_type, quantity FROM txns
+  WHERE tran_type IN ('BUY', 'SELL', 'MBS PMT', 'CALL') AND trade_date > DATE '2025-11-30' AND trade_date <= {_D}),
+sums AS (
+  SELECT portfolio_code, security_id, coalesce(sum(face) FILTER (kind = 's'), 0) AS start_face,
+         coalesce(sum(face) FILTER (kind = 'BUY'), 0) AS purchases, coalesce(sum(face) FILTER (kind = 'SELL'), 0) AS sales,
+         coalesce(-sum(face) FILTER (kind IN ('MBS PMT', 'CALL')), 0) AS paydowns,
+         coalesce(sum(face) FILTER (kind = 'e'), 0) AS end_face
+  FROM lines WHERE portfolio_code IS NOT NULL AND security_id IS NOT NULL GROUP BY ALL)
+SELECT *, start_face + purchases - sales - paydowns AS expected_face,
+       end_face - (start_face + purchases - sales - paydowns) AS unexplained FROM sums"""

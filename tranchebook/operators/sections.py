@@ -241,19 +241,25 @@ def stack_sections(sections: dict[str, DataFrame], extra_keys=()) -> DataFrame:
     return stacked
 
 
+# Measures that a section's layout must name.
+SECTION_MEASURES = {"manager": (), "paydown": ("face_value",), "sale": ("face_value",), "purchase": ("face_value",),
+                    "holdings": ("current_face", "market_value")}
+
+
 class LayoutError(ValueError):
-    """A layout names a measure column the section cannot fill."""
+    """A layout for an unknown section, or one that lacks a measure of its section."""
 
 
 def conform_to_layout(section: DataFrame, layout, measures=()) -> DataFrame:
     """Align a section to a declared column layout, by name.
 
-    Columns the layout does not name are dropped; layout columns the section
-    lacks are left out (not written); a measure the layout does not name is
-    an error, since its values would silently disappear from the output.
+    The result has exactly the layout's columns in its order, and one row for
+    each row of the section. Columns that the section lacks are null texts,
+    for readers to fill in. A measure that the layout does not name is an
+    error, since its values would silently disappear from the output.
     """
     layout = list(layout)
     unknown = [m for m in measures if m not in layout]
     if unknown:
         raise LayoutError(f"measure column(s) not in the layout: {', '.join(unknown)}")
-    return section.select(*[c for c in layout if c in section.columns])
+    return section.select(*[F.col(c) if c in section.columns else F.lit(None).cast("string").alias(c) for c in layout])

@@ -117,3 +117,30 @@ def security_paydowns(report_txns: DataFrame) -> DataFrame:
             .groupBy("security_id", month_start(F.col("trade_date")).alias("month"))
             .agg((-F.sum("quantity")).alias("paydown_face"),
                  F.count(F.lit(1)).alias("paydowns")))
+
+
+FACES = (("paydown_face", "MBS PMT", -1), ("sale_face", "SELL", 1), ("purchase_face", "BUY", 1))
+
+
+def report_restatements(log: DataFrame, scope: PortfolioScope, report_date: dt.date, run_time: dt.datetime) -> DataFrame:
+    """Securities whose faces for a closed report date differ from those the report was run with.
+
+    ``run_time`` (UTC) is when the report was run: it knew the versions
+    updated before. Both states of the log come from one aggregate, which
+    keeps the latest version of a transaction among those known then and
+    among all. A version that moves a transaction to another security,
+    portfolio or date counts in each state where it belongs there.
+    """
+    version = F.struct("last_update_ts", "is_canceled", "portfolio_code", "security_id", "tran_type", "trade_date", "quantity")
+    known = F.unix_micros("last_update_ts") < F.lit(round(run_time.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000)
+    states = (log.where(F.col("txn_num").isNotNull()).groupBy("txn_num")
+              .agg(F.max(F.when(known, version)).alias("reported"), F.max(version).alias("current"))
+              .select(F.explode(F.create_map(F.lit("reported"), "reported", F.lit("current"), "current")).alias("state", "v"))
+              .select("state", "v.*"))
+    rows = states.where(~F.col("is_canceled") & scope.in_scope(F.col("portfolio_code")) & F.col("security_id").isNotNull()
+                        & (F.col("trade_date") <= F.lit(report_date)))
+    sums = [F.coalesce(F.sum(F.when((F.col("state") == state) & (F.col("tran_type") == code), F.col("quantity") * sign)),
+                       F.lit(0)).cast("decimal(30,4)").alias(f"{state}_{name}")
+            for name, code, sign in FACES for state in ("reported", "current")]
+    changed = [F.col(f"reported_{name}") != F.col(f"current_{name}") for name, _, _ in FACES]
+    return rows.groupBy("security_id").agg(*sums).where(changed[0] | changed[1] | changed[2])

@@ -29,7 +29,7 @@ from tranchebook.operators.sections import (
     transaction_measures,
 )
 from tranchebook.operators.transactions import current_transactions, report_transactions
-from tranchebook.plans.report import ReportInputs, display_order, write_date
+from tranchebook.plans.report import ReportInputs, write_date, write_sections
 from tranchebook.sources.tables import load_scope
 
 _DATE_DIR = re.compile(r"as_of_date=(\d{4}-\d{2}-\d{2})")
@@ -112,6 +112,6 @@ def run_backfill(spark: SparkSession, kind: str, input_dir: str, output_dir: str
             if kind == "positions":
                 write_date(rows, path, day)
             else:
-                write_date(display_order(rows), path, day, ["section"])
+                write_sections(rows, path, day)
         built.unpersist()
     return todo

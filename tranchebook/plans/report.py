@@ -24,8 +24,13 @@ from tranchebook.operators.master import (
     security_master,
     security_universe,
 )
+from tranchebook.operators.measures import portfolio_totals, report_by_selection
+from tranchebook.operators.ordering import in_display_order
 from tranchebook.operators.positions import enrich_positions
 from tranchebook.operators.sections import (
+    SECTION_MEASURES,
+    LayoutError,
+    conform_to_layout,
     holdings_by_tranche,
     paydown_report,
     purchase_report,
@@ -36,6 +41,7 @@ from tranchebook.operators.sections import (
 from tranchebook.operators.transactions import current_transactions, report_transactions
 from tranchebook.plans.maintenance import read_current_state
 from tranchebook.sources.attributes import scan_attributes
+from tranchebook.sources.csv_files import read_attributes_csv
 from tranchebook.sources.tables import (
     PortfolioScope,
     load_scope,
@@ -62,11 +68,13 @@ class ReportInputs:
     portfolio_map: DataFrame
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, base_dir: str) -> "ReportInputs":
+    def from_dir(cls, spark: SparkSession, base_dir: str, attributes_csv: str | None = None) -> "ReportInputs":
+        """The input tables of a folder; the attribute file can be a CSV file instead."""
+        raw = read_attributes_csv(spark, attributes_csv) if attributes_csv else read_attributes_raw(spark, base_dir)
         return cls(
             holdings=read_holdings(spark, base_dir),
             transactions=read_transactions(spark, base_dir),
-            attributes=scan_attributes(read_attributes_raw(spark, base_dir)),
+            attributes=scan_attributes(raw),
             portfolio_map=read_portfolio_map(spark, base_dir),
         )
 
@@ -107,6 +115,18 @@ class Report:
     def stacked(self) -> DataFrame:
         return stack_sections(self.sections)
 
+    @property
+    def by_selection(self) -> DataFrame:
+        """The stacked report for all portfolios and for each portfolio label."""
+        totals = portfolio_totals(self.positions, self.transactions)
+        return report_by_selection(self.stacked, totals, [ALL_PORTFOLIOS, *self.scope.label_names])
+
+    def in_layout(self, name: str, layout) -> DataFrame:
+        """One section with the columns of a caller's layout."""
+        if name not in SECTION_NAMES:
+            raise LayoutError(f"the report has no section {name!r}; known: {', '.join(SECTION_NAMES)}")
+        return conform_to_layout(self.section(name), layout, SECTION_MEASURES[name])
+
     def use_positions(self, positions: DataFrame) -> None:
         """Swap in an equivalent positions frame (for example a persisted one)."""
         self.positions = positions
@@ -147,18 +167,6 @@ def portfolio_report(inputs: ReportInputs, report_date, config: ReportConfig) ->
     return build_report(inputs, report_date, config).stacked
 
 
-def display_order(sections: DataFrame) -> DataFrame:
-    """Order rows inside each written section file for display: paydowns and
-    purchases by their group keys, the other sections by description; missing
-    values last, the remaining keys as tie-breakers. Sorting within partitions,
-    led by the partition column, needs no global sort."""
-    grouped = F.col("section").isin("paydown", "purchase")
-    return sections.sortWithinPartitions(
-        "section", F.when(grouped, F.col("type")).asc_nulls_last(), F.when(grouped, F.col("security_id")).asc_nulls_last(),
-        F.col("description").asc_nulls_last(), F.col("security_id").asc_nulls_last(),
-        F.col("type").asc_nulls_last(), F.col("trade_date").asc_nulls_last(), F.col("manager_name").asc_nulls_last())
-
-
 def write_date(df: DataFrame, path: str, day: dt.date, partition_by=()) -> None:
     """Replace one date of a table kept by ``as_of_date``.
 
@@ -170,9 +178,15 @@ def write_date(df: DataFrame, path: str, day: dt.date, partition_by=()) -> None:
      .partitionBy(*partition_by).parquet(f"{path}/as_of_date={day}"))
 
 
+def write_sections(stacked: DataFrame, path: str, day: dt.date) -> None:
+    """Replace one date of the published sections, their rows and files in display order."""
+    write_date(in_display_order(stacked).sortWithinPartitions("section", "display_rank"), path, day, ["section"])
+
+
 def run_report(spark: SparkSession, report_name: str, report_date, input_dir: str, output_dir: str,
                config: ReportConfig | None = None, current_state_dir: str | None = None,
-               selection: str | None = None) -> Report:
+               selection: str | None = None, attributes_csv: str | None = None,
+               layouts: dict[str, list[str]] | None = None, every_selection: bool = False) -> Report:
     """Build and publish one monthly report.
 
     ``report_name`` is a preset name (``core``, ``wide``, ``dated``) or the
@@ -183,7 +197,14 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
 
     * ``security_master``, ``report_positions``, ``report_transactions``,
       partitioned by ``as_of_date``;
-    * ``report_sections``, partitioned by ``as_of_date`` and ``section``.
+    * ``report_sections``, partitioned by ``as_of_date`` and ``section``, in display
+      order, with each row's place in the report as ``display_rank``;
+    * for each section named in ``layouts``, ``layouts/<section>`` with the columns
+      given there, partitioned by ``as_of_date``;
+    * with ``every_selection``, ``report_by_selection``, partitioned by ``as_of_date``
+      and ``selection``: the report for all portfolios and for each label.
+
+    ``attributes_csv`` names a CSV file to take the security attributes from.
 
     Only the report date is replaced, and as a whole. The current transaction
     state and the positions feed several outputs, so they are persisted for
@@ -197,7 +218,7 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
     if selection is not None:
         config = replace(config, selection=selection)
     report_date = as_date(report_date)
-    inputs = ReportInputs.from_dir(spark, input_dir)
+    inputs = ReportInputs.from_dir(spark, input_dir, attributes_csv)
     scope = load_scope(inputs.portfolio_map, config.preset)
     if config.selection not in (ALL_PORTFOLIOS, *scope.label_names):
         raise ValueError(f"no portfolio label {config.selection!r} in preset {config.preset!r}: {scope.label_names}")
@@ -209,6 +230,8 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
     report = build_report(inputs, report_date, config, scope=scope, current=current)
     positions = report.positions.persist(StorageLevel.MEMORY_AND_DISK)
     report.use_positions(positions)
+    # A layout that doesn't fit stops the run before anything is replaced.
+    laid_out = {section: report.in_layout(section, layout) for section, layout in (layouts or {}).items()}
     label = "" if config.selection == ALL_PORTFOLIOS else f"-{quote(config.selection, safe='')}"
     out = f"{output_dir.rstrip('/')}/{config.preset}{label}"
     try:
@@ -217,7 +240,11 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
             report.holdings_open, report.attr_master, report.scope, positions_table_config(config))
         write_date(table, f"{out}/report_positions", report_date)
         write_date(report.transactions, f"{out}/report_transactions", report_date)
-        write_date(display_order(report.stacked), f"{out}/report_sections", report_date, ["section"])
+        write_sections(report.stacked, f"{out}/report_sections", report_date)
+        for section, rows in laid_out.items():
+            write_date(rows, f"{out}/layouts/{section}", report_date)
+        if every_selection:
+            write_date(report.by_selection, f"{out}/report_by_selection", report_date, ["selection"])
     finally:
         positions.unpersist()
         current.unpersist()
