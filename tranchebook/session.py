@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every report session should have: UTC session time, adaptive
@@ -52,6 +54,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into a new table of the shared checkpoint folder and read from there.
+
+    Spark knows the size of such a table, so it joins a small one by
+    broadcast from the start; it also takes less room than a checkpoint.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
     """Settings sized for a cluster run over ``input_bytes`` of input.
 
