@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,8 @@ def test_language_of_held_out_texts(spark):
     assert sum(r.lang == r.lang_pred for r in held) >= 0.98 * len(held)
     assert all(0 <= r.score <= 1 for r in got.values())
     assert (got[900].lang_pred, got[901].lang_pred, got[901].accepted) == ("und", "und", False)
+    numbers = spark.createDataFrame([("½ ² Ⅷ ٣ !",)], "text string").select(language(F.col("text"), profiles).alias("x")).first().x
+    assert (numbers.lang_pred, numbers.score, numbers.accepted) == ("und", 0.0, False)
     assert {r[0] for r in df.select(language(F.col("text"), {})["lang_pred"]).distinct().collect()} == {"und"}
 
 
@@ -82,6 +85,31 @@ def test_packing_keeps_everything_and_shrinks_bins(spark):
     assert len({r.sequence_id for r in got}) == len(got)
 
 
+def least_cost(lengths, costs):
+    """The least cost of any way to split the items into bins."""
+    if not lengths:
+        return 0
+    first, rest = lengths[0], lengths[1:]
+    found = []
+    for mask in range(1 << len(rest)):
+        inside = first + sum(n for i, n in enumerate(rest) if mask >> i & 1)
+        if inside <= max(costs):
+            found.append(min(c for size, c in costs.items() if size >= inside)
+                         + least_cost([n for i, n in enumerate(rest) if not mask >> i & 1], costs))
+    return min(found)
+
+
+def test_lengths_are_chosen_by_their_cost():
+    lengths, costs = [600] * 300, packing.COSTS
+    cost = sum(costs[size] for size, _ in packing.pack(lengths, costs))
+    assert cost <= min(costs[size] * -(-300 // (size // 600)) for size in costs)
+    rng = random.Random(7)
+    for _ in range(60):
+        costs = {4: 4.0, 8: rng.uniform(5, 9), 16: rng.uniform(9, 20)}
+        lengths = [rng.randint(1, 16) for _ in range(rng.randint(1, 7))]
+        assert sum(costs[size] for size, _ in packing.pack(lengths, costs)) <= 1.5 * least_cost(lengths, costs)
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     ids = np.random.default_rng(1).integers(0, 1 << 16, 1001).astype(np.uint32)
@@ -101,6 +129,12 @@ def test_token_files_equal_direct_encoding(spark, tmp_path):
     want = [(i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]) for i, t in rows]
     assert [i for i, _ in got] == sorted((i for i, _ in rows), key=lambda i: -1 if i is None else i)
     assert sorted(map(str, got)) == sorted(map(str, want))
+    read, start = token_files.read_token_files(spark.createDataFrame(files)).collect(), 0
+    crcs = {doc: zlib.crc32(np.array(ids, "<u4").tobytes()) for doc, ids in got if doc != 4}
+    assert [r.doc_id for r in sorted(read, key=lambda r: r.start)] == [doc for doc, _ in got]
+    for row in sorted(read, key=lambda r: r.start):
+        assert row.start == start and row.ids_crc32 == crcs.get(row.doc_id, row.ids_crc32)
+        start += row.n_tokens
 
 
 def test_repeated_lines_go(spark):
@@ -175,8 +209,13 @@ def test_leaks_with_merged_or_single_changed_values(spark):
 
 @pytest.mark.parametrize(("unit", "other"), [("hours", "weeks"), ("heures", "jours"), ("stunden", "tage"), ("horas", "años")])
 def test_units_of_all_languages_are_exchangeable(spark, unit, other):
-    forms = spark.createDataFrame([(f"x {unit} y",), (f"x {other} y",)], "text string").select(templates.template(F.col("text")))
-    assert {r[0] for r in forms.collect()} == {"x U y"}
+    forms = spark.createDataFrame([(f"x 3 {unit} y",), (f"x 5 {other} y",)], "text string").select(templates.template(F.col("text")))
+    assert {r[0] for r in forms.collect()} == {"x 0 U y"}
+
+
+def test_words_that_look_like_units(spark):
+    texts = spark.createDataFrame([("l'eau s'il 3 l, 5kg; 2 (m) mes lampes",)], "text string")
+    assert texts.select(templates.template(F.col("text"))).first()[0] == "l'eau s'il 0 U, 0U; 0 (U) mes lampes"
 
 
 def test_scores_do_not_depend_on_partitions(spark):

@@ -10,18 +10,19 @@ too close, the text is rejected.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tranchebook.llm.words import small_batches
+
 BLOCK_CHARS = 4096
 LEVEL = 3
 #: Exponent that turns ratios of compressed sizes into shares between 0 and 1.
 SHARPNESS = 24
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 RESULT = "struct<lang_pred: string, score: double, accepted: boolean>"
 
 
@@ -40,9 +41,14 @@ def learn_profiles(labelled: DataFrame, id_column: str = "doc_id", text_column:
     characters of each; repeated pieces count once. Rows without text,
     language or id teach nothing.
     """
+    small_batches(labelled.sparkSession)
     docs = labelled.select(F.col(id_column).alias("i"), F.col(text_column).alias("t"), F.col(lang_column).alias("l"))
+    taught = docs.where("i is not null and l is not null and t is not null").select("i", "l")
+    # The first ids by hash are among those below a limit that lets four times as many pass,
+    # so a task ranks few rows however many a language has. There is one limit for each language.
+    limits = taught.groupBy("l").agg((F.lit(4.0 * documents_per_language) / F.count("*")).alias("share"))
     first = Window.partitionBy("l").orderBy(F.xxhash64("i"), "i")
-    chosen = (docs.where("i is not null and l is not null and t is not null").select("i", "l")
+    chosen = (taught.join(F.broadcast(limits), "l").where((F.xxhash64("i") / 2.0 ** 63 + 1) / 2 <= F.col("share")).select("i", "l")
               .withColumn("n", F.row_number().over(first)).where(F.col("n") <= documents_per_language).select("i", "l"))
     # The chosen ids are few by construction: a fixed number for each language.
     pieces = (docs.join(F.broadcast(chosen), ["i", "l"])

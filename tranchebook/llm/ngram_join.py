@@ -32,11 +32,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.llm.graph import components
-from tranchebook.llm.words import U64, mix, shingle_hashes, slices, word_hashes
+from tranchebook.llm.words import U64, mix, shingle_hashes, slices, small_batches, word_hashes
 from tranchebook.session import checkpointed
 
 SEGMENTS = 48
 SKETCH_BITS = 1024
+#: Text whose shingles a task holds at once.
+SLICE_BYTES = 1 << 20
 _SEEDS = mix(np.arange(1, 1 << 12, dtype=U64))
 
 
@@ -90,7 +92,7 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for rows in slices(batch, "text"):
+    for rows in slices(batch, "text", SLICE_BYTES):
         hashes, counts = word_hashes(rows.column(1))
         ends = np.cumsum(counts)
         yield rows, [shingle_set(hashes[e - c:e], size) for e, c in zip(ends, counts, strict=True)]
@@ -163,6 +165,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     joins large groups of near copies at a linear cost; only candidates still
     in different groups after that are compared pair by pair.
     """
+    small_batches(documents.sparkSession)
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"),
                             F.col(text_column).cast("string").alias("text"))
     described = checkpointed(docs.mapInArrow(

@@ -1,9 +1,9 @@
 """Best-fit packing of documents into training sequences of several lengths.
 
 Documents are placed from the longest to the shortest, each into the open
-sequence that it fills best. Where none has room, a new sequence is opened
-with the permitted length that costs least for each token it can still be
-filled with. At the end every sequence shrinks to the cheapest permitted
+sequence that it fills best. Where none has room, a new sequence is opened.
+Its length is chosen for all of them together, by the cost that the whole
+packing comes to. At the end every sequence shrinks to the cheapest permitted
 length that holds its contents.
 """
 
@@ -30,15 +30,23 @@ def pack(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int,
     """Place items into bins: the length of each bin and the numbers of its items.
 
     ``costs`` has the cost of every permitted length; no item is longer than
-    the greatest. Items of equal length are placed in their order.
+    the greatest. What a bin will hold depends on all items that follow, so
+    the permitted lengths are judged together: the items are packed once for
+    each least length to open, and the packing with the least cost is kept.
+    """
+    packings = [_fill(lengths, sorted(costs), least, costs) for least in sorted(costs)]
+    return min(packings, key=lambda bins: sum(costs[size] for size, _ in bins))
+
+
+def _fill(lengths: Sequence[int], permitted: list[int], least: int, costs: Mapping[int, float]) -> list[tuple[int, list[int]]]:
+    """Best-fit packing that opens bins of ``least`` or, for longer items, of the shortest length that holds them.
+
+    Items of equal length are placed in their order.
     """
-    permitted = sorted(costs)
     order = np.argsort(-np.asarray(lengths, dtype=np.int64), kind="stable").tolist()
-    left = int(sum(lengths))
     bins: list[list[int]] = []
     room: dict[int, list[int]] = {}
     some = 0  # bit r is set if a bin has room for exactly r
-    sizes: list[int] = []
     for item in order:
         length = int(lengths[item])
         fits = some >> length
@@ -49,11 +57,8 @@ def pack(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int,
                 some ^= 1 << free
             bins[place].append(item)
         else:
-            size = min((c for c in permitted if c >= length), key=lambda c: (costs[c] / min(c, max(left, 1)), -c))
-            place, free = len(bins), size
+            place, free = len(bins), next(c for c in permitted if c >= max(length, least))
             bins.append([item])
-            sizes.append(size)
-        left -= length
         free -= length
         room.setdefault(free, []).append(place)
         some |= 1 << free

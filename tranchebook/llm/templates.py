@@ -17,7 +17,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tranchebook.session import checkpointed
+from tranchebook.session import checkpointed, stored
 
 WINDOW = 8
 #: Least number of plain words in a window; fewer would fit any text of that form.
@@ -48,10 +48,13 @@ _APART = r"[^\p{L}\p{N}]+"
 
 
 def template(text: Column) -> Column:
-    """The text with numbers as 0, capitalised words as N and units as U."""
+    """The text with numbers as 0, capitalised words as N and units as U.
+
+    A unit is one only after a number: ``l`` and ``s`` are also words of their own, as in "l'eau".
+    """
     text = F.regexp_replace(text, r"\p{N}+", "0")
     text = F.regexp_replace(text, r"(?<!\p{L})\p{Lu}\p{L}*", "N")
-    return F.regexp_replace(text, rf"(?<!\p{{L}})(?:{_UNIT})(?!\p{{L}})", "U")
+    return F.regexp_replace(text, rf"(?<=0[^\p{{L}}\p{{N}}]{{0,3}})(?:{_UNIT})(?!\p{{L}})", "U")
 
 
 def _windows(words: str) -> Column:
@@ -98,7 +101,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
         hits = found if hits is None else hits.union(found)
     hits = checkpointed(hits)
 
-    matched = hits.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "window")).alias("found"))
+    # Read from a file, the matches have a known size: where they are few, they are broadcast and no text is shuffled.
+    matched = stored(hits.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "window")).alias("found")))
     values = (docs.withColumn("text_key", F.xxhash64("text")).join(matched, ["doc_id", "text_key"])
               .select("doc_id", F.split("text", _APART).alias("words"), "found")
               .select("doc_id", F.inline(F.transform("found", lambda f: F.struct(

@@ -269,7 +269,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, pa.schema(
                     [("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())]))
 
-    # One row per file, a few for each gigabyte, so one ordered window is small.
+    # One row per file, a few for each gigabyte, so one ordered window and its result are small.
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    placed = files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    starts = files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
+    # The files stay with the partitions that wrote them, so as many tasks read them.
+    return (files.select("path").join(F.broadcast(starts), "path").select("path", "start")
+            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))

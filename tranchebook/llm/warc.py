@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tranchebook.session import checkpoint_dir, checkpointed
+from tranchebook.session import checkpoint_dir, checkpointed, stored
 
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 8 << 10
@@ -316,14 +316,15 @@ def archive_pages(pages: DataFrame, least_bytes: int = 1000, id_column: str = "p
               .agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "record_id")).alias("stored"))
               .where("copies > 1").select("payload_digest", F.col("stored.record_id").alias("stored")))
     # Read from a file, the table has a known size: it is broadcast if small, and the pages are not shuffled.
-    shared.write.parquet(f"{folder}/shared")
-    shared = pages.sparkSession.read.parquet(f"{folder}/shared")
+    shared = stored(shared)
     refers_to = F.when((F.octet_length("payload") >= least_bytes) & (F.col("stored") != F.col("record_id")), F.col("stored"))
     files = write_archives(named.join(shared, "payload_digest", "left").withColumn("refers_to", refers_to), f"{folder}/warc")
     found = checkpointed(read_archives(checkpointed(files), payloads=False)
                          .withColumn("page_id", _page_id("record_id")).drop("payload"))
-    stored = found.where("record_type = 'response'").dropDuplicates(["record_id"]).select(
+    # Only revisits are joined: all others have no reference and would meet in one task.
+    responses = found.where("record_type = 'response'").dropDuplicates(["record_id"]).select(
         F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
-    return found.join(stored, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "b").alias("payload_bytes"), F.coalesce("d", "payload_digest").alias("payload_digest"),
-        "record_type", _page_id("refers_to").alias("refers_to"), "problem")
+    revisits = found.where("refers_to is not null").join(responses, "refers_to", "left").withColumns(
+        {"payload_bytes": F.col("b"), "payload_digest": F.coalesce("d", "payload_digest")})
+    return found.where("refers_to is null").unionByName(revisits.drop("b", "d")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", _page_id("refers_to").alias("refers_to"), "problem")

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 U64 = np.uint64
 BLOCK_BYTES = 1 << 20
@@ -173,3 +174,11 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(width):
         total = mix(total + words[i:i + count])
     return total
+
+
+def small_batches(spark: SparkSession, most: str = "8m") -> None:
+    """Have Spark hand texts to Python in batches of at most ``most`` bytes, for the rest of the session.
+
+    A worker holds its batch several times over, and very long texts fill the default batch of 64 MB.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
