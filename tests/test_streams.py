@@ -100,11 +100,11 @@ def test_running_activity_follows_revisions_and_repeated_batches(spark):
 
 
 def test_a_repeated_update_gives_the_same_state(spark, odd):
-    from tranchebook.plans.maintenance import current_state_table, merge_into_state
+    from tranchebook.plans.maintenance import write_update
     log = read_table(spark, odd, "security_txns")
     path = tempfile.mkdtemp(prefix="state-")
     for number, rows in enumerate([log.where("txn_num % 2 = 0"), log, log]):
-        merge_into_state(current_state_table(path), rows, min(number, 1))
+        write_update(rows, path, min(number, 1))
     same(SP.read_current_transactions(spark, path), jobs.current_transactions(spark, odd))
 
 

@@ -1,10 +1,10 @@
 """Upkeep of base tables: the current transaction state and input checks.
 
-The current state is a table keyed by transaction number (see
-:mod:`tranchebook.sources.keyed_tables`) with the latest version of every
-transaction, cancelled or not, so that a cancellation also outweighs older
-versions that arrive after it. Merging is idempotent: versions that come twice
-or late change nothing. Batch runs and streams merge with the same code.
+The current state is kept as updates, plain Parquet folders with the latest
+version that each of them brought of every transaction, cancelled or not.
+Reading takes the latest of all updates. So an update reads nothing that is
+there already, and repeating one, or versions that come twice or late,
+changes nothing. Batch runs and streams share this table.
 """
 
 from __future__ import annotations
@@ -13,44 +13,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tranchebook.operators import validation as V
 from tranchebook.operators.transactions import LOG_COLUMNS, latest_versions, live
-from tranchebook.sources.keyed_tables import PARTS, KeyedTable, newest_versions
 from tranchebook.sources.tables import read_attributes_raw, read_holdings, read_table, read_transactions
 
 LOG_SCHEMA = ("txn_num bigint, portfolio_code string, security_id string, tran_type string, description string, "
               "coupon_rate double, trade_date date, settle_date date, maturity_date date, quantity decimal(20,4), "
               "price double, cost_proceeds decimal(20,4), is_canceled boolean, last_update_ts timestamp")
-#: Numbers that follow each other share a part, so new transactions touch few parts.
-TXN_PART = f"pmod(txn_num div 100000, {PARTS})"
 
 
-def current_state_table(path: str) -> KeyedTable:
-    return KeyedTable(path.rstrip("/"), LOG_SCHEMA, TXN_PART)
+def updates(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of a table's updates, in order."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/update=*")
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place) or []
+    return sorted(int(status.getPath().getName().split("=")[1]) for status in found)
 
 
-def merge_into_state(table: KeyedTable, versions: DataFrame, number: int) -> None:
-    """Merge transaction versions into the current state as update ``number``."""
-    new = latest_versions(versions.select(*LOG_COLUMNS)).persist()
-    try:
-        if parts := table.parts_of(new):
-            old = table.read(versions.sparkSession, parts, before=number)
-            table.replace(latest_versions(old.unionByName(new)), parts, number)
-    finally:
-        new.unpersist()
+def write_update(versions: DataFrame, path: str, number: int) -> None:
+    """Add transaction versions to a table as update ``number``, replacing only an earlier try of it."""
+    latest_versions(versions).write.mode("overwrite").parquet(f"{path.rstrip('/')}/update={number}")
+
+
+def read_versions(spark: SparkSession, path: str, schema: str = LOG_SCHEMA) -> DataFrame:
+    """The latest version of every transaction among all updates, cancelled or not."""
+    if not updates(spark, path):
+        return spark.createDataFrame([], schema)
+    return latest_versions(spark.read.schema(schema).parquet(path)).select(*[c.split()[0] for c in schema.split(", ")])
 
 
 def read_current_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The transactions whose latest version isn't cancelled; an error where no state was written."""
-    table = current_state_table(state_dir)
-    if not newest_versions(spark, table.path):
+    if not updates(spark, state_dir):
         raise FileNotFoundError(f"no current transaction state under {state_dir}")
-    return live(table.read(spark))
+    return live(read_versions(spark, state_dir))
 
 
 def run_current_state(spark: SparkSession, input_dir: str, state_dir: str) -> int:
-    """Merge the transaction log into the current state; returns the number of the update."""
-    table = current_state_table(state_dir)
-    number = max(newest_versions(spark, table.path).values(), default=0) + 1
-    merge_into_state(table, read_transactions(spark, input_dir), number)
+    """Add what the transaction log has beyond the current state; returns the number of the update."""
+    known = read_versions(spark, state_dir).select("txn_num", "last_update_ts")
+    log = latest_versions(read_transactions(spark, input_dir).select(*LOG_COLUMNS))
+    number = max(updates(spark, state_dir), default=0) + 1
+    write_update(log.join(known, ["txn_num", "last_update_ts"], "left_anti"), state_dir, number)
     return number
 
 

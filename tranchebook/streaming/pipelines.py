@@ -8,8 +8,8 @@ micro-batch, so a restart after a stop neither loses nor repeats rows:
   whose commit log makes each batch land exactly once;
 * payload records land in one partition per batch id; a replayed batch
   rewrites its own partition with the same rows;
-* current transactions and running totals are merged into tables by key, a
-  numbered version for each batch.
+* transaction versions land in one folder per batch id; the latest of all, and
+  the totals over them, are worked out by the readers.
 
 The ``read_*`` functions turn a job's output folder into the current table.
 """
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tranchebook.functions.text import nan_to_null
-from tranchebook.operators.transactions import classify_type, late_bookings, latest_versions, live
-from tranchebook.plans.maintenance import TXN_PART, current_state_table, merge_into_state
+from tranchebook.operators.transactions import LOG_COLUMNS, classify_type, late_bookings, live
+from tranchebook.plans.maintenance import LOG_SCHEMA, read_versions, write_update
 from tranchebook.sources import payloads as P
-from tranchebook.sources.keyed_tables import PARTS, KeyedTable
 from tranchebook.sources.tables import PortfolioScope, table_path
 
 BATCH_COLUMN = "batch_id"
@@ -74,25 +73,27 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # --- current transaction state -------------------------------------------
 
+def _start_versions(log_stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_update(batch, table_dir, batch_id)
+
+    return _start(log_stream.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
 def start_current_transactions(log_stream: DataFrame, table_dir: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
     """Keep the latest version of every transaction from the log stream.
 
-    Each batch is merged into a table keyed by txn_num and rewrites only the
-    parts that it touches. The stream itself holds no state. Batches are
+    Each batch adds the latest versions that it brought; nothing written
+    before is read or changed, and the stream itself holds no state. Batches are
     numbered by the checkpoint, so a new checkpoint needs a new ``table_dir``.
     """
-    table = current_state_table(table_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_state(table, batch, batch_id)
-
-    return _start(log_stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return _start_versions(log_stream.select(*LOG_COLUMNS), table_dir, checkpoint, available_now)
 
 
 def read_current_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-state table: per txn_num its latest version, cancelled ones removed."""
-    return live(current_state_table(table_dir).read(spark))
+    """The current state: per txn_num its latest version, cancelled ones removed."""
+    return live(read_versions(spark, table_dir, LOG_SCHEMA))
 
 
 # --- saved feed responses -------------------------------------------------
@@ -148,65 +149,27 @@ def start_late_bookings(log_stream: DataFrame, table_dir: str, checkpoint: str,
 
 ACTIVITY_LOG = ("txn_num bigint, portfolio_code string, security_id string, tran_type string, "
                 "quantity decimal(20,4), is_canceled boolean, last_update_ts timestamp")
-ACTIVITY_TOTALS = ("security_id string, paydown_face decimal(30,4), sale_face decimal(30,4), "
-                   "purchase_face decimal(30,4), transactions bigint")
 FACES = {"paydown_face": ("Paydown", -1), "sale_face": ("SELL", 1), "purchase_face": ("BUY", 1)}
 
 
-def _contributions(versions: DataFrame, scope: PortfolioScope, sign: int) -> DataFrame:
-    """What each live transaction in scope adds to its security's totals, times ``sign``."""
-    kind = classify_type(F.col("tran_type"))
-    faces = [F.when((kind == code) & F.col("quantity").isNotNull(), F.col("quantity") * F.lit(sign * side))
-             .otherwise(F.lit(0)).cast("decimal(30,4)").alias(name) for name, (code, side) in FACES.items()]
-    return (live(versions).where(scope.in_scope(F.col("portfolio_code")) & F.col("security_id").isNotNull())
-            .select("security_id", *faces, F.lit(sign).cast("bigint").alias("transactions")))
-
-
-def _sums(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("security_id").agg(
-        *[F.sum(name).cast("decimal(30,4)").alias(name) for name in FACES], F.sum("transactions").alias("transactions"))
-
-
-def _activity_totals(table_dir: str) -> KeyedTable:
-    return KeyedTable(f"{table_dir}/totals", ACTIVITY_TOTALS, f"pmod(hash(security_id), {PARTS})")
-
-
 def start_security_activity(log_stream: DataFrame, scope: PortfolioScope, table_dir: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Keep paydown, sale and purchase face per security up to date from the log.
+    """Keep what is needed of the log for paydown, sale and purchase face per security.
 
-    For the transactions of a batch, the contribution of the version known so
-    far is taken off the totals and that of the latest version is added. Both
-    the versions and the totals are tables by key, of which a batch rewrites
-    the parts that it touches.
+    Each batch adds the latest versions that it brought, with the few columns
+    that count. Portfolios outside the scope become null, but their versions
+    stay: a transaction can leave the scope.
     """
-    known, totals = KeyedTable(f"{table_dir}/versions", ACTIVITY_LOG, TXN_PART), _activity_totals(table_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = latest_versions(batch).persist()
-        try:
-            parts = known.parts_of(new)
-            if not parts:
-                return
-            old = known.read(spark, parts, before=batch_id)
-            replaced = old.join(new.select("txn_num"), "txn_num", "left_semi")
-            change = _sums(_contributions(replaced, scope, -1).unionByName(
-                _contributions(latest_versions(replaced.unionByName(new)), scope, 1))).persist()
-            try:
-                if securities := totals.parts_of(change):
-                    before = totals.read(spark, securities, before=batch_id)
-                    totals.replace(_sums(before.unionByName(change)), securities, batch_id)
-            finally:
-                change.unpersist()
-            known.replace(latest_versions(old.unionByName(new)), parts, batch_id)
-        finally:
-            new.unpersist()
-
-    columns = [column.split()[0] for column in ACTIVITY_LOG.split(", ")]
-    return _start(log_stream.select(*columns).writeStream.foreachBatch(merge), checkpoint, available_now)
+    code = F.col("portfolio_code")
+    columns = [F.when(scope.in_scope(code), code).alias(c) if c == "portfolio_code" else F.col(c)
+               for c in (column.split()[0] for column in ACTIVITY_LOG.split(", "))]
+    return _start_versions(log_stream.select(*columns), table_dir, checkpoint, available_now)
 
 
 def read_security_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     """Totals of the securities that have a current transaction in scope."""
-    return _activity_totals(table_dir).read(spark).where("transactions > 0").select("security_id", *FACES)
+    current = live(read_versions(spark, table_dir, ACTIVITY_LOG)).where("portfolio_code is not null and security_id is not null")
+    kind = classify_type(F.col("tran_type"))
+    return current.groupBy("security_id").agg(*[
+        F.coalesce(F.sum(F.when(kind == code, F.col("quantity") * sign)), F.lit(0)).cast("decimal(30,4)").alias(name)
+        for name, (code, sign) in FACES.items()])
