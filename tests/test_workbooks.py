@@ -10,7 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tranchebook.sources.tables import MissingColumnError
-from tranchebook.sources.workbooks import read_workbooks, serial_date, typed
+from tranchebook import jobs
+from tranchebook.operators import report_sql
+from tranchebook.sources.workbooks import load_transactions, read_workbooks, serial_date, typed
+
+from .compare import assert_same, duck
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -108,3 +112,37 @@ def test_missing_column_names_the_file(spark, folder):
     with pytest.raises(Exception, match="Yield"):
         read_workbooks(spark, folder, "Holdings", ["CUSIP", "Yield"]).collect()
     assert issubclass(MissingColumnError, ValueError)
+
+
+def test_missing_sheet_names_the_file(spark, folder):
+    with pytest.raises(Exception, match="b.xlsx has no sheet 'Other'"):
+        read_workbooks(spark, folder, "Other", ["x"]).collect()
+
+
+def test_delivered_transactions_are_typed(spark, tmp_path):
+    header = ["Broker", "Cost Proceeds ", "Price", "Quantity", "Maturity Date", "Settle Date", "Trade Date", "Coupon Rate",
+              " Security Description", "Tran Type", "Security ID", "Portfolio"]
+    write_workbook(tmp_path / "t.xlsx", {"Notes": [["x"]], "Security Transactions": [
+        header, [None, 99.5, 98.25, -10, 47498, 46000, 45999, 4.5, " A & B ", ("inline", "SELL"), "0012", "N/A"],
+        ["only a broker"], [None] * 12]})
+    df = spark.createDataFrame([(7, "transactions", None, "t.xlsx", bytearray((tmp_path / "t.xlsx").read_bytes()))],
+                               "workbook_id bigint, extract string, as_of_date date, file_name string, content binary")
+    rows = sorted(load_transactions(df).collect(), key=lambda r: r.security_id or "")
+    assert [None if x is None else str(x) for x in rows[1]] == [
+        "7", None, None, "0012", "SELL", " A & B ", "4.5", "2025-12-08", "2025-12-09", "2030-01-15", "-10.0000", "98.25", "99.5000"]
+    assert len(rows) == 2 and set(rows[0][1:]) == {None}
+
+
+def test_report_from_workbooks_equals_its_sql(spark, data_root):
+    """The report's SQL over the delivered lines, each transaction as its own only version."""
+    base = f"{data_root}/sf0.01"
+    con = duck(base)
+    lines = {"holdings": jobs.load_holdings_workbooks(spark, base), "security_txns": jobs.load_transaction_workbooks(spark, base)}
+    for name, df in lines.items():
+        delivered = df.where("as_of_date = DATE '2025-12-31'").toArrow()
+        extra = "" if name == "holdings" else """, row_number() OVER () AS txn_num, false AS is_canceled,
+            TIMESTAMP '2026-01-01' AS last_update_ts"""
+        coupon = "REPLACE (CAST(coupon_rate AS VARCHAR) AS coupon_rate)" if name == "holdings" else ""
+        con.register(f"delivered_{name}", delivered)
+        con.execute(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * {coupon}{extra} FROM delivered_{name}")
+    assert_same(jobs.report_from_workbooks(spark, base), con, report_sql.PORTFOLIO_REPORT_CORE_SQL)

@@ -37,6 +37,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--state", help="read the maintained current transaction state from this folder")
     r.add_argument("--selection", help="report one portfolio label instead of all portfolios")
     r.add_argument("--every-selection", action="store_true", help="also publish the report of each portfolio label")
+    r.add_argument("--workbooks", action="store_true", help="take holdings and transactions from the delivered spreadsheets")
     r.add_argument("--attributes-csv", help="take the security attributes from this CSV file")
     r.add_argument("--layouts", type=json.loads, metavar="JSON",
                    help="also publish sections with these columns, such as {\"holdings\": [\"security_id\", ...]}")
@@ -63,7 +64,8 @@ def main(argv=None) -> int:
     if args.command == "report":
         run_report(spark, args.report_name, args.report_date, args.input, args.output,
                    current_state_dir=args.state, selection=args.selection, attributes_csv=args.attributes_csv,
-                   layouts=args.layouts, every_selection=args.every_selection)
+                   layouts=args.layouts, every_selection=args.every_selection,
+                   from_workbooks=args.workbooks)
     elif args.command == "enrich":
         print(run_enrich_requests(spark, args.report_date, args.input, args.output,
                                   requests_csv=args.requests_csv, responses=args.responses))

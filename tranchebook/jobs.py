@@ -35,10 +35,11 @@ from tranchebook.operators.master import (
     resolve_ratings as _resolve_ratings,
     unmatched_securities as _unmatched_securities,
 )
-from tranchebook.plans.report import ReportInputs, build_report
+from tranchebook.plans.report import ReportInputs, build_report, workbook_inputs
 from tranchebook.operators.ordering import in_display_order
 from tranchebook.sources import payloads as P
 from tranchebook.sources.attributes import scan_attributes as _scan_attributes
+from tranchebook.sources import workbooks as W
 from tranchebook.sources.feed_files import transactions_from_json
 from tranchebook.sources.tables import (
     load_scope,
@@ -497,3 +498,20 @@ def position_rollforward(spark: SparkSession, base_dir: str, start=PREVIOUS_MONT
 def latest_feed_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The position records of each date's latest usable feed response."""
     return P.latest_feed_snapshot(read_payloads(spark, base_dir))
+
+
+def load_holdings_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All delivered holdings spreadsheets as one typed table."""
+    return W.load_holdings(read_table(spark, base_dir, "holdings_workbooks"))
+
+
+def load_transaction_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All delivered transaction spreadsheets as one typed table."""
+    return W.load_transactions(read_table(spark, base_dir, "holdings_workbooks"))
+
+
+def report_from_workbooks(spark: SparkSession, base_dir: str, report_date=DEFAULT_REPORT_DATE,
+                          preset: str = "core") -> DataFrame:
+    """The stacked report from the spreadsheets delivered for the report date."""
+    inputs, current = workbook_inputs(spark, base_dir, as_date(report_date))
+    return build_report(inputs, as_date(report_date), preset_config(preset), current=current).stacked

@@ -42,15 +42,18 @@ from tranchebook.operators.transactions import current_transactions, report_tran
 from tranchebook.plans.maintenance import read_current_state
 from tranchebook.sources.attributes import scan_attributes
 from tranchebook.sources.csv_files import read_attributes_csv
+from tranchebook.sources.workbooks import load_holdings, load_transactions
 from tranchebook.sources.tables import (
     PortfolioScope,
     load_scope,
     read_attributes_raw,
     read_holdings,
     read_portfolio_map,
+    read_table,
     read_transactions,
     require_columns,
 )
+from tranchebook.session import stored
 
 
 @dataclass
@@ -79,6 +82,20 @@ class ReportInputs:
         )
 
 
+def workbook_inputs(spark: SparkSession, base_dir: str, report_date: dt.date,
+                    attributes_csv: str | None = None) -> tuple[ReportInputs, DataFrame]:
+    """Report inputs from the spreadsheets delivered for a date, and their transactions.
+
+    The delivered transactions have neither versions nor cancellations, so
+    they are the current state as they are. Lines are read once and stored:
+    the report uses them in several places.
+    """
+    files = read_table(spark, base_dir, "holdings_workbooks").where(F.col("as_of_date") == F.lit(report_date))
+    holdings, transactions = stored(load_holdings(files)), stored(load_transactions(files))
+    raw = read_attributes_csv(spark, attributes_csv) if attributes_csv else read_attributes_raw(spark, base_dir)
+    return ReportInputs(holdings, transactions, scan_attributes(raw), read_portfolio_map(spark, base_dir)), transactions
+
+
 SECTION_NAMES = ("manager", "paydown", "sale", "purchase", "holdings")
 
 
@@ -186,7 +203,8 @@ def write_sections(stacked: DataFrame, path: str, day: dt.date) -> None:
 def run_report(spark: SparkSession, report_name: str, report_date, input_dir: str, output_dir: str,
                config: ReportConfig | None = None, current_state_dir: str | None = None,
                selection: str | None = None, attributes_csv: str | None = None,
-               layouts: dict[str, list[str]] | None = None, every_selection: bool = False) -> Report:
+               layouts: dict[str, list[str]] | None = None, every_selection: bool = False,
+               from_workbooks: bool = False) -> Report:
     """Build and publish one monthly report.
 
     ``report_name`` is a preset name (``core``, ``wide``, ``dated``) or the
@@ -205,6 +223,8 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
       and ``selection``: the report for all portfolios and for each label.
 
     ``attributes_csv`` names a CSV file to take the security attributes from.
+    With ``from_workbooks``, holdings and transactions come from the
+    spreadsheets delivered for the report date.
 
     Only the report date is replaced, and as a whole. The current transaction
     state and the positions feed several outputs, so they are persisted for
@@ -218,11 +238,17 @@ def run_report(spark: SparkSession, report_name: str, report_date, input_dir: st
     if selection is not None:
         config = replace(config, selection=selection)
     report_date = as_date(report_date)
-    inputs = ReportInputs.from_dir(spark, input_dir, attributes_csv)
+    delivered = None
+    if from_workbooks:
+        inputs, delivered = workbook_inputs(spark, input_dir, report_date, attributes_csv)
+    else:
+        inputs = ReportInputs.from_dir(spark, input_dir, attributes_csv)
     scope = load_scope(inputs.portfolio_map, config.preset)
     if config.selection not in (ALL_PORTFOLIOS, *scope.label_names):
         raise ValueError(f"no portfolio label {config.selection!r} in preset {config.preset!r}: {scope.label_names}")
-    if current_state_dir is not None:
+    if delivered is not None:
+        current = delivered
+    elif current_state_dir is not None:
         current = read_current_state(spark, current_state_dir)
     else:
         current = current_transactions(inputs.transactions)
