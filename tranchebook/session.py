@@ -34,16 +34,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate data, named by ``spark.checkpoint.dir``.
 
-    Where the session names none, a folder inside the warehouse is used: the
-    warehouse, too, is shared by all executors, so nothing is ever kept on
-    the disk of one machine.
+    Where the session names none, a folder inside the warehouse is used. On a
+    cluster this must be a shared one: a warehouse on the disk of one machine,
+    which is Spark's default, is an error there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = f"{warehouse}/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
