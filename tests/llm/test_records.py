@@ -1,5 +1,6 @@
 """URL rules, reply trees and vector links against direct computation. All rows are made up."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -42,6 +43,23 @@ def test_turns_read_back(turns):
     assert [reply_trees.unescape(text[a:b]) for a, b in spans] == [t for r, t in turns if r == "assistant"]
 
 
+def test_digests_of_formatted_conversations(spark):
+    """Made-up chats, read back from their formatted text, against digests of the rows themselves."""
+    mark = "\\### Assistant: </turn> ok"
+    rows = [(1, 2, "assistant", "two"), (1, 1, "user", None), (1, 3, "assistant", ""), (2, 1, "user", mark), (2, 2, "assistant", mark),
+            (2, 3, "system", "é\n</turn>\n"), (2, 4, "assistant", mark * 3), (3, 1, "user", "x" * 200_000)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(3)
+    got = {r.conv_id: r for r in reply_trees.conversation_digests(df).collect()}
+    assert set(got) == {1, 2, 3}
+    for conv, row in got.items():
+        turns = [(role, text or "") for c, _, role, text in sorted(rows, key=lambda r: r[:2]) if c == conv]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        assert row.n_turns == len(turns)
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
+        assert (row.loss_chars, row.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert row.formatted_chars >= sum(len(r) + len(t) for r, t in turns)
+
+
 def test_branches_of_reply_trees(spark):
     rows = [(1, None, "user", "q", 0.0), (2, 1, "assistant", "bad", -1.0), (3, 1, "assistant", "good", 2.0),
             (4, 3, "user", None, None), (5, 3, "user", "more", 1.0), (6, 5, None, "end", 0.0), (7, 99, "user", "lost", 0.0),
