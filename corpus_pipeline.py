@@ -20,8 +20,12 @@ from tranchebook.session import checkpoint_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language can't be told."""
-    return docs.where(language(F.col("text"), learn_profiles(docs))["accepted"])
+    """Drop documents without letters and those whose language can't be told.
+
+    Where no document has a language to learn from, all are kept.
+    """
+    profiles = learn_profiles(docs)
+    return docs.where(language(F.col("text"), profiles)["accepted"]) if profiles else docs
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
