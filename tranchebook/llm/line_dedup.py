@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tranchebook.session import checkpointed
@@ -32,16 +32,12 @@ SHARED_SEGMENTS = 15
 SLOTS = 1 << 20
 
 
-def _start(length: Column, number: int, segments: int) -> Column:
-    """Start (from 0) of a segment; the last ones take the odd characters."""
-    return F.floor(length / segments).cast("int") * number + F.greatest(F.lit(0), length % segments - (segments - number))
+def _remains(edits: int, segments: int) -> list[tuple[int, tuple[tuple[int, int, int], ...]]]:
+    """What edits in ``edits`` of the segments can leave of a line.
 
-
-def _keys(line: Column, length: Column, edits: int, segments: int) -> Column:
-    """Hashes of what edits in ``edits`` of the segments would leave, as structs of ``key`` and ``own``.
-
-    Own keys are made of the line's own segments. The others are made of the
-    substrings that equal another line's segments if the edits moved them.
+    Each is the number of characters by which the other line is shorter, and
+    the runs of segments left: their first, the one after their last, and the
+    number of characters by which the edits before moved them.
     """
     found = set()
     for less, touched, moves in product(range(edits + 1), combinations(range(segments), edits),
@@ -54,16 +50,36 @@ def _keys(line: Column, length: Column, edits: int, segments: int) -> Column:
                 runs.append((begin, end, shift))
             begin, shift = end + 1, shift + move
         found.add((less, tuple(runs)))
-    keys = []
-    for less, runs in sorted(found):
-        size = length - less
-        places = [(_start(size, a, segments) + shift, _start(size, b, segments) + shift) for a, b, shift in runs]
-        inside = (places[0][0] >= 0) & (places[-1][1] <= length)
-        name = F.lit(" ".join(f"{a}-{b}" for a, b, _ in runs))
-        key = F.xxhash64(size, name, *[F.substring(line, a + 1, b - a) for a, b in places])
+    return sorted(found)
+
+
+def _keys(lines: DataFrame, edits: int, segments: int) -> DataFrame:
+    """Hashes of all that edits in ``edits`` of the segments would leave of each line.
+
+    Own keys are made of the line's own segments. The others are made of the
+    substrings that equal another line's segments if the edits moved them.
+    Returns ``line_key``, ``key`` and ``own``.
+    """
+    def start(segment: str) -> str:
+        """Start (from 0) of a segment; the last ones take the odd characters."""
+        return f"cast(size div {segments} * {segment} + greatest(0, size % {segments} - {segments} + {segment}) as int)"
+
+    rows = []
+    for less, runs in _remains(edits, segments):
+        name = " ".join(f"{a}-{b}" for a, b, _ in runs)
         own = less == 0 and not any(shift for *_, shift in runs)
-        keys.append(F.struct(F.when(inside, key).alias("key"), F.lit(own).alias("own")))
-    return F.array(*keys)
+        # Fewer runs are filled up with empty ones.
+        places = [x for run in (*runs, *[(0, 0, 0)] * (edits + 1 - len(runs))) for x in run]
+        rows.append(f"struct({less}, '{name}', {str(own).lower()}, {', '.join(map(str, places))})")
+    columns = [f"{x}{i}" for i in range(edits + 1) for x in ("first", "after", "shift")]
+    # One row for each remainder keeps the expression below short enough to be compiled.
+    cut = (lines.selectExpr("line_key", "line", f"inline(array({', '.join(rows)})) as (less, name, own, {', '.join(columns)})")
+           .withColumn("size", F.length("line") - F.col("less"))
+           .selectExpr("line_key", "line", "name", "own", "size",
+                       *[f"{start(f'{x}{i}')} + shift{i} as {x}{i}" for i in range(edits + 1) for x in ("first", "after")]))
+    inside = " and ".join(f"first{i} >= 0 and after{i} <= length(line)" for i in range(edits + 1))
+    parts = ", ".join(f"substring(line, first{i} + 1, after{i} - first{i})" for i in range(edits + 1))
+    return cut.where(inside).selectExpr("line_key", f"xxhash64(size, name, {parts}) as key", "own")
 
 
 def _perhaps_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -81,11 +97,7 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     ``lines`` has ``line_key``, a hash of the line, and ``line``; repeated rows
     count once. Returns ``a`` and ``b``, the keys of both lines, a < b.
     """
-    def keys(of: DataFrame, segments: int) -> DataFrame:
-        return (of.select("line_key", F.explode(_keys(F.col("line"), F.length("line"), edits, segments)).alias("k"))
-                .select("line_key", "k.key", "k.own").where("key is not null"))
-
-    coarse = keys(lines, edits + 1)
+    coarse = _keys(lines, edits, edits + 1)
     shared = checkpointed(coarse.groupBy("key")
                           .agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.max("own").alias("own"))
                           .where("low <> high and own").select("key"))
@@ -94,7 +106,7 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     texts = checkpointed(_perhaps_among(lines, sharing, "line_key").dropDuplicates(["line_key"])
                          .join(sharing, "line_key", "left_semi").select("line_key", "line"))
 
-    fine = checkpointed(keys(texts, edits + max(SHARED_SEGMENTS // edits ** 2, 1) if edits else 1).distinct())
+    fine = checkpointed(_keys(texts, edits, edits + max(SHARED_SEGMENTS // edits ** 2, 1) if edits else 1).distinct())
     met = (fine.where("own").select("key", F.col("line_key").alias("a"))
            .join(fine.select("key", F.col("line_key").alias("b")), "key").where("a <> b")
            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
