@@ -149,6 +149,15 @@ def test_repeated_lines_go(spark):
                      None: (rows[5][1], 0), 6: (rows[6][1], 0), 7: ("Yes.", 0)}
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_near_lines_equal_brute_force(spark, edits):
     rng = random.Random(edits)
@@ -161,13 +170,6 @@ def test_near_lines_equal_brute_force(spark, edits):
                 new[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "y"])
             lines.add("".join(new))
 
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
     lines = sorted(lines)
     df = spark.createDataFrame([*enumerate(lines), (0, lines[0])], "line_key long, line string")
     want = {(a, b) for b in range(len(lines)) for a in range(b) if distance(lines[a], lines[b]) <= edits}
@@ -175,6 +177,29 @@ def test_near_lines_equal_brute_force(spark, edits):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_long_lines_may_differ_in_a_word(spark):
+    rng = random.Random(3)
+    words = LANGUAGES[sorted(LANGUAGES)[0]]
+    lines = set()
+    for size in (14, 15, 16, 17, 30, 60):
+        line = [rng.choice(words) for _ in range(size)]
+        lines.add(" ".join(line))
+        for _ in range(15):
+            new, at = list(line), rng.randrange(size)
+            new[at:at + 1] = rng.choice([["xyz"], [], [new[at], "q"], [new[at][:1], new[at][1:]], [new[at] + "s"], ["a", "longer", "change"]])
+            lines.add(" ".join(new))
+    lines = sorted(lines)
+    got = {tuple(r) for r in near_lines(spark.createDataFrame([*enumerate(lines)], "line_key long, line string"), 1).collect()}
+    for b in range(len(lines)):
+        for a in range(b):
+            one, two = lines[a].split(" "), lines[b].split(" ")
+            permitted = max(1, min(len(lines[a]), len(lines[b])) // 20) if min(len(one), len(two)) >= 16 else 1
+            if distance(lines[a], lines[b]) > permitted:
+                assert (a, b) not in got
+            elif distance(one, two) <= 1 or distance(lines[a], lines[b]) <= 1:
+                assert (a, b) in got, (lines[a], lines[b])
+
+
 def test_benchmark_items_with_other_values(spark):
     item = ("Anna buys 12 apples for 3 dollars each at the small market near the old bridge, then Anna gives 5 of "
             "them to her brother who walks home along the river")

@@ -1,11 +1,13 @@
 """Removal of lines that repeat, exactly or with a few edits, across documents.
 
-Near repeats are found by segments. A line of n characters is cut into one
-segment more than the permitted number of edits. Edits can touch all segments
-but one, so a line within that many edits holds one of the segments whole, at
-a place that differs by few characters. Segments are indexed by line length,
-number and content; every line looks up the substrings it could share with
-lines of its own length and a little shorter.
+Near repeats are found by segments. Permitted edits grow with the line: a short
+line may differ in single characters, a long one in whole words, so it is taken
+as a sequence of words. A line is cut into one segment more than the permitted
+number of edits. Edits can touch all segments but one, so a line within that
+many edits holds one of the segments whole, at a place that differs by few
+characters or words. Segments are indexed by line length, number and content;
+every line looks up the substrings it could share with lines of its own length
+and a little shorter.
 
 Many variants of one line share such a segment. Lines that share one are
 therefore not paired yet but cut again, into many short segments, of which
@@ -26,6 +28,10 @@ from pyspark.sql import functions as F
 from tranchebook.session import checkpointed
 
 LEAST_CHARS = 20
+#: Lines with so many words may differ in words, others in characters.
+LONG_WORDS = 16
+#: Long lines may differ in one of so many characters.
+CHARS_AN_EDIT = 20
 #: Short segments that lines within one edit share. More edits share fewer, as the ways to place them multiply.
 SHARED_SEGMENTS = 15
 #: Most numbers that are sent to every task to leave out rows early.
@@ -35,9 +41,9 @@ SLOTS = 1 << 20
 def _remains(edits: int, segments: int) -> list[tuple[int, tuple[tuple[int, int, int], ...]]]:
     """What edits in ``edits`` of the segments can leave of a line.
 
-    Each is the number of characters by which the other line is shorter, and
-    the runs of segments left: their first, the one after their last, and the
-    number of characters by which the edits before moved them.
+    Each is the number of characters (or words) by which the other line is
+    shorter, and the runs of segments left: their first, the one after their
+    last, and the number of characters by which the edits before moved them.
     """
     found = set()
     for less, touched, moves in product(range(edits + 1), combinations(range(segments), edits),
@@ -58,10 +64,12 @@ def _keys(lines: DataFrame, edits: int, segments: int) -> DataFrame:
 
     Own keys are made of the line's own segments. The others are made of the
     substrings that equal another line's segments if the edits moved them.
+    Lines of ``LONG_WORDS`` words count as long and as short ones, so that a
+    blank more or less doesn't part them from shorter lines.
     Returns ``line_key``, ``key`` and ``own``.
     """
     def start(segment: str) -> str:
-        """Start (from 0) of a segment; the last ones take the odd characters."""
+        """Start (from 0) of a segment; the last ones take the odd characters or words."""
         return f"cast(size div {segments} * {segment} + greatest(0, size % {segments} - {segments} + {segment}) as int)"
 
     rows = []
@@ -73,13 +81,21 @@ def _keys(lines: DataFrame, edits: int, segments: int) -> DataFrame:
         rows.append(f"struct({less}, '{name}', {str(own).lower()}, {', '.join(map(str, places))})")
     columns = [f"{x}{i}" for i in range(edits + 1) for x in ("first", "after", "shift")]
     # One row for each remainder keeps the expression below short enough to be compiled.
-    cut = (lines.selectExpr("line_key", "line", f"inline(array({', '.join(rows)})) as (less, name, own, {', '.join(columns)})")
-           .withColumn("size", F.length("line") - F.col("less"))
-           .selectExpr("line_key", "line", "name", "own", "size",
+    words = F.split("line", " ")
+    cut = (lines.select("line_key", "line", F.explode(F.when(F.size(words) < LONG_WORDS, F.array(F.lit(False)))
+                                                      .when(F.size(words) > LONG_WORDS, F.array(F.lit(True)))
+                                                      .otherwise(F.array(F.lit(False), F.lit(True)))).alias("long"))
+           .select("line_key", "line", F.when(F.col("long"), words).alias("words"))
+           .selectExpr("line_key", "line", "words", "if(words is null, length(line), size(words)) as length",
+                       f"inline(array({', '.join(rows)})) as (less, name, own, {', '.join(columns)})")
+           .withColumn("size", F.col("length") - F.col("less"))
+           .selectExpr("line_key", "line", "words", "length", "name", "own", "size",
                        *[f"{start(f'{x}{i}')} + shift{i} as {x}{i}" for i in range(edits + 1) for x in ("first", "after")]))
-    inside = " and ".join(f"first{i} >= 0 and after{i} <= length(line)" for i in range(edits + 1))
-    parts = ", ".join(f"substring(line, first{i} + 1, after{i} - first{i})" for i in range(edits + 1))
-    return cut.where(inside).selectExpr("line_key", f"xxhash64(size, name, {parts}) as key", "own")
+    inside = " and ".join(f"first{i} >= 0 and after{i} <= length" for i in range(edits + 1))
+    characters, in_words = (", ".join(f"{part}, first{i} + 1, after{i} - first{i})" for i in range(edits + 1))
+                            for part in ("substring(line", "slice(words"))
+    return cut.where(inside).selectExpr(
+        "line_key", f"if(words is null, xxhash64(size, name, {characters}), xxhash64(size, name, {in_words})) as key", "own")
 
 
 def _perhaps_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -94,6 +110,11 @@ def _perhaps_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs of different lines within ``edits`` edits of each other.
 
+    Edits insert, delete or replace a character. If both lines have at least
+    ``LONG_WORDS`` words, an edit may concern a whole word, as long as at most
+    one in ``CHARS_AN_EDIT`` characters of the shorter line changes. All such
+    pairs are found, and some that change no more characters but in more words.
+
     ``lines`` has ``line_key``, a hash of the line, and ``line``; repeated rows
     count once. Returns ``a`` and ``b``, the keys of both lines, a < b.
     """
@@ -111,7 +132,8 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
            .join(fine.select("key", F.col("line_key").alias("b")), "key").where("a <> b")
            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return (met.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-            .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
+            .where(f"""levenshtein(line_a, line_b, if(least(size(split(line_a, ' ')), size(split(line_b, ' '))) >= {LONG_WORDS},
+                greatest({edits}, least(length(line_a), length(line_b)) div {CHARS_AN_EDIT}), {edits})) >= 0""").select("a", "b"))
 
 
 def repeated_lines(documents: DataFrame, edits: int = 1, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -146,8 +168,8 @@ def remove_repeated_lines(documents: DataFrame, edits: int = 1, least_chars: int
     """The documents without lines that an earlier line already has.
 
     A line goes if an earlier one, by document id and place, equals it or is
-    within ``edits`` edits (inserted, deleted or changed characters), blanks at
-    its ends aside. Lines under ``least_chars`` characters stay: headings and
+    within ``edits`` edits, blanks at its ends aside: inserted, deleted or
+    changed characters of short lines and words of long ones (``near_lines``). Lines under ``least_chars`` characters stay: headings and
     single words repeat by nature.
 
     Returns all rows and columns with the shortened text, and ``lines_removed``.
