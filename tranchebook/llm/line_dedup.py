@@ -107,6 +107,27 @@ def _perhaps_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame
     return rows.join(F.broadcast(slots), F.pmod(column, F.lit(SLOTS)) == F.col("slot"), "left_semi")
 
 
+def _meeting(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
+    """The keys under which near lines meet, and the texts of the lines that have such keys."""
+    coarse = _keys(lines, edits, edits + 1)
+    shared = checkpointed(coarse.groupBy("key")
+                          .agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.max("own").alias("own"))
+                          .where("low <> high and own").select("key"))
+    sharing = checkpointed(_perhaps_among(coarse.select("line_key", "key"), shared, "key").distinct()
+                           .join(shared, "key", "left_semi").select("line_key").distinct())
+    texts = checkpointed(_perhaps_among(lines, sharing, "line_key").dropDuplicates(["line_key"])
+                         .join(sharing, "line_key", "left_semi").select("line_key", "line"))
+
+    return checkpointed(_keys(texts, edits, edits + max(SHARED_SEGMENTS // edits ** 2, 1) if edits else 1).distinct()), texts
+
+
+def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` of which the edit distance is permitted."""
+    return (pairs.distinct().join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+            .where(f"""levenshtein(line_a, line_b, if(least(size(split(line_a, ' ')), size(split(line_b, ' '))) >= {LONG_WORDS},
+                greatest({edits}, least(length(line_a), length(line_b)) div {CHARS_AN_EDIT}), {edits})) >= 0""").select("a", "b"))
+
+
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs of different lines within ``edits`` edits of each other.
 
@@ -118,22 +139,33 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     ``lines`` has ``line_key``, a hash of the line, and ``line``; repeated rows
     count once. Returns ``a`` and ``b``, the keys of both lines, a < b.
     """
-    coarse = _keys(lines, edits, edits + 1)
-    shared = checkpointed(coarse.groupBy("key")
-                          .agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.max("own").alias("own"))
-                          .where("low <> high and own").select("key"))
-    sharing = checkpointed(_perhaps_among(coarse.select("line_key", "key"), shared, "key").distinct()
-                           .join(shared, "key", "left_semi").select("line_key").distinct())
-    texts = checkpointed(_perhaps_among(lines, sharing, "line_key").dropDuplicates(["line_key"])
-                         .join(sharing, "line_key", "left_semi").select("line_key", "line"))
-
-    fine = checkpointed(_keys(texts, edits, edits + max(SHARED_SEGMENTS // edits ** 2, 1) if edits else 1).distinct())
+    fine, texts = _meeting(lines, edits)
     met = (fine.where("own").select("key", F.col("line_key").alias("a"))
            .join(fine.select("key", F.col("line_key").alias("b")), "key").where("a <> b")
-           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return (met.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-            .where(f"""levenshtein(line_a, line_b, if(least(size(split(line_a, ' ')), size(split(line_b, ' '))) >= {LONG_WORDS},
-                greatest({edits}, least(length(line_a), length(line_b)) div {CHARS_AN_EDIT}), {edits})) >= 0""").select("a", "b"))
+           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    return _near(met, texts, edits)
+
+
+def later_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """The ``line_key`` of every line with an earlier one within ``edits`` edits (see ``near_lines``).
+
+    ``firsts`` has the place ``first`` of each line. Many variants of a line meet
+    under one key. Each is compared with the first of them, and only lines that
+    aren't near that one with all earlier lines.
+    """
+    fine, texts = _meeting(lines, edits)
+    placed = checkpointed(fine.join(firsts.select("line_key", "first"), "line_key"))
+
+    def later(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.where("x <> y").selectExpr("if(first_x < first_y, x, y) as a", "if(first_x < first_y, y, x) as b")
+        return _near(ordered, texts, edits).select(F.col("b").alias("line_key")).distinct()
+
+    leaders = placed.where("own").groupBy("key").agg(F.min_by("line_key", "first").alias("x"), F.min("first").alias("first_x"))
+    gone = checkpointed(later(leaders.join(placed.selectExpr("key", "line_key as y", "first as first_y"), "key")))
+    left = placed.join(gone, "line_key", "left_anti").selectExpr("key", "line_key as y", "first as first_y", "own as own_y")
+    others = (left.join(placed.selectExpr("key", "line_key as x", "first as first_x", "own as own_x"), "key")
+              .where("first_x < first_y and (own_x or own_y)"))
+    return gone.union(later(others))
 
 
 def repeated_lines(documents: DataFrame, edits: int = 1, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -149,12 +181,8 @@ def repeated_lines(documents: DataFrame, edits: int = 1, least_chars: int = LEAS
              .where(F.length("line") >= least_chars))
     order = F.struct("doc_id", "document_key", "place")
     firsts = checkpointed(lines.groupBy("line_key").agg(F.min(order).alias("first"), F.count("*").alias("n")))
-    near = near_lines(lines.select("line_key", "line"), edits)
     # Of two near lines the one that begins later goes, everywhere.
-    one, two = (firsts.select(F.col("line_key").alias(k), F.col("first").alias(f"first_{k}")) for k in "ab")
-    later = (near.join(one, "a").join(two, "b")
-             .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line_key"))
-             .distinct().withColumn("near", F.lit(True)))
+    later = later_lines(lines.select("line_key", "line"), firsts, edits).withColumn("near", F.lit(True))
     judged = checkpointed(firsts.join(later, "line_key", "left").where("n > 1 or near")
                           .select("line_key", F.when(F.col("near").isNull(), F.col("first")).alias("kept")))
     return (_perhaps_among(lines.select("line_key", "document_key", "place", order.alias("here")), judged, "line_key")
