@@ -137,6 +137,28 @@ def test_token_files_equal_direct_encoding(spark, tmp_path):
         start += row.n_tokens
 
 
+def test_words_are_encoded_right_after_others_were_forgotten(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHE_WORDS", 6)
+    encode = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in ["one two, three", "two, one four's", "one five six 7", "seven one two,", "eight nine", "one four's J\u030c ten",
+                 "a b c d e f g", "a b c d e f g", "one a b"]:
+        assert encode(pa.array([text]))[0].tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_later_tasks_know_the_words_of_earlier_ones(spark, tmp_path):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(spark.createDataFrame([(i, "some words") for i in range(100)], "doc_id long, text string"),
+                                  tmp_path.as_uri(), file, end_id=1).collect()
+
+    def known(batches):
+        import sys
+        for _ in batches:
+            encoders = sys.modules["tranchebook.llm.token_files"]._ENCODERS if "tranchebook.llm.token_files" in sys.modules else {}
+            yield pa.RecordBatch.from_pydict({"n": [sum(len(e.keys) for e in encoders.values())]})
+
+    assert max(r.n for r in spark.range(0, 16, 1, 16).mapInArrow(known, "n long").collect()) >= 2
+
+
 def test_repeated_lines_go(spark):
     long = "A made-up line that is long enough to count"
     rows = [(1, f"{long}\nunique line number one of this text"), (2, f"  {long} \nYes.\nYes."), (3, long.replace("is", "iz")),

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tranchebook.llm.words import U64, distinct, slices, text_buffer, word_hashes, word_spans
+from tranchebook.llm.words import U64, mix, numbered, slices, text_buffer, word_hashes, word_spans
 
 MAGIC = b"TPL1"
 CHUNK_IDS = 1 << 17
@@ -150,20 +150,37 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.bar = self.tokenizer.encode("|", add_special_tokens=False).ids
-        self.forget()
-
-    def forget(self) -> None:
+        # Which ids end a word, where the tokenizer has own ids for that.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False) if suffix else {}
+        self.last = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.keys, self.starts, self.sizes = np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids, self.again = np.zeros(0, np.uint32), np.zeros(0, bool)
+
+    def _keep(self, kept: np.ndarray) -> None:
+        """Forget all words but those marked."""
+        self.keys, starts, self.sizes = self.keys[kept], self.starts[kept], self.sizes[kept]
+        self.ids, self.starts = _gather(self.ids, starts, self.sizes)
+        self.again = np.zeros(len(self.keys), bool)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and the number of ids of each word.
 
-        Words are encoded many at a time with a bar between them, or one by one where a word holds a bar itself.
+        Words are encoded many at a time. Those of letters only are told apart by the ids that end a word,
+        others by a bar between them, or they are encoded one by one where a word holds a bar itself.
         """
         ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for start in range(0, len(words), WORDS_AT_ONCE):
             part = words[start:start + WORDS_AT_ONCE]
+            if "".join(part).isalpha():
+                found = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
+                last = np.flatnonzero(self.last[found])
+                # Every word has such an id, so with as many ids as words each has one.
+                if len(last) == len(part) and last[-1] == len(found) - 1:
+                    ids.append(found)
+                    sizes.append(np.diff(last, prepend=-1))
+                    continue
             text = " | ".join([*part, ""])
             if len(self.bar) == 1 and text.count("|") == len(part):
                 found = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
@@ -176,41 +193,65 @@ class WordEncoder:
                 sizes.append(np.array([len(x) for x in alone], np.int64))
         return np.concatenate(ids), np.concatenate(sizes)
 
-    def learn(self, column: pa.Array, words: np.ndarray) -> None:
-        """Look up the ids of the column's words that are not known yet."""
-        first, _ = distinct(words)
-        at = np.minimum(np.searchsorted(self.keys, words[first]), max(len(self.keys) - 1, 0))
-        new = first[self.keys[at] != words[first]] if len(self.keys) else first
-        if not len(new):
+    def learn(self, column: pa.Array, words: np.ndarray, keys: np.ndarray) -> None:
+        """Look up the ids of those of the column's distinct words (their numbers and keys) that are not known yet."""
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            new = self.keys[at] != keys
+            self.again[at[~new]] = True
+            words, keys = words[new], keys[new]
+        if not len(words):
             return
         raw, offsets = text_buffer(column)
-        starts, stops = (x[new] for x in word_spans(raw, offsets))
+        starts, stops = (x[words] for x in word_spans(raw, offsets))
         data = raw.tobytes()
         spelled = [data[a:b].decode() for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
-        ids, sizes = self._encode(spelled)
+        order = sorted(range(len(spelled)), key=[not x.isalpha() for x in spelled].__getitem__)
+        ids, sizes = self._encode([spelled[i] for i in order])
+        keys = keys[order]
         begin = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, ids])
-        keys = np.concatenate([self.keys, words[new]])
-        order = np.argsort(keys)
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
         self.starts = np.concatenate([self.starts, begin])[order]
         self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.again = np.concatenate([self.again, np.zeros(len(sizes), bool)])[order]
 
     def __call__(self, column: pa.Array) -> list[np.ndarray]:
         words, counts = word_hashes(column, fold=False)
         if len(self.keys) > CACHE_WORDS:
-            self.forget()
-        self.learn(column, words)
-        at = np.searchsorted(self.keys, words)
-        sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(int(sizes.sum())) + np.repeat(self.starts[at] - (ends - sizes), sizes)]
-        return np.split(ids, np.append(0, ends)[np.cumsum(counts)])[:-1]
+            # Words that came again are likely to do so later; if those alone are too many, all go.
+            self._keep(self.again & (2 * self.again.sum() <= CACHE_WORDS))
+        # Each distinct word is looked up once, in the order of the known ones: far faster than all words in the text's order.
+        first, number = numbered(words)
+        keys = mix(words[first])
+        self.learn(column, first, keys)
+        at = np.searchsorted(self.keys, keys)
+        sizes = self.sizes[at][number]
+        ids, starts = _gather(self.ids, self.starts[at][number], sizes)
+        return np.split(ids, np.append(starts, len(ids))[np.cumsum(counts)])[:-1]
+
+
+def _gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of ``ids`` one after the other, and where each now starts."""
+    now = np.cumsum(sizes) - sizes
+    return ids[np.arange(int(sizes.sum())) + np.repeat(starts - now, sizes)], now
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this process, with the words that earlier tasks looked up.
+
+    Tasks get functions of this module by name but its variables as copies, so only a function finds what is kept here.
+    """
+    if tokenizer_file not in _ENCODERS:
+        _ENCODERS[tokenizer_file] = WordEncoder(tokenizer_file)
+    return _ENCODERS[tokenizer_file]
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, width: int = 2,
                       bits: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode all texts and write their ids to ``folder`` in ascending order of their document ids.
@@ -225,8 +266,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     task replaces a file by the same contents.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _ENCODERS.setdefault(tokenizer_file, None) or WordEncoder(tokenizer_file)
-        _ENCODERS[tokenizer_file] = encode
+        encode = _encoder(tokenizer_file)
         part, number, out, done = TaskContext.get().partitionId(), 0, None, []
 
         def close() -> None:

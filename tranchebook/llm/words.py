@@ -29,23 +29,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of one copy of every distinct hash, in no order, and the numbers of copies.
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all hashes, ordered so that equal ones follow each other, and where a new hash begins.
 
     Hashes are sorted together with their places, which take the lower bits;
     the upper bits tell the hashes apart, and equal ones are compared whole.
     """
-    if not len(values):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     low = U64((1 << max(len(values) - 1, 1).bit_length()) - 1)
     packed = np.sort((mix(values) & ~low) | np.arange(len(values), dtype=U64))
     place = (packed & low).astype(np.int64)
     ordered = values[place]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    return place, np.concatenate([np.ones(min(len(values), 1), bool), ordered[1:] != ordered[:-1]])
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one copy of every distinct hash, in no order, and the numbers of copies."""
+    place, new = _grouped(values)
     first = np.flatnonzero(new)
     return place[first], np.diff(first, append=len(values))
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one copy of every distinct hash, about in the order of ``mix``, and for each value the number of its copy."""
+    place, new = _grouped(values)
+    number = np.empty(len(values), np.int64)
+    number[place] = np.cumsum(new) - 1
+    return place[new], number
+
+
 def _byte_values(fold: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=U64) * _STEP)
     if fold:
