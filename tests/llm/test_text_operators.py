@@ -243,6 +243,31 @@ def test_short_shared_runs_are_found_wherever_they_stand(spark):
     assert {r.doc_id for r in templates.find_items(df, bench).collect()} == set(range(8))
 
 
+def test_texts_without_a_match_are_not_shuffled(spark, monkeypatch):
+    # Made-up texts, one of which holds the item. Without broadcasts by size the matches are joined by a shuffle, as many are.
+    item = "seven grey geese fly low over cold lakes"
+    docs = [(i, f"{i} ships sail slowly over the calm sea at night without any lights") for i in range(300)]
+    df = spark.createDataFrame([*docs, (300, item)], "doc_id long, text string")
+    plans = []
+
+    def keep(frame):
+        found = frame.checkpoint()
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(templates, "checkpointed", keep)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = templates.find_items(df, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [(r.doc_id, r.item_id) for r in got] == [(300, 1)]
+    plan = plans[-1][:plans[-1].find("Initial Plan")]
+    assert "LeftSemi" in plan
+    assert plan.index("Exchange hashpartitioning(doc_id") < plan.index("LeftSemi")
+
+
 def test_leaks_with_merged_or_single_changed_values(spark):
     # Made-up items and copies of them with changed values.
     item = "a farmer puts 3 red and 5 green pears on 3 plates in his kitchen"

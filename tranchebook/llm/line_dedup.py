@@ -25,6 +25,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tranchebook.llm.filters import perhaps_among
 from tranchebook.session import checkpointed
 
 LEAST_CHARS = 20
@@ -34,8 +35,6 @@ LONG_WORDS = 16
 CHARS_AN_EDIT = 20
 #: Short segments that lines within one edit share. More edits share fewer, as the ways to place them multiply.
 SHARED_SEGMENTS = 15
-#: Most numbers that are sent to every task to leave out rows early.
-SLOTS = 1 << 20
 
 
 def _remains(edits: int, segments: int) -> list[tuple[int, tuple[tuple[int, int, int], ...]]]:
@@ -98,24 +97,15 @@ def _keys(lines: DataFrame, edits: int, segments: int) -> DataFrame:
         "line_key", f"if(words is null, xxhash64(size, name, {characters}), xxhash64(size, name, {in_words})) as key", "own")
 
 
-def _perhaps_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Leave out most rows whose number in ``column`` isn't in ``wanted``, without a shuffle.
-
-    Every task gets the remainders of the wanted numbers, at most ``SLOTS``.
-    """
-    slots = wanted.select(F.pmod(column, F.lit(SLOTS)).alias("slot")).distinct()
-    return rows.join(F.broadcast(slots), F.pmod(column, F.lit(SLOTS)) == F.col("slot"), "left_semi")
-
-
 def _meeting(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
     """The keys under which near lines meet, and the texts of the lines that have such keys."""
     coarse = _keys(lines, edits, edits + 1)
     shared = checkpointed(coarse.groupBy("key")
                           .agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"), F.max("own").alias("own"))
                           .where("low <> high and own").select("key"))
-    sharing = checkpointed(_perhaps_among(coarse.select("line_key", "key"), shared, "key").distinct()
+    sharing = checkpointed(perhaps_among(coarse.select("line_key", "key"), shared, "key").distinct()
                            .join(shared, "key", "left_semi").select("line_key").distinct())
-    texts = checkpointed(_perhaps_among(lines, sharing, "line_key").dropDuplicates(["line_key"])
+    texts = checkpointed(perhaps_among(lines, sharing, "line_key").dropDuplicates(["line_key"])
                          .join(sharing, "line_key", "left_semi").select("line_key", "line"))
 
     return checkpointed(_keys(texts, edits, edits + max(SHARED_SEGMENTS // edits ** 2, 1) if edits else 1).distinct()), texts
@@ -185,7 +175,7 @@ def repeated_lines(documents: DataFrame, edits: int = 1, least_chars: int = LEAS
     later = later_lines(lines.select("line_key", "line"), firsts, edits).withColumn("near", F.lit(True))
     judged = checkpointed(firsts.join(later, "line_key", "left").where("n > 1 or near")
                           .select("line_key", F.when(F.col("near").isNull(), F.col("first")).alias("kept")))
-    return (_perhaps_among(lines.select("line_key", "document_key", "place", order.alias("here")), judged, "line_key")
+    return (perhaps_among(lines.select("line_key", "document_key", "place", order.alias("here")), judged, "line_key")
             .join(judged, "line_key")
             .where("kept is null or here <> kept").groupBy("document_key")
             .agg(F.collect_set("place").alias("places")))

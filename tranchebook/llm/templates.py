@@ -17,6 +17,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tranchebook.llm.filters import perhaps_among
 from tranchebook.session import checkpointed, stored
 
 WINDOW = 8
@@ -103,7 +104,9 @@ def find_items(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     # Read from a file, the matches have a known size: where they are few, they are broadcast and no text is shuffled.
     matched = stored(hits.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "window")).alias("found")))
-    values = (docs.withColumn("text_key", F.xxhash64("text")).join(matched, ["doc_id", "text_key"])
+    # Where they are many, only texts that may hold one are shuffled.
+    values = (perhaps_among(docs.withColumn("text_key", F.xxhash64("text")), matched, "text_key")
+              .join(matched, ["doc_id", "text_key"])
               .select("doc_id", F.split("text", _APART).alias("words"), "found")
               .select("doc_id", F.inline(F.transform("found", lambda f: F.struct(
                   f["place"].alias("place"), f["window"].alias("window"),
