@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tranchebook.llm import packing, templates, token_files
 from tranchebook.llm.language import language, learn_profiles
-from tranchebook.llm.line_dedup import near_lines, remove_repeated_lines
+from tranchebook.llm.line_dedup import _keys, near_lines, remove_repeated_lines
 from tranchebook.llm.suffix_tree import score_texts
 from tranchebook.llm.words import word_hashes
 
@@ -222,6 +222,13 @@ def test_long_lines_may_differ_in_a_word(spark):
                 assert (a, b) in got, (lines[a], lines[b])
 
 
+def test_long_lines_are_compared_without_arrays_of_words(spark):
+    line = " ".join(map(str, range(20)))
+    keys = _keys(spark.createDataFrame([(1, line), (2, line.replace("19", "x"))], "line_key long, line string"), 1, 2)
+    assert "split(" not in keys._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["count"] for r in keys.where("own").groupBy("key").count().orderBy("count").collect()] == [1, 1, 2]
+
+
 def test_benchmark_items_with_other_values(spark):
     item = ("Anna buys 12 apples for 3 dollars each at the small market near the old bridge, then Anna gives 5 of "
             "them to her brother who walks home along the river")

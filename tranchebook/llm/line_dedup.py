@@ -71,30 +71,34 @@ def _keys(lines: DataFrame, edits: int, segments: int) -> DataFrame:
         """Start (from 0) of a segment; the last ones take the odd characters or words."""
         return f"cast(size div {segments} * {segment} + greatest(0, size % {segments} - {segments} + {segment}) as int)"
 
+    def words(i: int) -> str:
+        """The words of a run. Searching for blanks is slow, so runs at an end of the line are cut on one side only."""
+        head = f"if(after{i} = length, line, substring_index(line, ' ', after{i}))"
+        return f"if(first{i} = 0 and after{i} > 0, {head}, substring_index({head}, ' ', first{i} - after{i}))"
+
+    remains = _remains(edits, segments)
+    most = range(max(len(runs) for _, runs in remains))
     rows = []
-    for less, runs in _remains(edits, segments):
+    for less, runs in remains:
         name = " ".join(f"{a}-{b}" for a, b, _ in runs)
         own = less == 0 and not any(shift for *_, shift in runs)
         # Fewer runs are filled up with empty ones.
-        places = [x for run in (*runs, *[(0, 0, 0)] * (edits + 1 - len(runs))) for x in run]
+        places = [x for run in (*runs, *[(0, 0, 0)] * (len(most) - len(runs))) for x in run]
         rows.append(f"struct({less}, '{name}', {str(own).lower()}, {', '.join(map(str, places))})")
-    columns = [f"{x}{i}" for i in range(edits + 1) for x in ("first", "after", "shift")]
+    columns = [f"{x}{i}" for i in most for x in ("first", "after", "shift")]
     # One row for each remainder keeps the expression below short enough to be compiled.
-    words = F.split("line", " ")
-    cut = (lines.select("line_key", "line", F.explode(F.when(F.size(words) < LONG_WORDS, F.array(F.lit(False)))
-                                                      .when(F.size(words) > LONG_WORDS, F.array(F.lit(True)))
-                                                      .otherwise(F.array(F.lit(False), F.lit(True)))).alias("long"))
-           .select("line_key", "line", F.when(F.col("long"), words).alias("words"))
-           .selectExpr("line_key", "line", "words", "if(words is null, length(line), size(words)) as length",
+    cut = (lines.selectExpr("line_key", "line", "octet_length(line) - octet_length(replace(line, ' ', '')) + 1 as n_words")
+           .selectExpr("line_key", "line", "n_words", f"""explode(if(n_words < {LONG_WORDS}, array(false),
+                if(n_words > {LONG_WORDS}, array(true), array(false, true)))) as long""")
+           .selectExpr("line_key", "line", "long", "if(long, n_words, length(line)) as length",
                        f"inline(array({', '.join(rows)})) as (less, name, own, {', '.join(columns)})")
            .withColumn("size", F.col("length") - F.col("less"))
-           .selectExpr("line_key", "line", "words", "length", "name", "own", "size",
-                       *[f"{start(f'{x}{i}')} + shift{i} as {x}{i}" for i in range(edits + 1) for x in ("first", "after")]))
-    inside = " and ".join(f"first{i} >= 0 and after{i} <= length" for i in range(edits + 1))
-    characters, in_words = (", ".join(f"{part}, first{i} + 1, after{i} - first{i})" for i in range(edits + 1))
-                            for part in ("substring(line", "slice(words"))
+           .selectExpr("line_key", "line", "long", "length", "name", "own", "size",
+                       *[f"{start(f'{x}{i}')} + shift{i} as {x}{i}" for i in most for x in ("first", "after")]))
+    inside = " and ".join(f"first{i} >= 0 and after{i} <= length" for i in most)
+    characters = ", ".join(f"substring(line, first{i} + 1, after{i} - first{i})" for i in most)
     return cut.where(inside).selectExpr(
-        "line_key", f"if(words is null, xxhash64(size, name, {characters}), xxhash64(size, name, {in_words})) as key", "own")
+        "line_key", f"if(long, xxhash64(size, name, {', '.join(map(words, most))}), xxhash64(size, name, {characters})) as key", "own")
 
 
 def _meeting(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
