@@ -2,11 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tranchebook.llm.graph import components
 from tranchebook.llm.ngram_join import similar_documents
+from tranchebook.llm.words import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,3 +93,13 @@ def test_components_of_chains_and_stars(spark):
     nodes = {n for a, b in links if a != b for n in (a, b)}
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert got == smallest_reachable(nodes, [(a, b) for a, b in links if a != b])
+
+
+def test_hashing_words_takes_little_memory_beside_the_text():
+    texts = pa.array(["word" * 25 + " "] * 20_000)
+    tracemalloc.start()
+    try:
+        word_hashes(texts)
+        assert tracemalloc.get_traced_memory()[1] < 6 * texts.nbytes
+    finally:
+        tracemalloc.stop()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 U64 = np.uint64
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 SLICE_BYTES = 8 << 20
 _STEP = U64(0x9E3779B97F4A7C13)
 
@@ -187,7 +187,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def small_batches(spark: SparkSession, most: str = "8m") -> None:
+def small_batches(spark: SparkSession, most: str = "1m") -> None:
     """Have Spark hand texts to Python in batches of at most ``most`` bytes, for the rest of the session.
 
     A worker holds its batch several times over, and very long texts fill the default batch of 64 MB.
