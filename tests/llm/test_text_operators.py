@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tranchebook.llm import packing, templates, token_files
+from tranchebook.llm import packing, suffix_tree, templates, token_files
 from tranchebook.llm.language import language, learn_profiles
 from tranchebook.llm.line_dedup import _keys, near_lines, remove_repeated_lines
 from tranchebook.llm.suffix_tree import score_texts
@@ -310,6 +310,31 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     assert got[4].score > got[4].base_score / 2
 
 
+def test_scores_do_not_depend_on_groups(spark, monkeypatch):
+    """Words after frequent ones are divided among groups, and few words are common."""
+    df = spark.createDataFrame([(i, t) for i, t, _ in documents(6)] + [(900, None), (901, "unseen the fox")], "doc_id long, text string")
+    whole = {r.doc_id: r for r in score_texts(df, "doc_id % 5 = 1").collect()}
+    for name, value in (("COMMON_WORDS", 5), ("GROUP_WORDS", 20), ("WHOLE_WORDS", 40), ("DEALT_BYTES", 500)):
+        monkeypatch.setattr(suffix_tree, name, value)
+    for row in score_texts(df, "doc_id % 5 = 1").collect():
+        assert (row.n_tokens, row.n_known) == (whole[row.doc_id].n_tokens, whole[row.doc_id].n_known)
+        assert (row.base_score, row.score) == pytest.approx((whole[row.doc_id].base_score, whole[row.doc_id].score))
+
+
+def test_scoring_sends_every_word_once(spark):
+    """Packed words take less room than the text itself would with each run of words."""
+    rng = random.Random(5)
+    texts = pa.array([" ".join(f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(2000)) for _ in range(50)])
+    hashes, counts = word_hashes(texts)
+    words, n = np.unique(np.append(hashes, suffix_tree.END), return_counts=True)
+    common = suffix_tree._common(pa.table({"word": words.view(np.int64), "n": n, "alone": n / n.sum()}))
+    rows = pa.table({"doc_id": range(50), "held_out": [False] * 50, "text": texts})
+    groups = suffix_tree.Groups(8, np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+    df = spark.createDataFrame(rows.to_pandas()).coalesce(1).mapInArrow(suffix_tree._dealt(common, groups), suffix_tree.DEALT)
+    got = df.selectExpr("sum(size) words", "sum(length(words) + length(rare)) bytes").first()
+    assert got.words == counts.sum() + 50 and got.bytes < 10 * got.words
+
+
 def test_short_documents_get_short_sequences_by_default(spark):
     docs = spark.createDataFrame([(i, 500) for i in range(100)] + [(100, 3000)], "doc_id long, n long").coalesce(1)
     got = packing.pack_documents(docs, F.col("n")).collect()
