@@ -322,7 +322,7 @@ def test_scores_do_not_depend_on_groups(spark, monkeypatch):
 
 
 def test_scoring_sends_every_word_once(spark):
-    """Packed words take less room than the text itself would with each run of words."""
+    """Packed with the words before it, a word takes less than ten bytes."""
     rng = random.Random(5)
     texts = pa.array([" ".join(f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(2000)) for _ in range(50)])
     hashes, counts = word_hashes(texts)

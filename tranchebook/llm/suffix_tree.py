@@ -47,7 +47,7 @@ DEALT_BYTES = 3 << 20
 #: About the number of words that are judged at once.
 GROUP_WORDS = 1_000_000
 #: Most occurrences of a word up to which all that follows it is judged at once; else it is divided further.
-WHOLE_WORDS = 2_000_000
+WHOLE_WORDS = 1_500_000
 #: Least number of groups, so that small corpora are spread over all cores too.
 LEAST_GROUPS = 64
 #: Part of a count that is left to the shorter context.
@@ -452,7 +452,13 @@ def _judged(common: Common, frequent: np.ndarray, total: int):
         hashes[0, real:], hashes[1, real:] = word[pairs], context[pairs]
         before[real:] = np.where(code > 0, common.alone[code], alone[pairs])
         times[:real], times[real:] = 1 - (texts & 1), n[pairs]
-        logs = judge(hashes, before, times, real, frequent, common.n[common.code(frequent)], total)
+        # Contexts with different last words don't touch each other, so a part of them at a time takes less memory.
+        logs, part = np.empty(real), (mix(hashes[1]) >> U64(61)).astype(np.uint8)
+        for number in range(8):
+            where = np.flatnonzero(part == number)
+            inside = int(np.searchsorted(where, real))
+            logs[where[:inside]] = judge(hashes[:, where], before[where], times[where], inside, frequent,
+                                         common.n[common.code(frequent)], total)
         begins = np.append(True, texts[1:] != texts[:-1])
         begins[stops[:-1]] = True
         begins = np.flatnonzero(begins)
