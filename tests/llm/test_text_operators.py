@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import re
 import zlib
 from collections import Counter
@@ -335,6 +336,37 @@ def test_scoring_sends_every_word_once(spark):
     assert got.words == counts.sum() + 50 and got.bytes < 10 * got.words
 
 
+def test_judging_a_large_group_takes_bounded_memory(spark):
+    """Also where every second word is the same one, a word takes less than 100 bytes while its group is judged."""
+    rng = random.Random(6)
+    texts = pa.array([" ".join(f"the w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(5000)) for _ in range(100)])
+    hashes, counts = word_hashes(texts)
+    words, n = np.unique(np.append(hashes, np.full(100, suffix_tree.END)), return_counts=True)
+    common = suffix_tree._common(pa.table({"word": words.view(np.int64), "n": n, "alone": n / n.sum()}))
+    rows = pa.table({"doc_id": range(100), "held_out": [False] * 100, "text": texts})
+    none = np.zeros(0, np.uint64)
+    dealt = (spark.createDataFrame(rows.to_pandas()).coalesce(1)
+             .mapInArrow(suffix_tree._dealt(common, suffix_tree.Groups(1, none, none)), suffix_tree.DEALT).toArrow())
+    counted = pa.table({name: pa.array([], pa.int64()) for name in ("context", "word", "n", "n_word", "alone")})
+    judge = suffix_tree._judged(common, none, int(n.sum()))
+    tracemalloc.start()
+    try:
+        judge(dealt, counted)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * (counts.sum() + 100)
+
+
+def test_packed_words_are_read_back():
+    codes = np.array([[0, 191, 192, 255], [256, 16383, 16384, 1 << 20], [1, 2, 3, (1 << 28) - 1], [0, 0, 0, 0]], np.uint32)
+    for part in (codes, codes[:, :1] * 0):
+        text = np.arange(part.shape[1], dtype=np.uint32) * 70_000
+        packed = pa.scalar(suffix_tree._packed_words(part, text), pa.binary())
+        got = suffix_tree._unpacked_words(packed, part.shape[1])
+        assert np.array_equal(got[0], part) and np.array_equal(got[1], text)
+
+
 def test_short_documents_get_short_sequences_by_default(spark):
     docs = spark.createDataFrame([(i, 500) for i in range(100)] + [(100, 3000)], "doc_id long, n long").coalesce(1)
     got = packing.pack_documents(docs, F.col("n")).collect()

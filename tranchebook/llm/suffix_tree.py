@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tranchebook.llm.words import U64, distinct, mix, numbered, slices, spellings, word_hashes
+from tranchebook.llm.words import U64, distinct, mix, numbered, slices, small_batches, spellings, word_hashes
 from tranchebook.session import stored
 
 WORDS = 3
@@ -48,6 +48,10 @@ DEALT_BYTES = 3 << 20
 GROUP_WORDS = 1_000_000
 #: Most occurrences of a word up to which all that follows it is judged at once; else it is divided further.
 WHOLE_WORDS = 1_500_000
+#: About the number of words of a group that are looked at together while it is judged.
+PART_WORDS = 1 << 17
+#: Codes below this take one byte when words are sent to their groups.
+SHORT_CODES = 192
 #: Least number of groups, so that small corpora are spread over all cores too.
 LEAST_GROUPS = 64
 #: Part of a count that is left to the shorter context.
@@ -316,6 +320,36 @@ def _unpacked(packed: pa.BinaryScalar, rows: int, size: int, kind: type) -> np.n
     return parts.reshape(rows, width, size).transpose(0, 2, 1).copy().view(kind)[:, :, 0]
 
 
+def _packed_words(codes: np.ndarray, text: np.ndarray) -> bytes:
+    """Codes of words and a number for each, compressed in four parts after the lengths of these.
+
+    The first byte is a short code or has bits 14 to 19 of a longer one, whose other bits follow apart.
+    """
+    longer = codes >= SHORT_CODES
+    rest = codes[longer]
+    parts = [np.where(longer, SHORT_CODES + (codes >> 14 & 63), codes), rest >> 8 & 63, rest & 255,
+             np.append(text.view(np.uint8).reshape(-1, 4).T, rest >> 20)]
+    packed = [pa.compress(part.astype(np.uint8).tobytes(), "zstd", asbytes=True) for part in parts]
+    return np.array([len(part) for part in packed], np.uint32).tobytes() + b"".join(packed)
+
+
+def _unpacked_words(packed: pa.BinaryScalar, size: int) -> tuple[np.ndarray, np.ndarray]:
+    data = packed.as_buffer()
+    edges = np.cumsum([16, *np.frombuffer(data, np.uint32, 4)]).tolist()
+
+    def part(number: int, length: int) -> np.ndarray:
+        found = pa.decompress(data[edges[number]:edges[number + 1]], length, "zstd") if length else b""
+        return np.frombuffer(found, np.uint8).astype(np.uint32)
+
+    codes = part(0, (WORDS + 1) * size)
+    longer = np.flatnonzero(codes >= SHORT_CODES)
+    last = part(3, 4 * size + len(longer))
+    codes[longer] = ((codes[longer] - SHORT_CODES) << 14 | part(1, len(longer)) << 8 | part(2, len(longer))
+                     | last[4 * size:] << 20)
+    text = last[:4 * size].astype(np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+    return codes.reshape(WORDS + 1, size), text
+
+
 def _before(found: np.ndarray, ends: np.ndarray, most: int = WORDS) -> list[np.ndarray]:
     """For each word those 1 to ``most`` places before it; 0 beyond the end word before its text."""
     since = _since(len(found), ends)
@@ -399,7 +433,7 @@ def _dealt(common: Common, groups: Groups):
                     unknown = part[:-1] > most
                     used, number = np.unique(part[:-1][unknown], return_inverse=True)
                     part[:-1][unknown] = most + 1 + number
-                    packed.append(_packed(part))
+                    packed.append(_packed_words(part[:-1], part[-1]))
                     rare.append(others[used - most - 1].tobytes())
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.append(group[starts], slice_id % groups.number).astype(np.int32)),
@@ -430,42 +464,42 @@ def _judged(common: Common, frequent: np.ndarray, total: int):
         context, word = context.view(U64), word.view(U64)
         single, pairs = np.flatnonzero(context == 0), np.flatnonzero(context != 0)
         single = single[np.argsort(word[single])]
+        others = np.concatenate([np.frombuffer(x.as_buffer(), U64) for x in dealt["rare"]])
+        others, number = np.unique(others, return_inverse=True)
+        hashes = np.append(common.hashes, others)
+        at, inside = _find(word[single], others)
+        at = single[at[inside]]
+        rare_n, shares = np.zeros(len(others), np.int64), np.ones(len(others))
+        rare_n[inside], shares[inside] = n_word[at], alone[at]
+        shares = np.append(common.alone, shares)
         stops = np.cumsum(dealt["size"].to_numpy(), dtype=np.int64)
-        real, size = int(stops[-1]), int(stops[-1]) + len(pairs)
-        hashes, before, times = np.zeros((WORDS + 1, size), U64), np.empty(size), np.empty(size, np.int64)
-        texts, rare_n = np.empty(real, np.int64), np.full(real, -1, np.int64)
-        rarer = word[single]
-        for stop, n_words, packed, rare in zip(stops, dealt["size"].to_numpy(), dealt["words"], dealt["rare"], strict=True):
-            start, others = stop - n_words, np.frombuffer(rare.as_buffer(), U64)
-            *codes, text = _unpacked(packed, WORDS + 2, n_words, np.uint32)
-            texts[start:stop] = np.cumsum(text, dtype=np.uint32)
-            for back, code in enumerate(codes):
+        codes, texts = np.empty((WORDS + 1, stops[-1]), np.uint32), np.empty(stops[-1], np.uint32)
+        used = 0
+        for stop, size, packed, rare in zip(stops, dealt["size"].to_numpy(), dealt["words"], dealt["rare"], strict=True):
+            row, text = _unpacked_words(packed, size)
+            texts[stop - size:stop] = np.cumsum(text, dtype=np.uint32)
+            for back, code in enumerate(row):
                 unknown = np.flatnonzero(code > most)
-                which, code[unknown] = code[unknown] - most - 1, 0
-                hashes[back, start:stop] = common.hashes[code]
-                hashes[back, start + unknown] = others[which]
-                if back == 0:
-                    at = single[_find(rarer, others[which])[0]]
-                    before[start:stop] = common.alone[code]
-                    before[start + unknown], rare_n[start + unknown] = alone[at], n_word[at]
+                code[unknown] = most + 1 + number[used + code[unknown] - most - 1]
+                codes[back, stop - size:stop] = code
+            used += len(rare.as_buffer()) // 8
         code = common.code(word[pairs])
-        hashes[0, real:], hashes[1, real:] = word[pairs], context[pairs]
-        before[real:] = np.where(code > 0, common.alone[code], alone[pairs])
-        times[:real], times[real:] = 1 - (texts & 1), n[pairs]
-        # Contexts with different last words don't touch each other, so a part of them at a time takes less memory.
-        logs, part = np.empty(real), (mix(hashes[1]) >> U64(61)).astype(np.uint8)
-        for number in range(8):
-            where = np.flatnonzero(part == number)
-            inside = int(np.searchsorted(where, real))
-            logs[where[:inside]] = judge(hashes[:, where], before[where], times[where], inside, frequent,
-                                         common.n[common.code(frequent)], total)
+        counts = Counts(context[pairs], word[pairs], n[pairs], np.where(code > 0, common.alone[code], alone[pairs]))
+        logs = np.empty(len(texts))
+        for where, often, often_n, following in _parts(codes, texts, hashes, shares, frequent, common, counts):
+            real = len(where)
+            part = np.zeros((WORDS + 1, real + len(following.n)), U64)
+            part[:, :real], part[0, real:], part[1, real:] = hashes[codes[:, where]], following.word, following.context
+            logs[where] = judge(part, np.append(shares[codes[0, where]], following.alone),
+                                np.append(1 - (texts[where] & 1).astype(np.int64), following.n), real, often, often_n, total)
         begins = np.append(True, texts[1:] != texts[:-1])
         begins[stops[:-1]] = True
         begins = np.flatnonzero(begins)
-        base = np.where(rare_n >= 0, np.log10(np.maximum(rare_n, 0) + 0.5), 0)
-        sums = np.stack([texts[begins] >> 1, np.rint(np.add.reduceat(logs, begins) / UNIT).astype(np.int64),
-                         np.add.reduceat((rare_n > 0).astype(np.int64), begins),
-                         np.rint(np.add.reduceat(base, begins) / UNIT).astype(np.int64)])
+        rare = np.flatnonzero(codes[0] > most)
+        owner, rare_n = np.searchsorted(begins, rare, side="right") - 1, rare_n[codes[0, rare] - most - 1]
+        sums = np.stack([(texts[begins] >> 1).astype(np.int64), np.rint(np.add.reduceat(logs, begins) / UNIT).astype(np.int64),
+                         np.bincount(owner, rare_n > 0, len(begins)).astype(np.int64),
+                         np.rint(np.bincount(owner, np.log10(rare_n + 0.5), len(begins)) / UNIT).astype(np.int64)])
         edges = np.searchsorted(begins, np.append(0, stops))
         parts = [sums[:, start:stop].copy() for start, stop in zip(edges[:-1], edges[1:], strict=True)]
         for part in parts:
@@ -476,6 +510,57 @@ def _judged(common: Common, frequent: np.ndarray, total: int):
     return run
 
 
+@dataclass
+class Counts:
+    """How often words follow contexts of one word, and the words' probabilities without context."""
+
+    context: np.ndarray
+    word: np.ndarray
+    n: np.ndarray
+    alone: np.ndarray
+
+    def after(self, context: np.uint64) -> Counts:
+        inside = self.context == context
+        return Counts(self.context[inside], self.word[inside], self.n[inside], self.alone[inside])
+
+
+def _parts(codes: np.ndarray, texts: np.ndarray, hashes: np.ndarray, shares: np.ndarray, frequent: np.ndarray,
+           common: Common, counts: Counts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, Counts]]:
+    """The places of a group's words in parts that can be judged one at a time, which takes less memory.
+
+    Contexts with different last words don't touch each other. Where very many
+    words follow the same one, they are counted first and then divided by the
+    word before that. Each part comes with its frequent last word, how often
+    that occurs and what follows it, if it was divided so.
+    """
+    last, none = codes[1], np.zeros(0, U64)
+    size = np.bincount(last, minlength=len(hashes))
+    shared = np.isin(hashes, frequent)
+    divided = np.flatnonzero((size > 0) & (shared | (size > PART_WORDS)))
+    number = len(last) // PART_WORDS + 1
+    part = (last % np.uint32(number)).astype(np.int32)
+    whole = np.ones(len(hashes), bool)
+    whole[divided] = False
+    part[~whole[last]] = -1
+    for i in range(number):
+        where = np.flatnonzero(part == i)
+        if len(where):
+            yield where, none, none.astype(np.int64), Counts(none, none, none.astype(np.int64), none.astype(np.float64))
+    for code in divided:
+        where, often = np.flatnonzero(last == code), hashes[code:code + 1]
+        if shared[code]:
+            times, following = common.n[code:code + 1], counts.after(often[0])
+        else:
+            n = np.bincount(codes[0, where[texts[where] & 1 == 0]], minlength=len(hashes))
+            times, kept = n.sum(keepdims=True), np.flatnonzero(n >= LEAST_RUNS)
+            following = Counts(np.full(len(kept), often[0]), hashes[kept], n[kept], shares[kept])
+        number = len(where) // PART_WORDS + 1
+        part_of = codes[2, where] % number
+        for i in range(number):
+            if len(inside := where[part_of == i]):
+                yield inside, often, times, following
+
+
 def judge(hashes: np.ndarray, before: np.ndarray, times: np.ndarray, texts: int, frequent: np.ndarray,
           frequent_n: np.ndarray, total: int) -> np.ndarray:
     """Log10 probability of each of the first ``texts`` words after those before it.
@@ -573,6 +658,8 @@ def score_texts(documents: DataFrame, held_out: str, id_column: str = "doc_id",
     most frequent words, bounded in number, go to all tasks; rarer ones are
     joined.
     """
+    # A batch a little smaller than what is dealt at once isn't cut again.
+    small_batches(documents.sparkSession, str(DEALT_BYTES * 9 // 10))
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"),
                             F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
                             F.col(text_column).cast("string").alias("text"))
